@@ -1,0 +1,25 @@
+"""Current state from change logs, and idempotent upserts of keyed tables."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def upsert(existing: DataFrame | None, updates: DataFrame, keys: Sequence[str],
+           deleted_keys: DataFrame | None = None) -> DataFrame:
+    """Merge ``updates`` into ``existing`` by ``keys``.
+
+    Rows of ``existing`` whose key appears in ``updates`` (or in
+    ``deleted_keys``) are replaced (or removed); new keys are inserted; other
+    rows stay.  Applying the same updates twice gives the same table.
+    """
+    if existing is None:
+        return updates
+    touched = updates.select(*keys)
+    if deleted_keys is not None:
+        touched = touched.unionByName(deleted_keys.select(*keys))
+    kept = existing.join(touched.distinct(), list(keys), "left_anti")
+    return kept.unionByName(updates.select(*existing.columns))
