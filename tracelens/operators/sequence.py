@@ -12,9 +12,10 @@ fixed-width time buckets:
 
 1. a window partitioned by ``(entity, bucket)`` gives the neighbour for all
    rows but the first/last of each bucket;
-2. the first and last row of every bucket are few (one per non-empty bucket),
-   and a second, small window over them ordered by bucket finds the adjacent
-   non-empty bucket of the same entity;
+2. the first (or last) row of every bucket comes from a partial aggregation
+   that shuffles one row per non-empty bucket, and a second, small window
+   over those rows ordered by bucket finds the adjacent non-empty bucket of
+   the same entity;
 3. a join on ``(entity, bucket)`` fills the bucket edges.  The large side is
    already partitioned by those columns after step 1, so only the small edge
    table is shuffled.
@@ -32,11 +33,11 @@ from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_US = 3_600_000_000  # one hour of trace time
 
-_B, _RN, _LAST, _EDGE = "__seq_bucket", "__seq_first", "__seq_last", "__seq_edge"
+_B, _EDGE = "__seq_bucket", "__seq_edge"
 
 
-def _order_exprs(order: Sequence[str | Column]) -> list[Column]:
-    return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order]
+def _order_exprs(order: Sequence[str]) -> list[Column]:
+    return [F.col(c).asc_nulls_first() for c in order]
 
 
 def _window(keys: Sequence[str], order: list[Column]):
@@ -45,18 +46,18 @@ def _window(keys: Sequence[str], order: list[Column]):
     return (Window.partitionBy(*keys) if keys else Window).orderBy(*order)
 
 
-def with_neighbor(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
+def with_neighbor(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                   take: Mapping[str, str], direction: str = "next",
                   time_col: str | None = None,
                   bucket_width: int | None = DEFAULT_BUCKET_US) -> DataFrame:
     """Add columns holding values of the next (or previous) row of the same entity.
 
-    ``keys`` identify the entity, ``order`` sorts its rows (ascending, NULLs
-    first, unless Column orderings are given), and ``take`` maps each new
-    column to the source column read from the neighbouring row.  The entity's
-    last row (first row for ``direction='prev'``) gets NULLs.  Rows equal in
-    all order columns are interchangeable: they keep their multiplicity and
-    one of them is the neighbour of another.
+    ``keys`` identify the entity, ``order`` names the columns that sort its
+    rows (ascending, NULLs first), and ``take`` maps each new column to the
+    source column read from the neighbouring row.  The entity's last row
+    (first row for ``direction='prev'``) gets NULLs.  Rows equal in all order
+    columns are interchangeable: they keep their multiplicity and one of them
+    is the neighbour of another.
 
     ``time_col`` (default: the first order column) must be the leading order
     column; it is cut into buckets of ``bucket_width``.  ``bucket_width=None``
@@ -64,36 +65,37 @@ def with_neighbor(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colu
     """
     if direction not in ("next", "prev"):
         raise ValueError("direction must be 'next' or 'prev'")
+    order = list(order)
     order_exprs = _order_exprs(order)
     shift = F.lead if direction == "next" else F.lag
-    if time_col is None:
-        first = order[0]
-        time_col = first if isinstance(first, str) else None
-    if bucket_width is None or time_col is None:
+    time_col = time_col or order[0]
+    if bucket_width is None:
         w = _window(keys, order_exprs)
         return df.withColumns({name: shift(F.col(src)).over(w) for name, src in take.items()})
 
     bucketed = df.withColumn(_B, F.floor(F.col(time_col) / F.lit(float(bucket_width))).cast("bigint"))
     w = Window.partitionBy(*keys, _B).orderBy(*order_exprs)
+    # Rows on the bucket edge facing the neighbour direction need the adjacent bucket.
+    edge = (F.lead(F.lit(1)) if direction == "next" else F.lag(F.lit(1))).over(w).isNull()
     inner = bucketed.withColumns({
-        **{name: shift(F.col(src)).over(w) for name, src in take.items()},
-        _RN: F.row_number().over(w) == 1,
-        _LAST: F.lead(F.lit(1)).over(w).isNull(),
-    })
-    # Rows on the bucket edge facing the neighbour direction need the other bucket.
-    edge_flag, head_flag = (_LAST, _RN) if direction == "next" else (_RN, _LAST)
-    heads = inner.filter(F.col(head_flag)).select(
-        *keys, _B, F.struct(*[F.col(src).alias(name) for name, src in take.items()]).alias("__v"))
+        **{name: shift(F.col(src)).over(w) for name, src in take.items()}, _EDGE: edge})
+    # The opposite edge of every bucket (its first row for 'next', last for 'prev'),
+    # found by a partial aggregation: one row per (entity, bucket) is shuffled.
+    # Struct comparison orders NULL fields first, as the window does.
+    sort_key = F.struct(*[F.col(c) for c in order])
+    values = F.struct(*[F.col(src).alias(name) for name, src in take.items()])
+    pick = F.min_by if direction == "next" else F.max_by
+    heads = bucketed.groupBy(*keys, _B).agg(pick(values, sort_key).alias("__v"))
     wb = _window(keys, [F.col(_B).asc_nulls_first()])
     adjacent = heads.select(*keys, _B, shift(F.col("__v")).over(wb).alias("__adj"))
     joined = inner.join(adjacent, on=[*keys, _B], how="left")
     filled = joined.withColumns({
-        name: F.when(F.col(edge_flag), F.col("__adj").getField(name)).otherwise(F.col(name))
+        name: F.when(F.col(_EDGE), F.col("__adj").getField(name)).otherwise(F.col(name))
         for name in take})
-    return filled.drop(_B, _RN, _LAST, "__adj")
+    return filled.drop(_B, _EDGE, "__adj")
 
 
-def transitions(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
+def transitions(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                 state: str, time: str, src, dst, time_col: str | None = None,
                 bucket_width: int | None = DEFAULT_BUCKET_US) -> DataFrame:
     """Rows in state ``src`` whose very next row of the entity is in state ``dst``.
@@ -108,7 +110,7 @@ def transitions(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column
     return nxt.filter(F.col(state).isin(*src_set) & F.col("next_state").isin(*dst_set))
 
 
-def event_gaps(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], time: str,
+def event_gaps(df: DataFrame, keys: Sequence[str], order: Sequence[str], time: str,
                bucket_width: int | None = DEFAULT_BUCKET_US) -> DataFrame:
     """Add ``prev_time`` (previous row of the entity) and ``gap = time - prev_time``."""
     prev = with_neighbor(df, keys, order, {"prev_time": time}, "prev", time_col=time,

@@ -96,8 +96,8 @@ def histogram(df: DataFrame, column: str, bins: int) -> DataFrame:
     input.
     """
     values = df.select(F.col(column).cast("double").alias("x")).filter(F.col("x").isNotNull())
-    bounds = values.agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
-    lo_raw, hi_raw = bounds.select("lo").scalar(), bounds.select("hi").scalar()
+    bounds = values.agg(F.struct(F.min("x").alias("lo"), F.max("x").alias("hi"))).scalar()
+    lo_raw, hi_raw = bounds.getField("lo"), bounds.getField("hi")
     lo = F.when(lo_raw == hi_raw, lo_raw - 0.5).otherwise(lo_raw)
     hi = F.when(lo_raw == hi_raw, hi_raw + 0.5).otherwise(hi_raw)
     width = (hi - lo) / F.lit(float(bins))
