@@ -101,6 +101,12 @@ def constraint_attribute_usage(spark, trace_dir):
     return constraints.constraint_attribute_usage(_t(spark, trace_dir, "task_constraints"))
 
 
+def constraint_eligible_machines(spark, trace_dir):
+    return constraints.constraint_eligible_machines(_t(spark, trace_dir, "task_constraints"),
+                                                    _t(spark, trace_dir, "machine_attributes"),
+                                                    _t(spark, trace_dir, "machine_events"))
+
+
 # ---------------------------------------------------------------- workload (older trace)
 
 def jobs_per_class(spark, trace_dir):
@@ -424,3 +430,86 @@ def late_event_eviction_rate(spark, trace_dir, output_dir=None, available_now=Tr
     if available_now:
         q.awaitTermination()
     return spark.read.schema(rates.schema).parquet(sink)
+
+
+# ---------------------------------------------------------------- models and reports
+
+def eviction_risk_model(spark, trace_dir, output_dir=None):
+    """Fit the eviction model, store it and the scores of every task; return the scores."""
+    from tracelens.plans import risk
+
+    base = output_dir or fresh_dir(spark, "eviction_risk_model")
+    events = _t(spark, trace_dir, "task_events")
+    model = risk.fit_eviction_model(events)
+    model.write().overwrite().save(f"{base}/model")
+    scores = risk.score(model, risk.latest_task_profile(events))
+    write_table(scores, f"{base}/scores")
+    return spark.read.parquet(f"{base}/scores")
+
+
+OLDER_TRACE_ANALYSES = {
+    "machine_capacity_distribution": lambda s, d: machines.machine_capacity_distribution(_t(s, d, "machine_events")),
+    "capacity_event_distribution": capacity_event_distribution,
+    "downtime_intervals": downtime_intervals,
+    "downtime_intervals_raw": downtime_intervals_raw,
+    "capacity_lost": capacity_lost,
+    "capacity_lost_raw": capacity_lost_raw,
+    "machine_state_intervals": machine_state_intervals,
+    "machine_current_state": lambda s, d: machines.machine_current_state(_t(s, d, "machine_events")),
+    "jobs_per_class": jobs_per_class,
+    "distinct_jobs_per_class": distinct_jobs_per_class,
+    "tasks_per_class": tasks_per_class,
+    "distinct_tasks_per_class": distinct_tasks_per_class,
+    "workload_per_class": lambda s, d: scheduling.workload_per_class(_t(s, d, "job_events"), _t(s, d, "task_events")),
+    "workload_per_class_full": workload_per_class_full,
+    "eviction_rate_by_class": eviction_rate_by_class,
+    "eviction_rate_report": eviction_rate_report,
+    "event_class_correlation": event_class_correlation,
+    "failure_rate_by_priority": failure_rate_by_priority,
+    "failure_rate_by_priority_filled": failure_rate_by_priority_filled,
+    "machines_per_job": machines_per_job,
+    "machines_per_scheduled_job": machines_per_scheduled_job,
+    "single_machine_share": single_machine_share,
+    "single_machine_share_scheduled": single_machine_share_scheduled,
+    "job_spread_sample": job_spread_sample,
+    "cpu_request_distribution": cpu_request_distribution,
+    "memory_request_distribution": memory_request_distribution,
+    "task_scheduling_delay": task_scheduling_delay,
+    "task_event_gaps": task_event_gaps,
+    "arrival_gaps": arrival_gaps,
+    "task_requests": task_requests,
+    "task_mean_usage": task_mean_usage,
+    "request_vs_usage": request_vs_usage,
+    "request_usage_correlation": request_usage_correlation,
+    "request_usage_density_cpu": request_usage_density_cpu,
+    "request_usage_density_memory": request_usage_density_memory,
+    "request_usage_regression": request_usage_regression,
+    "task_peak_usage": task_peak_usage,
+    "task_peak_usage_partial": task_peak_usage_partial,
+    "peaks_at_eviction": peaks_at_eviction,
+    "eviction_peak_density": eviction_peak_density,
+    "top_cpu_tasks": top_cpu_tasks,
+    "task_usage_by_outcome": task_usage_by_outcome,
+}
+
+
+def trace_batch_report(spark, trace_dir, output_dir=None, analyses=None):
+    """Run every older-trace analysis in this session and write each result as CSV.
+
+    A failing analysis is recorded and the run continues with the next one.
+    Returns one row per analysis: analysis, status ('ok' or 'failed'),
+    row_count (of the written result), output_path and error.
+    """
+    base = output_dir or fresh_dir(spark, "trace_batch_report")
+    report = []
+    for name, build in (analyses or OLDER_TRACE_ANALYSES).items():
+        path = f"{base}/{name}"
+        try:
+            df = build(spark, trace_dir)
+            write_csv(df, path)
+            written = spark.read.schema(df.schema).option("header", "true").csv(path).count()
+            report.append((name, "ok", written, path, None))
+        except Exception as exc:  # keep going; the report carries the failure
+            report.append((name, "failed", None, path, str(exc).splitlines()[0][:500] if str(exc) else repr(exc)))
+    schema = "analysis string, status string, row_count bigint, output_path string, error string"
+    return spark.createDataFrame(report, schema)

@@ -116,3 +116,31 @@ def event_gaps(df: DataFrame, keys: Sequence[str], order: Sequence[str], time: s
     prev = with_neighbor(df, keys, order, {"prev_time": time}, "prev", time_col=time,
                          bucket_width=bucket_width)
     return prev.withColumn("gap", F.col(time) - F.col("prev_time"))
+
+
+def running_total(df: DataFrame, value: str, order: Sequence[str], name: str,
+                  time_col: str | None = None, bucket_width: int = DEFAULT_BUCKET_US) -> DataFrame:
+    """Add ``name``, the sum of ``value`` over all rows up to and including this one in ``order``.
+
+    A global running sum over the whole input, planned without a single
+    partition: sums within (time) buckets come from a window partitioned by
+    bucket, and each bucket adds the total of all earlier buckets, taken from
+    a small per-bucket aggregate.  Rows equal in all order columns are summed
+    as a group (each sees the total including all of them).
+    """
+    order = list(order)
+    time_col = time_col or order[0]
+    b = F.floor(F.col(time_col) / F.lit(float(bucket_width))).cast("bigint")
+    bucketed = df.withColumn(_B, b)
+    w = (Window.partitionBy(_B).orderBy(*_order_exprs(order))
+         .rangeBetween(Window.unboundedPreceding, Window.currentRow)) if len(order) == 1 else (
+        Window.partitionBy(_B).orderBy(*_order_exprs(order)).rowsBetween(Window.unboundedPreceding,
+                                                                         Window.currentRow))
+    inner = bucketed.withColumn("__in", F.sum(value).over(w))
+    totals = bucketed.groupBy(_B).agg(F.sum(value).alias("__t"))
+    before = totals.select(_B, F.coalesce(F.sum("__t").over(
+        Window.orderBy(F.col(_B).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0)).alias("__before"))
+    return (inner.join(before, _B, "left")
+            .withColumn(name, F.col("__before") + F.col("__in"))
+            .drop(_B, "__in", "__before"))

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracelens.operators.sequence import running_total, with_neighbor
+
 EQUAL, NOT_EQUAL, LESS_THAN, GREATER_THAN = 0, 1, 2, 3
 
 
@@ -28,3 +30,137 @@ SELECT attribute_name, comparison_operator, count(*) AS constraint_count,
        count(*) FILTER (WHERE attribute_value IS NULL) AS null_value_count
 FROM task_constraints GROUP BY 1, 2
 """
+
+
+# ---------------------------------------------------------------- eligibility
+#
+# Satisfaction of one constraint by machine m at time t, given m's attribute
+# value a at t (absent when never set or deleted):
+#   equal v        a present and a == v        (v NULL: attribute absent)
+#   not equal v    a absent or a != v          (v NULL: attribute present)
+#   less than v    a and v numbers, a < v
+#   greater than v a and v numbers, a > v
+# Constraints needing the attribute present are "positive"; the two that
+# are satisfied by absence are "negative" and are handled through the
+# machines violating them, which an equi-join finds.
+
+_FAR = 9223372036854775807
+
+
+def attribute_intervals(machine_attributes: DataFrame) -> DataFrame:
+    """Validity intervals of machine attribute values: (machine_id, attribute_name, value, valid_from, valid_to).
+
+    Several changes at one time collapse as in the current-value rule (a
+    deletion wins, else the greatest value); a deletion opens no interval.
+    ``valid_to`` is the time of the next change, or the far future.
+    """
+    keys = ["machine_id", "attribute_name"]
+    per_time = machine_attributes.groupBy(*keys, "time").agg(
+        F.max(F.col("attribute_deleted").cast("int")).alias("deleted"),
+        F.max("attribute_value").alias("value"))
+    nxt = with_neighbor(per_time, keys, ["time"], {"valid_to": "time"})
+    return (nxt.filter(F.coalesce(F.col("deleted"), F.lit(0)) == 0)
+            .select(*keys, "value", F.col("time").alias("valid_from"),
+                    F.coalesce(F.col("valid_to"), F.lit(_FAR)).alias("valid_to")))
+
+
+def machine_up_intervals(machine_events: DataFrame) -> DataFrame:
+    """Intervals in which a machine is in service: after an add or update, until its next event."""
+    ev = machine_events.select("machine_id", "time", "event_type")
+    nxt = with_neighbor(ev, ["machine_id"], ["time", "event_type"], {"valid_to": "time"})
+    return (nxt.filter(F.col("event_type") != 1)
+            .select("machine_id", F.col("time").alias("valid_from"),
+                    F.coalesce(F.col("valid_to"), F.lit(_FAR)).alias("valid_to")))
+
+
+def machines_up_at(machine_events: DataFrame, times: DataFrame) -> DataFrame:
+    """Number of machines in service at each distinct ``time`` of ``times``.
+
+    A running total of +1/-1 changes over the machine timeline, with the
+    query times merged in as zero changes (sorted after changes at the same
+    time), so no time is compared with every machine.
+    """
+    up = machine_up_intervals(machine_events)
+    changes = (up.select(F.col("valid_from").alias("time"), F.lit(1).alias("delta"), F.lit(0).alias("q"))
+               .unionByName(up.filter(F.col("valid_to") != _FAR)
+                            .select(F.col("valid_to").alias("time"), F.lit(-1).alias("delta"), F.lit(0).alias("q"))))
+    queries = times.select("time").distinct().select("time", F.lit(0).alias("delta"), F.lit(1).alias("q"))
+    merged = running_total(changes.unionByName(queries), "delta", ["time", "q"], "up_count")
+    return merged.filter(F.col("q") == 1).select("time", F.col("up_count").cast("bigint").alias("up_count"))
+
+
+def constraint_eligible_machines(task_constraints: DataFrame, machine_attributes: DataFrame,
+                                 machine_events: DataFrame) -> DataFrame:
+    """Machines in service and satisfying every placement constraint of a task submission.
+
+    A submission is a (job_id, task_index, time) of the constraint table with
+    all its constraint rows.  Submissions with the same constraint set at the
+    same time are evaluated once (the set is identified by an order-free hash
+    of its members).  Positive constraints produce candidate machines through
+    equi-joins on the attribute name (and value, for equality) against the
+    attribute intervals valid at the submission time; a candidate must meet
+    all of them, be in service, and violate no negative constraint.  A
+    submission with only negative constraints counts the machines in service
+    minus those violating one.
+
+    Returns (job_id, task_index, submitted_at, constraint_count, eligible_machines).
+    """
+    sub = ["job_id", "task_index", "time"]
+    rows = task_constraints.select(*sub, "comparison_operator", "attribute_name", "attribute_value").distinct()
+    member = F.xxhash64("comparison_operator", "attribute_name", F.coalesce("attribute_value", F.lit("\u0000null")))
+    subs = rows.groupBy(*sub).agg(F.bit_xor(member).alias("sig"), F.count(F.lit(1)).alias("constraint_count"))
+    # one evaluation per (constraint set, time)
+    members = (rows.join(subs, sub)
+               .select("sig", "constraint_count", "time", "comparison_operator", "attribute_name",
+                       "attribute_value").distinct())
+    op, val = F.col("comparison_operator"), F.col("attribute_value")
+    positive = (((op == EQUAL) & val.isNotNull()) | op.isin(LESS_THAN, GREATER_THAN)
+                | ((op == NOT_EQUAL) & val.isNull()))
+    members = members.withColumn("positive", positive)
+    n_pos = members.groupBy("sig", "constraint_count", "time").agg(
+        F.count_if("positive").alias("n_pos"))
+
+    iv = attribute_intervals(machine_attributes)
+    at_time = (F.col("valid_from") <= F.col("time")) & (F.col("time") < F.col("valid_to"))
+    a_num, v_num = F.col("value").try_cast("double"), val.try_cast("double")
+
+    eq_hits = (members.filter((op == EQUAL) & val.isNotNull())
+               .join(iv.withColumnRenamed("value", "attribute_value"), ["attribute_name", "attribute_value"])
+               .filter(at_time))
+    cmp_hits = (members.filter(op.isin(LESS_THAN, GREATER_THAN) | ((op == NOT_EQUAL) & val.isNull()))
+                .join(iv, "attribute_name").filter(at_time)
+                .filter((op == NOT_EQUAL)
+                        | ((op == LESS_THAN) & (a_num < v_num)) | ((op == GREATER_THAN) & (a_num > v_num))))
+    q = ["sig", "constraint_count", "time"]
+    pos_hits = (eq_hits.select(*q, "machine_id").unionByName(cmp_hits.select(*q, "machine_id"))
+                .groupBy(*q, "machine_id").agg(F.count(F.lit(1)).alias("met")))
+
+    neq_viol = (members.filter((op == NOT_EQUAL) & val.isNotNull())
+                .join(iv.withColumnRenamed("value", "attribute_value"), ["attribute_name", "attribute_value"])
+                .filter(at_time))
+    absent_viol = members.filter((op == EQUAL) & val.isNull()).join(iv, "attribute_name").filter(at_time)
+    violators = (neq_viol.select(*q, "machine_id").unionByName(absent_viol.select(*q, "machine_id"))
+                 .distinct())
+
+    up = machine_up_intervals(machine_events)
+    in_service = (F.col("valid_from") <= F.col("time")) & (F.col("time") < F.col("valid_to"))
+
+    def alive(pairs: DataFrame) -> DataFrame:
+        return pairs.join(up, "machine_id").filter(in_service).select(*q, "machine_id").distinct()
+
+    with_pos = (pos_hits.join(n_pos, q).filter(F.col("met") == F.col("n_pos")).select(*q, "machine_id"))
+    eligible_pos = (alive(with_pos).join(violators, [*q, "machine_id"], "left_anti")
+                    .groupBy(*q).agg(F.count(F.lit(1)).alias("eligible")))
+    neg_only = n_pos.filter(F.col("n_pos") == 0)
+    up_counts = machines_up_at(machine_events, neg_only.select("time"))
+    violating_up = alive(violators.join(neg_only.select(*q), q, "left_semi")).groupBy(*q).agg(
+        F.count(F.lit(1)).alias("bad"))
+    eligible_neg = (neg_only.join(up_counts, "time", "left").join(violating_up, q, "left")
+                    .select(*q, (F.coalesce("up_count", F.lit(0)) - F.coalesce("bad", F.lit(0))).alias("eligible")))
+    per_set = (n_pos.filter(F.col("n_pos") > 0).join(eligible_pos, q, "left")
+               .select(*q, F.coalesce("eligible", F.lit(0)).alias("eligible"))
+               .unionByName(eligible_neg))
+    return (subs.join(per_set, ["sig", "constraint_count", "time"])
+            .select("job_id", "task_index", F.col("time").alias("submitted_at"),
+                    F.col("constraint_count").cast("int").alias("constraint_count"),
+                    F.col("eligible").cast("bigint").alias("eligible_machines")))
