@@ -12,13 +12,13 @@ fixed-width time buckets:
 
 1. a window partitioned by ``(entity, bucket)`` gives the neighbour for all
    rows but the first/last of each bucket;
-2. the first (or last) row of every bucket comes from a partial aggregation
-   that shuffles one row per non-empty bucket, and a second, small window
-   over those rows ordered by bucket finds the adjacent non-empty bucket of
-   the same entity;
-3. a join on ``(entity, bucket)`` fills the bucket edges.  The large side is
-   already partitioned by those columns after step 1, so only the small edge
-   table is shuffled.
+2. the first and last rows of every bucket (at most two per non-empty
+   bucket) go through a second, small window per entity ordered by bucket
+   and position, which gives each edge row its neighbour in the adjacent
+   non-empty bucket;
+3. the edge rows so fixed replace their first-step versions (a union of two
+   filters of the same windowed input, so the input is scanned and shuffled
+   once).
 
 The size of the largest window partition is thus bounded by the rows of one
 entity in one bucket instead of all rows of the entity.
@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_US = 3_600_000_000  # one hour of trace time
 
-_B, _EDGE = "__seq_bucket", "__seq_edge"
+_B, _RN, _LAST = "__seq_bucket", "__seq_pos", "__seq_last"
 
 
 def _order_exprs(order: Sequence[str]) -> list[Column]:
@@ -75,24 +75,20 @@ def with_neighbor(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
     bucketed = df.withColumn(_B, F.floor(F.col(time_col) / F.lit(float(bucket_width))).cast("bigint"))
     w = Window.partitionBy(*keys, _B).orderBy(*order_exprs)
-    # Rows on the bucket edge facing the neighbour direction need the adjacent bucket.
-    edge = (F.lead(F.lit(1)) if direction == "next" else F.lag(F.lit(1))).over(w).isNull()
     inner = bucketed.withColumns({
-        **{name: shift(F.col(src)).over(w) for name, src in take.items()}, _EDGE: edge})
-    # The opposite edge of every bucket (its first row for 'next', last for 'prev'),
-    # found by a partial aggregation: one row per (entity, bucket) is shuffled.
-    # Struct comparison orders NULL fields first, as the window does.
-    sort_key = F.struct(*[F.col(c) for c in order])
-    values = F.struct(*[F.col(src).alias(name) for name, src in take.items()])
-    pick = F.min_by if direction == "next" else F.max_by
-    heads = bucketed.groupBy(*keys, _B).agg(pick(values, sort_key).alias("__v"))
-    wb = _window(keys, [F.col(_B).asc_nulls_first()])
-    adjacent = heads.select(*keys, _B, shift(F.col("__v")).over(wb).alias("__adj"))
-    joined = inner.join(adjacent, on=[*keys, _B], how="left")
-    filled = joined.withColumns({
-        name: F.when(F.col(_EDGE), F.col("__adj").getField(name)).otherwise(F.col(name))
-        for name in take})
-    return filled.drop(_B, _EDGE, "__adj")
+        **{name: shift(F.col(src)).over(w) for name, src in take.items()},
+        _RN: F.row_number().over(w),
+        _LAST: F.lead(F.lit(1)).over(w).isNull()})
+    first, last = F.col(_RN) == 1, F.col(_LAST)
+    # Rows on the bucket edge facing the neighbour direction need the adjacent bucket.
+    facing = last if direction == "next" else first
+    # The first and last rows of all buckets are few; ordered by (bucket, position),
+    # each edge row's neighbour among them is the adjacent bucket's opposite edge.
+    edges = inner.filter(first | last)
+    wb = _window(keys, [F.col(_B).asc_nulls_first(), F.col(_RN).asc()])
+    fixed = (edges.withColumns({name: shift(F.col(src)).over(wb) for name, src in take.items()})
+             .filter(facing))
+    return inner.filter(~facing).unionByName(fixed).drop(_B, _RN, _LAST)
 
 
 def transitions(df: DataFrame, keys: Sequence[str], order: Sequence[str],
@@ -132,10 +128,9 @@ def running_total(df: DataFrame, value: str, order: Sequence[str], name: str,
     time_col = time_col or order[0]
     b = F.floor(F.col(time_col) / F.lit(float(bucket_width))).cast("bigint")
     bucketed = df.withColumn(_B, b)
-    w = (Window.partitionBy(_B).orderBy(*_order_exprs(order))
-         .rangeBetween(Window.unboundedPreceding, Window.currentRow)) if len(order) == 1 else (
-        Window.partitionBy(_B).orderBy(*_order_exprs(order)).rowsBetween(Window.unboundedPreceding,
-                                                                         Window.currentRow))
+    # the default frame with an ordering is RANGE UNBOUNDED PRECEDING .. CURRENT ROW,
+    # which includes the row's peers
+    w = Window.partitionBy(_B).orderBy(*_order_exprs(order))
     inner = bucketed.withColumn("__in", F.sum(value).over(w))
     totals = bucketed.groupBy(_B).agg(F.sum(value).alias("__t"))
     before = totals.select(_B, F.coalesce(F.sum("__t").over(
