@@ -40,13 +40,17 @@ def _brute_next(rows, direction):
     return out
 
 
-@pytest.mark.parametrize("width", [1, 7, 25, 1000, None])
+@pytest.mark.parametrize("width", [1, 7, 25, 1000, None, (2, 10), (1, 5, 25)])
 @pytest.mark.parametrize("direction", ["next", "prev"])
 def test_neighbor_independent_of_bucket_width(spark, width, direction):
-    rows = _random_events(width or 0)
+    rows = _random_events(hash(str(width)) % 1000)
     df = spark.createDataFrame(rows, "k long, t long, e int").repartition(5)
     got = with_neighbor(df, ["k"], ["t", "e"], {"nt": "t", "ne": "e"}, direction, bucket_width=width)
     assert_same_rows(got.select("k", "t", "e", "nt", "ne").collect(), _brute_next(rows, direction))
+    keyless = [(None, t, e) for _, t, e in rows]
+    got = with_neighbor(df.select("t", "e"), [], ["t", "e"], {"nt": "t", "ne": "e"}, direction,
+                        bucket_width=width)
+    assert_same_rows(got.select(F.lit(None), "t", "e", "nt", "ne").collect(), _brute_next(keyless, direction))
 
 
 def test_running_total_matches_prefix_sums(spark):

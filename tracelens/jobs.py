@@ -493,23 +493,32 @@ OLDER_TRACE_ANALYSES = {
 }
 
 
-def trace_batch_report(spark, trace_dir, output_dir=None, analyses=None):
+def trace_batch_report(spark, trace_dir, output_dir=None, analyses=None, parallelism=4):
     """Run every older-trace analysis in this session and write each result as CSV.
 
-    A failing analysis is recorded and the run continues with the next one.
-    Returns one row per analysis: analysis, status ('ok' or 'failed'),
-    row_count (of the written result), output_path and error.
+    Analyses are independent Spark jobs, so up to ``parallelism`` of them are
+    submitted at once from driver threads and share the cluster.  A failing
+    analysis is recorded and the others carry on.  Returns one row per
+    analysis: analysis, status ('ok' or 'failed'), row_count (of the written
+    result), output_path and error.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     base = output_dir or fresh_dir(spark, "trace_batch_report")
-    report = []
-    for name, build in (analyses or OLDER_TRACE_ANALYSES).items():
+
+    def run(item):
+        name, build = item
         path = f"{base}/{name}"
         try:
             df = build(spark, trace_dir)
             write_csv(df, path)
             written = spark.read.schema(df.schema).option("header", "true").csv(path).count()
-            report.append((name, "ok", written, path, None))
+            return (name, "ok", written, path, None)
         except Exception as exc:  # keep going; the report carries the failure
-            report.append((name, "failed", None, path, str(exc).splitlines()[0][:500] if str(exc) else repr(exc)))
+            message = str(exc).splitlines()[0][:500] if str(exc) else repr(exc)
+            return (name, "failed", None, path, message)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        report = list(pool.map(run, (analyses or OLDER_TRACE_ANALYSES).items()))
     schema = "analysis string, status string, row_count bigint, output_path string, error string"
     return spark.createDataFrame(report, schema)

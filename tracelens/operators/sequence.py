@@ -49,7 +49,7 @@ def _window(keys: Sequence[str], order: list[Column]):
 def with_neighbor(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                   take: Mapping[str, str], direction: str = "next",
                   time_col: str | None = None,
-                  bucket_width: int | None = DEFAULT_BUCKET_US) -> DataFrame:
+                  bucket_width: int | Sequence[int] | None = DEFAULT_BUCKET_US) -> DataFrame:
     """Add columns holding values of the next (or previous) row of the same entity.
 
     ``keys`` identify the entity, ``order`` names the columns that sort its
@@ -60,35 +60,46 @@ def with_neighbor(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     is the neighbour of another.
 
     ``time_col`` (default: the first order column) must be the leading order
-    column; it is cut into buckets of ``bucket_width``.  ``bucket_width=None``
-    falls back to one window partition per entity.
+    column; it is cut into buckets of ``bucket_width``.  A sequence of widths,
+    each a multiple of the previous one, adds levels: the bucket edges of one
+    level are linked through the buckets of the next, so very dense sequences
+    (or a sequence without keys) never meet a large window partition.
+    ``bucket_width=None`` falls back to one window partition per entity.
     """
     if direction not in ("next", "prev"):
         raise ValueError("direction must be 'next' or 'prev'")
-    order = list(order)
-    order_exprs = _order_exprs(order)
+    widths = ([] if bucket_width is None else
+              [bucket_width] if isinstance(bucket_width, int) else list(bucket_width))
+    for fine, coarse in zip(widths, widths[1:]):
+        if coarse % fine:
+            raise ValueError("each bucket width must be a multiple of the previous one")
+    return _neighbor(df, list(keys), list(order), dict(take), direction, time_col or order[0], widths, 0)
+
+
+def _neighbor(df: DataFrame, keys: list[str], order: list[str], take: dict[str, str], direction: str,
+              time_col: str, widths: list[int], level: int) -> DataFrame:
     shift = F.lead if direction == "next" else F.lag
-    time_col = time_col or order[0]
-    if bucket_width is None:
-        w = _window(keys, order_exprs)
+    if not widths:
+        w = _window(keys, _order_exprs(order))
         return df.withColumns({name: shift(F.col(src)).over(w) for name, src in take.items()})
 
-    bucketed = df.withColumn(_B, F.floor(F.col(time_col) / F.lit(float(bucket_width))).cast("bigint"))
-    w = Window.partitionBy(*keys, _B).orderBy(*order_exprs)
+    b, rn, last = f"{_B}{level}", f"{_RN}{level}", f"{_LAST}{level}"
+    bucketed = df.withColumn(b, F.floor(F.col(time_col) / F.lit(float(widths[0]))).cast("bigint"))
+    w = Window.partitionBy(*keys, b).orderBy(*_order_exprs(order))
     inner = bucketed.withColumns({
         **{name: shift(F.col(src)).over(w) for name, src in take.items()},
-        _RN: F.row_number().over(w),
-        _LAST: F.lead(F.lit(1)).over(w).isNull()})
-    first, last = F.col(_RN) == 1, F.col(_LAST)
+        rn: F.row_number().over(w),
+        last: F.lead(F.lit(1)).over(w).isNull()})
+    first, is_last = F.col(rn) == 1, F.col(last)
     # Rows on the bucket edge facing the neighbour direction need the adjacent bucket.
-    facing = last if direction == "next" else first
+    facing = is_last if direction == "next" else first
     # The first and last rows of all buckets are few; ordered by (bucket, position),
     # each edge row's neighbour among them is the adjacent bucket's opposite edge.
-    edges = inner.filter(first | last)
-    wb = _window(keys, [F.col(_B).asc_nulls_first(), F.col(_RN).asc()])
-    fixed = (edges.withColumns({name: shift(F.col(src)).over(wb) for name, src in take.items()})
-             .filter(facing))
-    return inner.filter(~facing).unionByName(fixed).drop(_B, _RN, _LAST)
+    # That ordering is again a sequence, linked through the next level's buckets.
+    edges = inner.filter(first | is_last)
+    linked = _neighbor(edges, keys, [b, rn], take, direction, time_col, widths[1:], level + 1)
+    fixed = linked.filter(facing)
+    return inner.filter(~facing).unionByName(fixed).drop(b, rn, last)
 
 
 def transitions(df: DataFrame, keys: Sequence[str], order: Sequence[str],

@@ -29,12 +29,24 @@ def distinct_per(df: DataFrame, keys: Sequence[str], columns: Sequence[str], nam
 
 
 def approx_distinct_per(df: DataFrame, keys: Sequence[str], columns: Sequence[str], name: str,
-                        rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct non-null values (tuples compared as tuples) per key."""
+                        lg_k: int = 14) -> DataFrame:
+    """Estimated distinct non-null values (tuples compared as tuples) per key.
+
+    Uses HLL sketches (``hll_sketch_agg``): a group with few distinct values
+    keeps a small exact list of hashes, and a large one a fixed array of
+    2^lg_k registers (relative standard error about 1.04 / sqrt(2^lg_k), 0.8%
+    for the default), so memory follows the data rather than the number of
+    groups times a fixed register array.  Sketches merge map-side.
+    """
     cols = [F.col(c) for c in columns]
-    value = cols[0] if len(cols) == 1 else F.when(
-        F.greatest(*[c.isNull().cast("int") for c in cols]) == 0, F.struct(*cols))
-    return df.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).cast("double").alias(name))
+    if len(cols) == 1:
+        value = cols[0]
+    else:
+        # an unambiguous text key for the tuple: decimal values joined by a separator
+        complete = F.greatest(*[c.isNull().cast("int") for c in cols]) == 0
+        value = F.when(complete, F.concat_ws(":", *[c.cast("string") for c in cols]))
+    return df.groupBy(*keys).agg(
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)), F.lit(0)).cast("double").alias(name))
 
 
 def rate_by(df: DataFrame, keys: Sequence[str], predicate: Column, total: str = "total_count",

@@ -20,6 +20,7 @@ from tracelens.operators.stats import (
 SUBMIT, SCHEDULE, EVICT = 0, 1, 2
 FAILURE_CODES = (2, 3, 5)  # evict, fail, kill
 AFTER_TRACE = 9223372036854775807
+SECOND_US, HOUR_US = 1_000_000, 3_600_000_000
 TASK = ("job_id", "task_index")
 
 
@@ -45,9 +46,9 @@ def distinct_tasks_per_class(task_events: DataFrame) -> DataFrame:
     return distinct_per(task_events, ["scheduling_class"], list(TASK), "task_count")
 
 
-def approx_distinct_tasks_per_class(task_events: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_tasks_per_class(task_events: DataFrame) -> DataFrame:
     """HyperLogLog estimate of distinct tasks per scheduling class."""
-    return approx_distinct_per(task_events, ["scheduling_class"], list(TASK), "tasks_estimate", rsd)
+    return approx_distinct_per(task_events, ["scheduling_class"], list(TASK), "tasks_estimate")
 
 
 JOBS_PER_CLASS_SQL = "SELECT scheduling_class, count(*) AS job_count FROM job_events GROUP BY 1"
@@ -161,11 +162,10 @@ def machines_per_job(task_events: DataFrame, population: str = "class1") -> Data
                         "distinct_machines")
 
 
-def approx_machines_per_job(task_events: DataFrame, population: str = "class1",
-                            rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of :func:`machines_per_job`."""
+def approx_machines_per_job(task_events: DataFrame, population: str = "class1") -> DataFrame:
+    """HyperLogLog estimate of :func:`machines_per_job`; a job without machines gets 0."""
     return approx_distinct_per(_population(task_events, population), ["job_id"], ["machine_id"],
-                               "machines_estimate", rsd)
+                               "machines_estimate")
 
 
 MACHINES_PER_JOB_SQL = ("SELECT job_id, count(DISTINCT machine_id) AS distinct_machines "
@@ -278,7 +278,10 @@ def arrival_gaps(task_events: DataFrame) -> DataFrame:
     """
     per_time = (task_events.filter(F.col("time") != AFTER_TRACE)
                 .groupBy("time").agg(F.count(F.lit(1)).alias("event_count")))
-    prev = with_neighbor(per_time, [], ["time"], {"prev_time": "time"}, "prev")
+    # a sequence without keys: link per-second buckets through per-hour ones, so no
+    # window partition holds more than a second of timestamps or two rows per hour
+    prev = with_neighbor(per_time, [], ["time"], {"prev_time": "time"}, "prev",
+                         bucket_width=(SECOND_US, HOUR_US))
     return prev.select("time", "event_count", (F.col("time") - F.col("prev_time")).alias("gap"))
 
 
