@@ -61,4 +61,6 @@ def test_batch_report_continues_past_failures(spark, data_root, tmp_path):
     assert report["capacity_lost"].status == "ok" and report["capacity_lost"].row_count == 1
     assert report["broken"].status == "failed" and "made-up failure" in report["broken"].error
     assert report["tasks_per_class"].status == "ok"
-    assert os.path.isdir(tmp_path / "r" / "tasks_per_class")
+    written = report["tasks_per_class"].output_path
+    assert written.startswith(str(tmp_path / "r" / "run-")) or "/r/run-" in written
+    assert spark.read.option("header", "true").csv(written).count() == report["tasks_per_class"].row_count

@@ -76,3 +76,21 @@ def test_csv_sink_raises_on_failure(spark, tmp_path):
     df = spark.range(3)
     with pytest.raises(Exception):
         write_csv(df, str(blocker / "out"), mode="errorifexists")
+
+
+def test_versioned_outputs_never_replace_earlier_runs(spark, tmp_path, data_root):
+    from tracelens import jobs
+    from tracelens.sources.sinks import latest_version
+
+    sample = os.path.join(data_root, "sf0.001")
+    out = str(tmp_path / "capacity")
+    first = jobs.machine_capacity_distribution(spark, sample, output_dir=out).collect()
+    older = latest_version(spark, out)
+    second = jobs.machine_capacity_distribution(spark, sample, output_dir=out).collect()
+    newer = latest_version(spark, out)
+    assert older != newer and newer > older
+    assert os.path.isdir(older.replace("file:", "")) and sorted(first) == sorted(second)
+    table_dir = str(tmp_path / "machines")
+    a = jobs.machine_current_state(spark, sample, table_dir=table_dir).collect()
+    b = jobs.machine_current_state(spark, sample, table_dir=table_dir).collect()
+    assert sorted(a) == sorted(b)

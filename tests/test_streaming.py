@@ -13,7 +13,7 @@ from tracelens import jobs
 from tracelens.plans import failures, scheduling
 from tracelens.sources import load_table
 from tracelens.streaming import queries as sq
-from tracelens.streaming.runner import read_event_stream, run_append, run_complete
+from tracelens.streaming.runner import read_complete, read_event_stream, run_append, run_complete
 
 
 def _split(df, folder, parts):
@@ -36,16 +36,19 @@ def test_streams_equal_batch_in_small_batches(spark, tmp_path, sample):
     stream = read_event_stream(spark, src, "task_events", max_files_per_trigger=1)
 
     sink, ckpt = str(tmp_path / "per_class"), str(tmp_path / "ck1")
-    run_complete(sq.tasks_per_class_stream(stream), sink, ckpt).awaitTermination()
-    assert_same_rows(spark.read.parquet(sink).collect(), scheduling.tasks_per_class(events).collect())
+    per_class = sq.tasks_per_class_stream(stream)
+    run_complete(per_class, sink, ckpt).awaitTermination()
+    assert_same_rows(read_complete(spark, sink, per_class.schema).collect(),
+                     scheduling.tasks_per_class(events).collect())
 
     sink2, ckpt2 = str(tmp_path / "windows"), str(tmp_path / "ck2")
-    run_complete(sq.windowed_eviction_rate_stream(stream), sink2, ckpt2).awaitTermination()
+    windows = sq.windowed_eviction_rate_stream(stream)
+    run_complete(windows, sink2, ckpt2).awaitTermination()
     expected = (events.filter(F.col("time") != sq.AFTER_TRACE)
                 .groupBy((F.col("time") - F.col("time") % 3_600_000_000).alias("window_start"), "scheduling_class")
                 .agg(F.count(F.lit(1)).alias("t"), F.count_if(F.col("event_type") == 2).alias("e"))
                 .select("window_start", "scheduling_class", "t", "e", (F.col("e") / F.col("t")).alias("r")))
-    assert_same_rows(spark.read.parquet(sink2).collect(), expected.collect())
+    assert_same_rows(read_complete(spark, sink2, windows.schema).collect(), expected.collect())
 
     sink3, ckpt3 = str(tmp_path / "ingest"), str(tmp_path / "ck3")
     stamped = sq.stamped_task_events(stream)

@@ -3,11 +3,14 @@
 Every job takes ``(spark, trace_dir)``; tables are read from their
 conventional locations (``<trace_dir>/<table>.parquet`` by default) with the
 declared schemas.  Jobs whose purpose includes storing a result (a CSV
-report, a typed table, a merged inventory, a stream sink) write it below
-``output_dir``; when none is given each run gets a fresh folder under the
-session's output root (see :mod:`tracelens.session`), so a run never
-replaces files it did not create.  The returned DataFrame is then read back
-from what was written.
+report, a typed table, a merged inventory) write it as a new version folder
+below ``output_dir`` (see :func:`tracelens.sources.sinks.new_version`): a
+rerun supersedes the earlier result, which stays in place until its owner
+removes it; nothing is deleted or appended to.  Without ``output_dir`` each
+run gets a fresh folder under the session's output root (see
+:mod:`tracelens.session`).  The returned DataFrame is read back from what was
+written.  Stream jobs keep their sink and checkpoint directly below
+``output_dir``, so a restart resumes the same stream.
 """
 
 from __future__ import annotations
@@ -19,23 +22,27 @@ from tracelens.session import fresh_dir
 from tracelens.sources import ingest
 from tracelens.sources.readers import load_table, table_path
 from tracelens.sources.schemas import TRACE_2011
-from tracelens.sources.sinks import export_preview, write_csv, write_table
+from tracelens.sources.sinks import export_preview, latest_version, new_version, write_csv, write_table
 from tracelens.streaming import queries as streams
-from tracelens.streaming.runner import read_event_stream, run_append, run_complete
+from tracelens.streaming.runner import read_complete, read_event_stream, run_append, run_complete
 
 
 def _t(spark: SparkSession, trace_dir: str, table: str, format: str = "parquet") -> DataFrame:
     return load_table(spark, trace_dir, table, format)
 
 
+def _version_dir(spark: SparkSession, name: str, output_dir: str | None) -> str:
+    return new_version(output_dir) if output_dir else fresh_dir(spark, name)
+
+
 def _csv_result(spark: SparkSession, df: DataFrame, name: str, output_dir: str | None) -> DataFrame:
-    path = output_dir or fresh_dir(spark, name)
+    path = _version_dir(spark, name, output_dir)
     write_csv(df, path)
     return spark.read.schema(df.schema).option("header", "true").csv(path)
 
 
 def _table_result(spark: SparkSession, df: DataFrame, name: str, output_dir: str | None) -> DataFrame:
-    path = output_dir or fresh_dir(spark, name)
+    path = _version_dir(spark, name, output_dir)
     write_table(df, path)
     return spark.read.parquet(path)
 
@@ -72,25 +79,28 @@ def machine_state_intervals(spark, trace_dir):
     return machines.machine_state_intervals(_t(spark, trace_dir, "machine_events"))
 
 
+def _current_version(spark, table_dir):
+    latest = latest_version(spark, table_dir) if table_dir else None
+    return spark.read.parquet(latest) if latest else None
+
+
 def machine_current_state(spark, trace_dir, table_dir=None):
     """Merge the machines' current state into a machine table keyed by machine_id.
 
-    With ``table_dir`` naming an existing table, its rows are upserted and the
-    merged table is written to a new folder beside it; otherwise a new table
-    is created.
+    ``table_dir`` holds the table as version folders: the newest version is
+    read, new machines are inserted and changed ones updated, and the result
+    becomes the next version.  Without ``table_dir`` a new table is created.
     """
     events = _t(spark, trace_dir, "machine_events")
-    existing = spark.read.parquet(table_dir) if table_dir else None
-    merged = machines.merge_machine_state(existing, events)
-    return _table_result(spark, merged, "machine_current_state", None)
+    merged = machines.merge_machine_state(_current_version(spark, table_dir), events)
+    return _table_result(spark, merged, "machine_current_state", table_dir)
 
 
 def machine_attribute_current(spark, trace_dir, table_dir=None):
-    """Merge current machine attributes into a keyed table, deleting removed ones."""
+    """Merge current machine attributes into a keyed table (versioned as above), dropping deleted ones."""
     log = _t(spark, trace_dir, "machine_attributes")
-    existing = spark.read.parquet(table_dir) if table_dir else None
-    merged = machines.merge_machine_attributes(existing, log)
-    return _table_result(spark, merged, "machine_attribute_current", None)
+    merged = machines.merge_machine_attributes(_current_version(spark, table_dir), log)
+    return _table_result(spark, merged, "machine_attribute_current", table_dir)
 
 
 def machine_attribute_coverage(spark, trace_dir):
@@ -309,7 +319,7 @@ def instance_request_vs_usage(spark, trace_dir):
 
 def export_collection_preview(spark, trace_dir, output_dir=None, n=10):
     """Save ten rows of the collection events as CSV (nested columns as JSON text)."""
-    path = output_dir or fresh_dir(spark, "export_collection_preview")
+    path = _version_dir(spark, "export_collection_preview", output_dir)
     return export_preview(_t(spark, trace_dir, "collection_events"), path, n)
 
 
@@ -361,13 +371,13 @@ def machine_capacity_2019(spark, trace_dir):
 
 def ingest_trace_2011(spark, trace_dir, output_dir=None, format="parquet"):
     """Typed tables and quarantines for the six older-trace tables; returns the counts."""
-    out = output_dir or fresh_dir(spark, "ingest_trace_2011")
+    out = _version_dir(spark, "ingest_trace_2011", output_dir)
     return ingest.ingest_trace_2011(spark, trace_dir, out, format)
 
 
 def ingest_trace_2019(spark, trace_dir, output_dir=None, format="parquet"):
     """Typed tables and quarantines for the four newer-trace tables; returns the counts."""
-    out = output_dir or fresh_dir(spark, "ingest_trace_2019")
+    out = _version_dir(spark, "ingest_trace_2019", output_dir)
     return ingest.ingest_trace_2019(spark, trace_dir, out, format)
 
 
@@ -400,7 +410,7 @@ def _complete_stream(spark, trace_dir, table, build, name, output_dir, available
     q = run_complete(result, sink, ckpt, available_now)
     if available_now:
         q.awaitTermination()
-    return spark.read.schema(result.schema).parquet(sink)
+    return read_complete(spark, sink, result.schema)
 
 
 def streaming_tasks_per_class(spark, trace_dir, output_dir=None, available_now=True):
@@ -438,10 +448,10 @@ def eviction_risk_model(spark, trace_dir, output_dir=None):
     """Fit the eviction model, store it and the scores of every task; return the scores."""
     from tracelens.plans import risk
 
-    base = output_dir or fresh_dir(spark, "eviction_risk_model")
+    base = _version_dir(spark, "eviction_risk_model", output_dir)
     events = _t(spark, trace_dir, "task_events")
     model = risk.fit_eviction_model(events)
-    model.write().overwrite().save(f"{base}/model")
+    model.write().save(f"{base}/model")
     scores = risk.score(model, risk.latest_task_profile(events))
     write_table(scores, f"{base}/scores")
     return spark.read.parquet(f"{base}/scores")
@@ -504,7 +514,7 @@ def trace_batch_report(spark, trace_dir, output_dir=None, analyses=None, paralle
     """
     from concurrent.futures import ThreadPoolExecutor
 
-    base = output_dir or fresh_dir(spark, "trace_batch_report")
+    base = _version_dir(spark, "trace_batch_report", output_dir)
 
     def run(item):
         name, build = item

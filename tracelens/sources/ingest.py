@@ -4,9 +4,10 @@ Each table is read once with its declared schema, every row is tagged valid
 or rejected (a NULL in a mandatory column, or for instance events a type
 text without a code), and one partitioned write stores both sides:
 ``<out>/<table>/status=valid`` is the typed table and
-``<out>/<table>/status=rejected`` the quarantine.  Overwrite mode makes a
-rerun replace earlier output.  The summary counts are read back from the
-written files, so the input is not scanned a second time.
+``<out>/<table>/status=rejected`` the quarantine.  The summary counts are
+read back from the written files, so the input is not scanned a second time.
+The ingestion jobs write each run into a new version folder, so a rerun
+supersedes the earlier tables without deleting or appending to them.
 """
 
 from __future__ import annotations
@@ -35,9 +36,9 @@ def _any_null(columns) -> Column:
     return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in columns])
 
 
-def _store(df: DataFrame, rejected: Column, path: str) -> None:
+def _store(df: DataFrame, rejected: Column, path: str, mode: str) -> None:
     (df.withColumn(STATUS, F.when(rejected, "rejected").otherwise("valid"))
-     .write.mode("overwrite").partitionBy(STATUS).parquet(path))
+     .write.mode(mode).partitionBy(STATUS).parquet(path))
 
 
 def _summary(spark: SparkSession, table: str, path: str) -> DataFrame:
@@ -50,7 +51,7 @@ def _summary(spark: SparkSession, table: str, path: str) -> DataFrame:
 
 
 def ingest_trace_2011(spark: SparkSession, source_dir: str, out_dir: str,
-                      format: str = "csv") -> DataFrame:
+                      format: str = "csv", mode: str = "errorifexists") -> DataFrame:
     """Load the six older-trace tables, quarantine rows missing mandatory fields.
 
     Returns one row per table: table_name, rows_read, rows_written, rows_rejected.
@@ -59,13 +60,13 @@ def ingest_trace_2011(spark: SparkSession, source_dir: str, out_dir: str,
     for table in TRACE_2011:
         df = read_table(spark, table_path(source_dir, table, format), table, format)
         dest = f"{out_dir.rstrip('/')}/{table}"
-        _store(df, _any_null(MANDATORY[table]), dest)
+        _store(df, _any_null(MANDATORY[table]), dest, mode)
         parts.append(_summary(spark, table, dest))
     return reduce(DataFrame.unionByName, parts)
 
 
 def ingest_trace_2019(spark: SparkSession, source_dir: str, out_dir: str,
-                      format: str = "json") -> DataFrame:
+                      format: str = "json", mode: str = "errorifexists") -> DataFrame:
     """Load the four newer-trace tables; instance event types become integer codes.
 
     A row is rejected when its time or id columns are NULL, or when an
@@ -79,7 +80,7 @@ def ingest_trace_2019(spark: SparkSession, source_dir: str, out_dir: str,
             df = df.withColumn("type", instance_event_code("type"))
             rejected = rejected | F.col("type").isNull()
         dest = f"{out_dir.rstrip('/')}/{table}"
-        _store(df, rejected, dest)
+        _store(df, rejected, dest, mode)
         parts.append(_summary(spark, table, dest))
     return reduce(DataFrame.unionByName, parts)
 

@@ -1,15 +1,47 @@
 """Sinks: CSV reports, previews and typed tables.
 
 Writers raise on failure; a job that cannot store its result fails instead
-of printing the error and carrying on.
+of printing the error and carrying on.  By default a writer refuses to touch
+an existing path (``errorifexists``); a caller who wants Spark's other save
+modes passes ``mode`` explicitly.  Versioned output folders, where each run
+adds a new version and the newest one is current, come from
+:func:`new_version` and :func:`latest_version`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import time
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+VERSION_PREFIX = "run-"
+
+
+def new_version(folder: str) -> str:
+    """A new version folder below ``folder``; names sort by creation time."""
+    now = time.time_ns()
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime(now // 1_000_000_000)) + f"{now % 1_000_000_000:09d}"
+    return f"{folder.rstrip('/')}/{VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_version(spark: SparkSession, folder: str) -> str | None:
+    """The newest version folder below ``folder`` (by name), or None.
+
+    Lists one folder through the Hadoop file system of the path, so it works
+    on any storage Spark can read; no data is read.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    names = [st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory()]
+    names = sorted(n for n in names if n.startswith(VERSION_PREFIX))
+    return f"{folder.rstrip('/')}/{names[-1]}" if names else None
+
 
 def flatten_nested(df: DataFrame) -> DataFrame:
     """Render array, map and struct columns as JSON text (CSV cannot hold them)."""
@@ -22,12 +54,12 @@ def flatten_nested(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write ``df`` as CSV with a header row.  ``overwrite`` replaces earlier output."""
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write ``df`` as CSV with a header row."""
     flatten_nested(df).write.mode(mode).option("header", "true").csv(path)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> None:
     """Store ``df`` as a typed Parquet table."""
     writer = df.write.mode(mode)
     if partition_by:
@@ -35,7 +67,7 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
     writer.parquet(path)
 
 
-def export_preview(df: DataFrame, path: str, n: int = 10, mode: str = "overwrite") -> DataFrame:
+def export_preview(df: DataFrame, path: str, n: int = 10, mode: str = "errorifexists") -> DataFrame:
     """Save the first ``n`` rows of ``df`` (any ``n`` rows; no order is implied) as CSV.
 
     Nested columns become JSON text; a NULL array stays NULL.  Returns the

@@ -7,13 +7,20 @@ repeating rows:
 
 * :func:`run_append` uses the Parquet file sink, whose commit log makes each
   batch's files visible exactly once;
-* :func:`run_complete` rewrites the whole (small) result table of an
-  aggregation on every batch, which is idempotent when a batch is replayed.
+* :func:`run_complete` stores the whole (small) result table of an
+  aggregation after every batch in its own ``batch=<id>/attempt=<stamp>``
+  folder; a replayed batch writes a new attempt, and :func:`read_complete`
+  returns the newest attempt of the newest batch.  Nothing is removed.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tracelens.sources.readers import stream_glob
@@ -45,8 +52,19 @@ def run_append(df: DataFrame, sink_path: str, checkpoint: str, available_now: bo
 def run_complete(df: DataFrame, sink_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Maintain the full result of a streaming aggregation as a Parquet table."""
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sink_path)
+        stamp = f"{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
+        batch.write.parquet(f"{sink_path.rstrip('/')}/batch={epoch_id}/attempt={stamp}")
 
     writer = (df.writeStream.outputMode("complete").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now).start()
+
+
+def read_complete(spark: SparkSession, sink_path: str, schema: T.StructType) -> DataFrame:
+    """The newest complete result stored by :func:`run_complete`."""
+    extra = [T.StructField("batch", T.LongType()), T.StructField("attempt", T.StringType())]
+    stored = spark.read.schema(T.StructType(schema.fields + extra)).parquet(sink_path)
+    newest = stored.agg(F.max("batch")).scalar()
+    last = stored.filter(F.col("batch") == newest)
+    attempt = last.agg(F.max("attempt")).scalar()
+    return last.filter(F.col("attempt") == attempt).drop("batch", "attempt")
