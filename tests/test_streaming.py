@@ -107,3 +107,22 @@ def test_late_events_are_dropped_after_the_window_closes(spark, tmp_path):
     assert out[(0, 1)].total_count == 1 and out[(0, 1)].evicted_count == 1
     assert out[(hour, 1)].total_count == 1
     assert (5 * hour, 1) not in out  # still open
+
+
+def test_csv_stream_reads_like_the_batch_reader(spark, tmp_path):
+    import gzip
+
+    from tracelens.sources import read_table
+
+    # made-up task event lines in the older trace's CSV export form
+    folder = tmp_path / "task_events"
+    folder.mkdir()
+    with gzip.open(folder / "part-00000-of-00001.csv.gz", "wt") as f:
+        f.write("600000000,,3000000001,7,,1,user,2,9,0.25,0.125,,1\n600000001,1,12,3,5,2,u,0,1,,,,0\n")
+    stream = read_event_stream(spark, str(folder), "task_events", format="csv")
+    sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ck")
+    run_append(stream, sink, ckpt).awaitTermination()
+    got = spark.read.schema(stream.schema).parquet(sink)
+    want = read_table(spark, str(folder), "task_events", "csv")
+    assert got.schema == want.schema
+    assert_same_rows(got.collect(), want.collect())

@@ -56,26 +56,32 @@ def machine_capacity_distribution(spark, trace_dir, output_dir=None):
 
 
 def capacity_event_distribution(spark, trace_dir):
+    """Machine event rows per CPU capacity (every row counted, not machines)."""
     return machines.machine_capacity_distribution(_t(spark, trace_dir, "machine_events"), distinct=False)
 
 
 def downtime_intervals(spark, trace_dir):
+    """Maintenance outages (removal directly followed by a return) with length and CPU-time lost."""
     return machines.downtime_intervals(_t(spark, trace_dir, "machine_events"))
 
 
 def downtime_intervals_raw(spark, trace_dir):
+    """Outages computed with capacity-less machine events kept in the sequence."""
     return machines.downtime_intervals(_t(spark, trace_dir, "machine_events"), drop_incomplete=False)
 
 
 def capacity_lost(spark, trace_dir):
+    """Share of observed machine CPU-time lost to maintenance outages."""
     return machines.capacity_lost(_t(spark, trace_dir, "machine_events"))
 
 
 def capacity_lost_raw(spark, trace_dir):
+    """Share of CPU-time lost to outages, with capacity-less events kept in the sequence."""
     return machines.capacity_lost(_t(spark, trace_dir, "machine_events"), drop_incomplete=False)
 
 
 def machine_state_intervals(spark, trace_dir):
+    """Every machine event with the machine's next event and the time until it."""
     return machines.machine_state_intervals(_t(spark, trace_dir, "machine_events"))
 
 
@@ -104,14 +110,17 @@ def machine_attribute_current(spark, trace_dir, table_dir=None):
 
 
 def machine_attribute_coverage(spark, trace_dir):
+    """Per attribute name: machines currently carrying it, distinct and missing values."""
     return machines.machine_attribute_coverage(_t(spark, trace_dir, "machine_attributes"))
 
 
 def constraint_attribute_usage(spark, trace_dir):
+    """How often each machine attribute appears in placement constraints, per operator."""
     return constraints.constraint_attribute_usage(_t(spark, trace_dir, "task_constraints"))
 
 
 def constraint_eligible_machines(spark, trace_dir):
+    """Machines in service and satisfying all placement constraints of each task submission."""
     return constraints.constraint_eligible_machines(_t(spark, trace_dir, "task_constraints"),
                                                     _t(spark, trace_dir, "machine_attributes"),
                                                     _t(spark, trace_dir, "machine_events"))
@@ -120,22 +129,27 @@ def constraint_eligible_machines(spark, trace_dir):
 # ---------------------------------------------------------------- workload (older trace)
 
 def jobs_per_class(spark, trace_dir):
+    """Job event rows per scheduling class."""
     return scheduling.jobs_per_class(_t(spark, trace_dir, "job_events"))
 
 
 def distinct_jobs_per_class(spark, trace_dir):
+    """Distinct jobs per scheduling class."""
     return scheduling.distinct_jobs_per_class(_t(spark, trace_dir, "job_events"))
 
 
 def tasks_per_class(spark, trace_dir):
+    """Task event rows per scheduling class."""
     return scheduling.tasks_per_class(_t(spark, trace_dir, "task_events"))
 
 
 def distinct_tasks_per_class(spark, trace_dir):
+    """Distinct (job, task index) pairs per scheduling class."""
     return scheduling.distinct_tasks_per_class(_t(spark, trace_dir, "task_events"))
 
 
 def approx_distinct_tasks_per_class(spark, trace_dir):
+    """Sketch estimate of distinct tasks per scheduling class, for very large logs."""
     return scheduling.approx_distinct_tasks_per_class(_t(spark, trace_dir, "task_events"))
 
 
@@ -147,71 +161,88 @@ def workload_per_class(spark, trace_dir, output_dir=None):
 
 
 def workload_per_class_full(spark, trace_dir):
+    """Job and task event counts per class present in either log, zeros filled in."""
     return scheduling.workload_per_class(_t(spark, trace_dir, "job_events"),
                                          _t(spark, trace_dir, "task_events"), how="full")
 
 
 def eviction_rate_by_class(spark, trace_dir):
+    """Fraction of task events that are evictions, per scheduling class."""
     return scheduling.eviction_rate_by_class(_t(spark, trace_dir, "task_events"))
 
 
 def eviction_rate_report(spark, trace_dir):
+    """Eviction rate per scheduling class as a percentage label for reports."""
     return scheduling.eviction_rate_report(_t(spark, trace_dir, "task_events"))
 
 
 def event_class_correlation(spark, trace_dir):
+    """Pearson correlation between the raw task event code and the scheduling class."""
     return scheduling.event_class_correlation(_t(spark, trace_dir, "task_events"))
 
 
 def failure_rate_by_priority(spark, trace_dir):
+    """Percentage of task events that are evictions, failures or kills, per priority."""
     return scheduling.failure_rate_by_priority(_t(spark, trace_dir, "task_events"))
 
 
 def failure_rate_by_priority_filled(spark, trace_dir):
+    """Failure percentage per priority, with 0 where a priority has no failures."""
     return scheduling.failure_rate_by_priority(_t(spark, trace_dir, "task_events"), fill_zero=True)
 
 
 def machines_per_job(spark, trace_dir):
+    """Distinct machines per job among scheduling-class-1 task events."""
     return scheduling.machines_per_job(_t(spark, trace_dir, "task_events"))
 
 
 def machines_per_scheduled_job(spark, trace_dir):
+    """Distinct machines per job among schedule events."""
     return scheduling.machines_per_job(_t(spark, trace_dir, "task_events"), population="scheduled")
 
 
 def approx_machines_per_job(spark, trace_dir):
+    """Sketch estimate of distinct machines per class-1 job, for very large logs."""
     return scheduling.approx_machines_per_job(_t(spark, trace_dir, "task_events"))
 
 
 def single_machine_share(spark, trace_dir):
+    """Share of class-1 jobs whose task events name exactly one machine."""
     return scheduling.single_machine_share(_t(spark, trace_dir, "task_events"))
 
 
 def single_machine_share_scheduled(spark, trace_dir):
+    """Share of jobs whose schedule events name exactly one machine."""
     return scheduling.single_machine_share(_t(spark, trace_dir, "task_events"), population="scheduled")
 
 
 def job_spread_sample(spark, trace_dir):
+    """The 100 class-1 jobs with the smallest ids and their machine counts."""
     return scheduling.job_spread_sample(_t(spark, trace_dir, "task_events"))
 
 
 def cpu_request_distribution(spark, trace_dir):
+    """Task events per exact CPU request, over events carrying both requests."""
     return scheduling.cpu_request_distribution(_t(spark, trace_dir, "task_events"))
 
 
 def memory_request_distribution(spark, trace_dir):
+    """Task events per exact memory request, over events carrying both requests."""
     return scheduling.memory_request_distribution(_t(spark, trace_dir, "task_events"))
 
 
 def task_scheduling_delay(spark, trace_dir):
+    """Wait between each task submission and an immediately following scheduling."""
     return scheduling.task_scheduling_delay(_t(spark, trace_dir, "task_events"))
 
 
 def task_event_gaps(spark, trace_dir):
+    """Every task event with the time since the task's previous event."""
     return scheduling.task_event_gaps(_t(spark, trace_dir, "task_events"))
 
 
 def arrival_gaps(spark, trace_dir):
+    """Task events per distinct timestamp and the pause since the previous one (replay timing)."""
     return scheduling.arrival_gaps(_t(spark, trace_dir, "task_events"))
 
 
@@ -224,10 +255,12 @@ def deduplicate_task_events(spark, trace_dir, output_dir=None):
 # ---------------------------------------------------------------- resources (older trace)
 
 def task_requests(spark, trace_dir):
+    """Distinct CPU and memory requests of every task."""
     return resources.task_requests(_t(spark, trace_dir, "task_events"))
 
 
 def task_mean_usage(spark, trace_dir):
+    """Mean measured CPU rate and canonical memory of every task."""
     return resources.task_mean_usage(_t(spark, trace_dir, "task_usage"))
 
 
@@ -236,46 +269,57 @@ def _events_usage(spark, trace_dir):
 
 
 def request_vs_usage(spark, trace_dir):
+    """Each distinct request of a task beside its mean usage."""
     return resources.request_vs_usage(*_events_usage(spark, trace_dir))
 
 
 def request_usage_correlation(spark, trace_dir):
+    """Pearson correlation of requested and used CPU and memory."""
     return resources.request_usage_correlation(*_events_usage(spark, trace_dir))
 
 
 def request_usage_density_cpu(spark, trace_dir):
+    """Grid counts of requested against used CPU (a bounded scatter plot)."""
     return resources.request_usage_density(*_events_usage(spark, trace_dir), resource="cpu")
 
 
 def request_usage_density_memory(spark, trace_dir):
+    """Grid counts of requested against used memory (a bounded scatter plot)."""
     return resources.request_usage_density(*_events_usage(spark, trace_dir), resource="memory")
 
 
 def request_usage_regression(spark, trace_dir):
+    """Least-squares lines predicting used from requested CPU and memory."""
     return resources.request_usage_regression(*_events_usage(spark, trace_dir))
 
 
 def task_peak_usage(spark, trace_dir):
+    """Peak memory and CPU per task and machine, over records carrying both peaks."""
     return resources.task_peak_usage(_t(spark, trace_dir, "task_usage"))
 
 
 def task_peak_usage_partial(spark, trace_dir):
+    """Peak memory and CPU per task and machine, over all records."""
     return resources.task_peak_usage(_t(spark, trace_dir, "task_usage"), drop_incomplete=False)
 
 
 def peaks_at_eviction(spark, trace_dir):
+    """For every eviction, the task's peak memory and CPU on that machine."""
     return resources.peaks_at_eviction(*_events_usage(spark, trace_dir))
 
 
 def eviction_peak_density(spark, trace_dir):
+    """Grid counts of peak CPU against peak memory at eviction."""
     return resources.eviction_peak_density(*_events_usage(spark, trace_dir))
 
 
 def top_cpu_tasks(spark, trace_dir):
+    """The ten tasks with the highest mean CPU usage."""
     return resources.top_cpu_tasks(_t(spark, trace_dir, "task_usage"))
 
 
 def task_usage_by_outcome(spark, trace_dir):
+    """Mean CPU and memory use of tasks by how their runs ended."""
     return resources.task_usage_by_outcome(*_events_usage(spark, trace_dir))
 
 
@@ -288,11 +332,13 @@ def collection_utilization(spark, trace_dir, output_dir=None):
 
 
 def collection_peak_utilization(spark, trace_dir):
+    """Collection averages with peaks from the recorded maximum usage."""
     return collections.collection_utilization(_t(spark, trace_dir, "instance_usage"),
                                               peak_from="maximum_usage")
 
 
 def collection_utilization_density(spark, trace_dir):
+    """Grid counts of collections by average CPU and memory."""
     return collections.collection_utilization_density(_t(spark, trace_dir, "instance_usage"))
 
 
@@ -304,15 +350,18 @@ def cpu_by_outcome(spark, trace_dir, output_dir=None):
 
 
 def cpu_by_outcome_deduped(spark, trace_dir):
+    """Mean CPU per collection and outcome, each instance's outcome counted once."""
     return collections.cpu_by_outcome(_t(spark, trace_dir, "instance_events"),
                                       _t(spark, trace_dir, "instance_usage"), dedupe_events=True)
 
 
 def instance_outcome_counts(spark, trace_dir):
+    """Instance event rows per normalised code, and how many were written as labels."""
     return collections.instance_outcome_counts(_t(spark, trace_dir, "instance_events"))
 
 
 def instance_request_vs_usage(spark, trace_dir):
+    """Requested against mean used CPU and memory per instance (newer trace)."""
     return collections.instance_request_vs_usage(_t(spark, trace_dir, "instance_events"),
                                                  _t(spark, trace_dir, "instance_usage"))
 
@@ -324,24 +373,29 @@ def export_collection_preview(spark, trace_dir, output_dir=None, n=10):
 
 
 def collection_ancestry_depth(spark, trace_dir):
+    """Root ancestor and depth of every collection along parent links."""
     return collections.collection_ancestry_depth(_t(spark, trace_dir, "collection_events"))
 
 
 def collection_dependency_depth(spark, trace_dir):
+    """Longest chain of start-after dependencies behind every collection."""
     return collections.collection_dependency_depth(_t(spark, trace_dir, "collection_events"))
 
 
 # ---------------------------------------------------------------- machine failures (newer trace)
 
 def time_between_failures(spark, trace_dir):
+    """Seconds from each machine failure back to the machine's previous failure."""
     return failures.time_between_failures(_t(spark, trace_dir, "machine_events_2019"))
 
 
 def failure_gap_histogram(spark, trace_dir):
+    """Equal-width 50-bin histogram of the times between machine failures."""
     return failures.failure_gap_histogram(_t(spark, trace_dir, "machine_events_2019"))
 
 
 def failure_gap_quantiles(spark, trace_dir):
+    """Approximate median, 90th and 99th percentile of the times between failures."""
     return failures.failure_gap_quantiles(_t(spark, trace_dir, "machine_events_2019"))
 
 
@@ -352,18 +406,22 @@ def top_failing_machines(spark, trace_dir, output_dir=None):
 
 
 def failure_trend(spark, trace_dir):
+    """Failures and distinct failing machines per day."""
     return failures.failure_trend(_t(spark, trace_dir, "machine_events_2019"))
 
 
 def machine_failure_rate(spark, trace_dir):
+    """Failures as a fraction of each machine's events."""
     return failures.machine_failure_rate(_t(spark, trace_dir, "machine_events_2019"))
 
 
 def machine_repair_times(spark, trace_dir):
+    """How long each failed machine stayed out before it was added back."""
     return failures.machine_repair_times(_t(spark, trace_dir, "machine_events_2019"))
 
 
 def machine_capacity_2019(spark, trace_dir):
+    """Distinct machines per recorded (CPU, memory) capacity in the newer trace."""
     return failures.machine_capacity_2019(_t(spark, trace_dir, "machine_events_2019"))
 
 
@@ -382,6 +440,7 @@ def ingest_trace_2019(spark, trace_dir, output_dir=None, format="parquet"):
 
 
 def mandatory_field_nulls(spark, trace_dir):
+    """Missing values in every mandatory column of the older trace."""
     return ingest.mandatory_field_nulls({t: _t(spark, trace_dir, t) for t in TRACE_2011})
 
 

@@ -18,17 +18,25 @@ OUTPUT_DIR_CONF = "tracelens.output.dir"
 
 
 def build_session(app_name: str = "tracelens", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  partition_bytes: str = "256m") -> SparkSession:
     """Return a session with the settings the analyses are tuned for.
 
-    Adaptive execution stays on (coalescing small shuffles, splitting skewed
-    join partitions); the session time zone is UTC because trace times are
-    microseconds from a fixed origin; the web UI is off for batch jobs.
+    Adaptive execution stays on: it coalesces small shuffle partitions towards
+    ``partition_bytes``, splits skewed join partitions, and turns a join into a
+    broadcast only after measuring the smaller side at run time.  Scans split
+    files into ``partition_bytes`` pieces.  On a cluster, set
+    ``shuffle_partitions`` to a generous upper bound (for example a few times
+    the total cores); adaptive execution reduces it per stage.  The session
+    time zone is UTC because trace times are microseconds from a fixed origin;
+    the web UI is off for batch jobs.
     """
     builder = (SparkSession.builder.appName(app_name)
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+               .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", partition_bytes)
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               .config("spark.sql.files.maxPartitionBytes", partition_bytes)
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false"))
     if master:

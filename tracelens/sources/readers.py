@@ -18,26 +18,26 @@ from tracelens.sources.schemas import schema_of
 FORMATS = ("parquet", "csv", "json")
 
 
-def _integers_as_text(dt: T.DataType) -> T.DataType:
+def integers_as_text(dt: T.DataType) -> T.DataType:
     """Replace integral leaves by strings; used to read quoted JSON numbers."""
     if isinstance(dt, (T.LongType, T.IntegerType)):
         return T.StringType()
     if isinstance(dt, T.ArrayType):
-        return T.ArrayType(_integers_as_text(dt.elementType), dt.containsNull)
+        return T.ArrayType(integers_as_text(dt.elementType), dt.containsNull)
     if isinstance(dt, T.StructType):
-        return T.StructType([T.StructField(f.name, _integers_as_text(f.dataType), f.nullable)
+        return T.StructType([T.StructField(f.name, integers_as_text(f.dataType), f.nullable)
                              for f in dt.fields])
     return dt
 
 
-def _booleans_as_int(schema: T.StructType) -> T.StructType:
+def booleans_as_int(schema: T.StructType) -> T.StructType:
     """The CSV export writes booleans as 0/1, which a boolean field reads as NULL."""
     return T.StructType([
         T.StructField(f.name, T.IntegerType() if isinstance(f.dataType, T.BooleanType) else f.dataType,
                       True) for f in schema.fields])
 
 
-def _conform(df: DataFrame, schema: T.StructType, lenient: bool) -> DataFrame:
+def conform_to(df: DataFrame, schema: T.StructType, lenient: bool) -> DataFrame:
     cols: list[Column] = []
     for field in schema.fields:
         c = F.col(field.name)
@@ -64,14 +64,14 @@ def read_table(spark: SparkSession, path: str, table: str, format: str = "parque
     if format == "parquet":
         return spark.read.schema(schema).parquet(path)
     if format == "csv":
-        raw = (spark.read.schema(_booleans_as_int(schema))
+        raw = (spark.read.schema(booleans_as_int(schema))
                .option("header", "false").option("mode", "PERMISSIVE")
                .option("quote", "").option("nullValue", "")
                .csv(path))
-        return _conform(raw, schema, lenient=False)
+        return conform_to(raw, schema, lenient=False)
     if format == "json":
-        raw = spark.read.schema(_integers_as_text(schema)).option("mode", "PERMISSIVE").json(path)
-        return _conform(raw, schema, lenient=True)
+        raw = spark.read.schema(integers_as_text(schema)).option("mode", "PERMISSIVE").json(path)
+        return conform_to(raw, schema, lenient=True)
     raise ValueError(f"format must be one of {FORMATS}, got {format!r}")
 
 

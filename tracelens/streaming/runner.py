@@ -23,19 +23,26 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tracelens.sources.readers import stream_glob
+from tracelens.sources.readers import booleans_as_int, conform_to, integers_as_text, stream_glob
 from tracelens.sources.schemas import schema_of
 
 
 def read_event_stream(spark: SparkSession, path: str, table: str, format: str = "parquet",
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the rows of ``table`` as files arrive below ``path`` (a folder, glob or file)."""
-    reader = spark.readStream.schema(schema_of(table)).format(format)
+    """Stream the rows of ``table`` as files arrive below ``path`` (a folder, glob or file).
+
+    The same conversions as the batch readers apply: 0/1 booleans of the CSV
+    export and quoted integers of the JSON export are read exactly.
+    """
+    schema = schema_of(table)
+    raw_schema = {"csv": booleans_as_int(schema), "json": integers_as_text(schema)}.get(format, schema)
+    reader = spark.readStream.schema(raw_schema).format(format)
     if format == "csv":
-        reader = reader.option("header", "false")
+        reader = reader.option("header", "false").option("quote", "").option("nullValue", "")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(stream_glob(path))
+    raw = reader.load(stream_glob(path))
+    return raw if format == "parquet" else conform_to(raw, schema, lenient=format == "json")
 
 
 def _trigger(writer, available_now: bool):
