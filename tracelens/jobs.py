@@ -109,6 +109,21 @@ def machine_attribute_current(spark, trace_dir, table_dir=None):
     return _table_result(spark, merged, "machine_attribute_current", table_dir)
 
 
+def machine_uptime_share(spark, trace_dir):
+    """Share of each machine's observed time spent in service."""
+    return machines.machine_uptime_share(_t(spark, trace_dir, "machine_events"))
+
+
+def task_lifecycle(spark, trace_dir):
+    """Per task: events of each kind, machines used, first and last time, final event."""
+    return scheduling.task_lifecycle(_t(spark, trace_dir, "task_events"))
+
+
+def job_outcomes(spark, trace_dir):
+    """Per job: first submission, last event, final outcome and observed duration."""
+    return scheduling.job_outcomes(_t(spark, trace_dir, "job_events"))
+
+
 def machine_attribute_coverage(spark, trace_dir):
     """Per attribute name: machines currently carrying it, distinct and missing values."""
     return machines.machine_attribute_coverage(_t(spark, trace_dir, "machine_attributes"))
@@ -559,6 +574,9 @@ OLDER_TRACE_ANALYSES = {
     "eviction_peak_density": eviction_peak_density,
     "top_cpu_tasks": top_cpu_tasks,
     "task_usage_by_outcome": task_usage_by_outcome,
+    "machine_uptime_share": machine_uptime_share,
+    "task_lifecycle": task_lifecycle,
+    "job_outcomes": job_outcomes,
 }
 
 

@@ -233,3 +233,35 @@ SELECT attribute_name, count(DISTINCT machine_id) AS machine_count,
        count(*) FILTER (WHERE attribute_value IS NULL) AS null_values
 FROM ({MACHINE_ATTRIBUTE_CURRENT_SQL}) GROUP BY attribute_name
 """
+
+
+def machine_uptime_share(machine_events: DataFrame) -> DataFrame:
+    """Share of each machine's observed time spent in service.
+
+    A machine is in service from an add or update event until its next event,
+    and out of service from a removal until its next event.  observed is the
+    span from the machine's first to last event; in_service sums the in-service
+    spans; uptime_share = in_service / observed (NULL for a single instant).
+    """
+    seq = machine_state_intervals(machine_events)
+    in_service = F.when(F.col("event_type") != REMOVED, F.col("duration"))
+    return (seq.groupBy("machine_id").agg(
+        F.min("time").alias("first_seen"), F.max("time").alias("last_seen"),
+        F.coalesce(F.sum(in_service), F.lit(0)).alias("in_service"))
+        .withColumn("observed", F.col("last_seen") - F.col("first_seen"))
+        .select("machine_id", "first_seen", "last_seen", "observed", "in_service",
+                F.try_divide(F.col("in_service").cast("double"), F.col("observed").cast("double"))
+                .alias("uptime_share")))
+
+
+MACHINE_UPTIME_SHARE_SQL = """
+SELECT machine_id, min(time) AS first_seen, max(time) AS last_seen, max(time) - min(time) AS observed,
+       coalesce(sum(CASE WHEN event_type <> 1 THEN next_time - time END), 0) AS in_service,
+       CASE WHEN max(time) > min(time) THEN
+         CAST(coalesce(sum(CASE WHEN event_type <> 1 THEN next_time - time END), 0) AS DOUBLE)
+         / (max(time) - min(time)) END AS uptime_share
+FROM (SELECT machine_id, time, event_type,
+             lead(time) OVER (PARTITION BY machine_id ORDER BY time, event_type, cpus NULLS FIRST) AS next_time
+      FROM machine_events)
+GROUP BY machine_id
+"""

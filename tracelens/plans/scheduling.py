@@ -8,7 +8,7 @@ is the pair (job_id, task_index), always compared as a pair.  Event codes:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracelens.functions.expressions import percent, percent_label
@@ -312,3 +312,62 @@ EVICTION_RATE_REPORT_SQL = f"""
 SELECT scheduling_class, printf('%.2f%%', round(100.0 * eviction_rate, 2)) AS eviction_pct
 FROM ({EVICTION_RATE_BY_CLASS_SQL})
 """
+
+
+# ---------------------------------------------------------------- lifecycles
+
+def task_lifecycle(task_events: DataFrame) -> DataFrame:
+    """Per task: events of each kind, machines used, first and last time, and its final event.
+
+    One aggregation per task; the final event is the last in (time, event_type)
+    order.  Resubmissions show as more than one submit event.
+    """
+    def n(code: int) -> Column:
+        return F.count_if(F.col("event_type") == code)
+
+    return task_events.groupBy(*TASK).agg(
+        n(0).alias("submits"), n(1).alias("schedules"), n(2).alias("evictions"), n(3).alias("failures"),
+        n(4).alias("finishes"), n(5).alias("kills"), n(6).alias("losses"),
+        F.count_distinct("machine_id").alias("machines_used"),
+        F.min("time").alias("first_time"), F.max("time").alias("last_time"),
+        F.max(F.struct("time", "event_type")).getField("event_type").alias("final_event_type"))
+
+
+TASK_LIFECYCLE_SQL = """
+SELECT job_id, task_index,
+       count(*) FILTER (WHERE event_type = 0) AS submits, count(*) FILTER (WHERE event_type = 1) AS schedules,
+       count(*) FILTER (WHERE event_type = 2) AS evictions, count(*) FILTER (WHERE event_type = 3) AS failures,
+       count(*) FILTER (WHERE event_type = 4) AS finishes, count(*) FILTER (WHERE event_type = 5) AS kills,
+       count(*) FILTER (WHERE event_type = 6) AS losses, count(DISTINCT machine_id) AS machines_used,
+       min(time) AS first_time, max(time) AS last_time,
+       arg_max(event_type, (time, event_type)) AS final_event_type
+FROM task_events GROUP BY job_id, task_index
+"""
+
+
+def job_outcomes(job_events: DataFrame) -> DataFrame:
+    """Per job: first submission, last event, how it ended and how long it was observed.
+
+    ``outcome`` labels the job's final event when it is terminal (EVICT, FAIL,
+    FINISH, KILL, LOST); jobs still running at the end of the log get NULL.
+    """
+    last = F.max(F.struct("time", "event_type"))
+    agg = job_events.groupBy("job_id").agg(
+        F.min(F.when(F.col("event_type") == SUBMIT, F.col("time"))).alias("submitted_at"),
+        last.alias("__last"), F.count(F.lit(1)).alias("event_count"))
+    code = F.col("__last.event_type")
+    outcome = (F.when(code == 2, "EVICT").when(code == 3, "FAIL").when(code == 4, "FINISH")
+               .when(code == 5, "KILL").when(code == 6, "LOST"))
+    return agg.select("job_id", "submitted_at", F.col("__last.time").alias("last_event_at"),
+                      outcome.alias("outcome"), "event_count",
+                      (F.col("__last.time") - F.col("submitted_at")).alias("observed_duration"))
+
+
+JOB_OUTCOMES_SQL = """
+SELECT job_id, min(time) FILTER (WHERE event_type = 0) AS submitted_at, max(time) AS last_event_at,
+       CASE arg_max(event_type, (time, event_type)) WHEN 2 THEN 'EVICT' WHEN 3 THEN 'FAIL'
+            WHEN 4 THEN 'FINISH' WHEN 5 THEN 'KILL' WHEN 6 THEN 'LOST' END AS outcome,
+       count(*) AS event_count,
+       max(time) - min(time) FILTER (WHERE event_type = 0) AS observed_duration
+FROM job_events GROUP BY job_id
+"""
