@@ -73,14 +73,14 @@ def machine_up_intervals(machine_events: DataFrame) -> DataFrame:
                     F.coalesce(F.col("valid_to"), F.lit(_FAR)).alias("valid_to")))
 
 
-def machines_up_at(machine_events: DataFrame, times: DataFrame) -> DataFrame:
+def machines_up_at(up: DataFrame, times: DataFrame) -> DataFrame:
     """Number of machines in service at each distinct ``time`` of ``times``.
 
+    ``up`` holds in-service intervals as made by :func:`machine_up_intervals`.
     A running total of +1/-1 changes over the machine timeline, with the
     query times merged in as zero changes (sorted after changes at the same
     time), so no time is compared with every machine.
     """
-    up = machine_up_intervals(machine_events)
     changes = (up.select(F.col("valid_from").alias("time"), F.lit(1).alias("delta"), F.lit(0).alias("q"))
                .unionByName(up.filter(F.col("valid_to") != _FAR)
                             .select(F.col("valid_to").alias("time"), F.lit(-1).alias("delta"), F.lit(0).alias("q"))))
@@ -123,23 +123,25 @@ def constraint_eligible_machines(task_constraints: DataFrame, machine_attributes
     iv = attribute_intervals(machine_attributes)
     at_time = (F.col("valid_from") <= F.col("time")) & (F.col("time") < F.col("valid_to"))
     a_num, v_num = F.col("value").try_cast("double"), val.try_cast("double")
-
-    eq_hits = (members.filter((op == EQUAL) & val.isNotNull())
-               .join(iv.withColumnRenamed("value", "attribute_value"), ["attribute_name", "attribute_value"])
-               .filter(at_time))
-    cmp_hits = (members.filter(op.isin(LESS_THAN, GREATER_THAN) | ((op == NOT_EQUAL) & val.isNull()))
-                .join(iv, "attribute_name").filter(at_time)
-                .filter((op == NOT_EQUAL)
-                        | ((op == LESS_THAN) & (a_num < v_num)) | ((op == GREATER_THAN) & (a_num > v_num))))
     q = ["sig", "constraint_count", "time"]
-    pos_hits = (eq_hits.select(*q, "machine_id").unionByName(cmp_hits.select(*q, "machine_id"))
-                .groupBy(*q, "machine_id").agg(F.count(F.lit(1)).alias("met")))
 
-    neq_viol = (members.filter((op == NOT_EQUAL) & val.isNotNull())
+    # (1) equality and inequality with a value: an equi-join on (name, value)
+    # finds exactly the machines holding that value at the time
+    by_value = (members.filter(val.isNotNull() & op.isin(EQUAL, NOT_EQUAL))
                 .join(iv.withColumnRenamed("value", "attribute_value"), ["attribute_name", "attribute_value"])
-                .filter(at_time))
-    absent_viol = members.filter((op == EQUAL) & val.isNull()).join(iv, "attribute_name").filter(at_time)
-    violators = (neq_viol.select(*q, "machine_id").unionByName(absent_viol.select(*q, "machine_id"))
+                .filter(at_time).select(*q, "comparison_operator", "machine_id"))
+    # (2) comparisons and NULL-valued constraints depend on the name only
+    by_name = (members.filter(op.isin(LESS_THAN, GREATER_THAN) | val.isNull())
+               .join(iv, "attribute_name").filter(at_time)
+               .select(*q, "comparison_operator", "machine_id",
+                       (((op == LESS_THAN) & (a_num < v_num)) | ((op == GREATER_THAN) & (a_num > v_num))
+                        | (op == NOT_EQUAL)).alias("met"),
+                       (op == EQUAL).alias("violated")))
+    pos_hits = (by_value.filter(op == EQUAL).select(*q, "machine_id")
+                .unionByName(by_name.filter("met").select(*q, "machine_id"))
+                .groupBy(*q, "machine_id").agg(F.count(F.lit(1)).alias("met")))
+    violators = (by_value.filter(op == NOT_EQUAL).select(*q, "machine_id")
+                 .unionByName(by_name.filter("violated").select(*q, "machine_id"))
                  .distinct())
 
     up = machine_up_intervals(machine_events)
@@ -152,7 +154,7 @@ def constraint_eligible_machines(task_constraints: DataFrame, machine_attributes
     eligible_pos = (alive(with_pos).join(violators, [*q, "machine_id"], "left_anti")
                     .groupBy(*q).agg(F.count(F.lit(1)).alias("eligible")))
     neg_only = n_pos.filter(F.col("n_pos") == 0)
-    up_counts = machines_up_at(machine_events, neg_only.select("time"))
+    up_counts = machines_up_at(up, neg_only.select("time"))
     violating_up = alive(violators.join(neg_only.select(*q), q, "left_semi")).groupBy(*q).agg(
         F.count(F.lit(1)).alias("bad"))
     eligible_neg = (neg_only.join(up_counts, "time", "left").join(violating_up, q, "left")

@@ -60,12 +60,18 @@ def late_event_eviction_rate_stream(task_events: DataFrame, window: str = "1 hou
 
 
 def failure_trend_stream(machine_events_2019: DataFrame, bucket_us: int = DAY_US,
-                         rsd: float = 0.01) -> DataFrame:
-    """Daily failures (exact) and distinct failing machines (HyperLogLog estimate)."""
+                         lg_k: int = 14) -> DataFrame:
+    """Daily failures (exact) and distinct failing machines (HLL sketch estimate).
+
+    The sketch is the state kept per day: small while a day has few failing
+    machines, at most 2^lg_k registers (about 0.8% relative error for the
+    default), and mergeable across batches.
+    """
     f = machine_events_2019.filter(F.col("type") == 2)
     return (f.groupBy(time_bucket("time", bucket_us).alias("bucket_start"))
             .agg(F.count(F.lit(1)).alias("failure_count"),
-                 F.approx_count_distinct("machine_id", rsd).cast("double").alias("machines_estimate")))
+                 F.hll_sketch_estimate(F.hll_sketch_agg("machine_id", lg_k)).cast("double")
+                 .alias("machines_estimate")))
 
 
 # Once the whole log has arrived, the streams equal these batch statements.
