@@ -1,7 +1,9 @@
 """Generic operators over event logs and measurements."""
 
 from tracelens.operators.graph import longest_chain, root_ancestors
-from tracelens.operators.sequence import event_gaps, transitions, with_neighbor
+from tracelens.operators.sequence import (
+    event_gaps, running_total, state_intervals, transitions, with_neighbor,
+)
 from tracelens.operators.state import upsert
 from tracelens.operators.stats import (
     approx_distinct_per, approx_quantiles, density_grid, distinct_per, frequency, histogram,
@@ -9,7 +11,8 @@ from tracelens.operators.stats import (
 )
 
 __all__ = [
-    "longest_chain", "root_ancestors", "event_gaps", "transitions", "with_neighbor", "upsert",
+    "longest_chain", "root_ancestors", "event_gaps", "running_total", "state_intervals", "transitions",
+    "with_neighbor", "upsert",
     "approx_distinct_per", "approx_quantiles", "density_grid", "distinct_per", "frequency",
     "histogram", "least_squares", "pearson", "rate_by", "top_k",
 ]

@@ -102,6 +102,20 @@ def _neighbor(df: DataFrame, keys: list[str], order: list[str], take: dict[str,
     return inner.filter(~facing).unionByName(fixed).drop(b, rn, last)
 
 
+def state_intervals(df: DataFrame, keys: Sequence[str], time: str, state: str,
+                    tiebreak: Sequence[str] = (),
+                    bucket_width: int | Sequence[int] | None = DEFAULT_BUCKET_US) -> DataFrame:
+    """Extend every event with the entity's next event: ``next_time``, ``next_state``, ``duration``.
+
+    Rows are ordered by (time, state, *tiebreak); the entity's last event gets
+    NULLs.  The interval [time, next_time) is the time spent in the state the
+    event entered.
+    """
+    nxt = with_neighbor(df, keys, [time, state, *tiebreak], {"next_time": time, "next_state": state},
+                        "next", time_col=time, bucket_width=bucket_width)
+    return nxt.withColumn("duration", F.col("next_time") - F.col(time))
+
+
 def transitions(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                 state: str, time: str, src, dst, time_col: str | None = None,
                 bucket_width: int | None = DEFAULT_BUCKET_US) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracelens.functions.expressions import percent
-from tracelens.operators.sequence import with_neighbor
+from tracelens.operators.sequence import state_intervals
 from tracelens.operators.state import upsert
 
 ORDER = ("time", "event_type", "cpus")
@@ -53,9 +53,8 @@ def _complete(machine_events: DataFrame) -> DataFrame:
 def machine_state_intervals(machine_events: DataFrame) -> DataFrame:
     """Every machine event with the machine's next event and the time until it."""
     ev = machine_events.select("machine_id", "time", "event_type", "cpus")
-    nxt = with_neighbor(ev, ["machine_id"], ORDER,
-                        {"next_time": "time", "next_event_type": "event_type"})
-    return nxt.withColumn("duration", F.col("next_time") - F.col("time"))
+    return (state_intervals(ev, ["machine_id"], "time", "event_type", tiebreak=["cpus"])
+            .withColumnRenamed("next_state", "next_event_type"))
 
 
 MACHINE_STATE_INTERVALS_SQL = """

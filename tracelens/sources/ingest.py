@@ -90,16 +90,23 @@ def valid_rows(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir.rstrip('/')}/{table}/{STATUS}=valid")
 
 
+def missing_mandatory(df: DataFrame, table: str) -> DataFrame:
+    """NULL count of each documented mandatory column of ``table``: (column_name, null_count).
+
+    File scans do not enforce NOT NULL, so the flags are checked here, in one
+    aggregation over the table.
+    """
+    cols = MANDATORY[table]
+    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
+    stack = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("null_count"))
+                                for c in cols]))
+    return counts.select(stack.alias("s")).select("s.column_name", "s.null_count")
+
+
 def mandatory_field_nulls(tables: dict[str, DataFrame]) -> DataFrame:
-    """NULL count of every mandatory column, one aggregation per table."""
-    parts = []
-    for table, df in tables.items():
-        cols = MANDATORY[table]
-        counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-        stack = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("null_count"))
-                                    for c in cols]))
-        parts.append(counts.select(F.lit(table).alias("table_name"), stack.alias("s"))
-                     .select("table_name", "s.column_name", "s.null_count"))
+    """NULL count of every mandatory column of several tables, with the table name."""
+    parts = [missing_mandatory(df, table).select(F.lit(table).alias("table_name"), "column_name", "null_count")
+             for table, df in tables.items()]
     return reduce(DataFrame.unionByName, parts)
 
 
