@@ -134,3 +134,15 @@ def test_current_state_merges_are_idempotent(spark):
     merged = machines.merge_machine_attributes(old, ma)
     assert_same_rows(merged.collect(), [(1, "b", "y", 0), (2, "a", "z", 3), (9, "c", "kept", 0)])
     assert_same_rows(machines.merge_machine_attributes(merged, ma).collect(), merged.collect())
+
+
+def test_large_group_of_copies(spark):
+    hot = spark.range(250_001).select(F.lit(1).cast("long").alias("k"), F.lit(5).cast("long").alias("t"),
+                                      F.lit(0).alias("e"))
+    rest = spark.createDataFrame([(1, 3, 0), (1, 9, 1), (2, 5, 0)], "k long, t long, e int")
+    df = hot.unionByName(rest)
+    got = with_neighbor(df, ["k"], ["t", "e"], {"nt": "t"}, "next", bucket_width=4)
+    counts = {(r.k, r.t, r.nt): r.n for r in got.groupBy("k", "t", "nt").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert counts == {(1, 3, 5): 1, (1, 5, 5): 250_000, (1, 5, 9): 1, (1, 9, None): 1, (2, 5, None): 1}
+    dropped = with_neighbor(df, ["k"], ["t", "e"], {"nt": "t"}, "next", bucket_width=4, copies="drop")
+    assert dropped.count() == 4

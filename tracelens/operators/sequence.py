@@ -49,7 +49,8 @@ def _window(keys: Sequence[str], order: list[Column]):
 def with_neighbor(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                   take: Mapping[str, str], direction: str = "next",
                   time_col: str | None = None,
-                  bucket_width: int | Sequence[int] | None = DEFAULT_BUCKET_US) -> DataFrame:
+                  bucket_width: int | Sequence[int] | None = DEFAULT_BUCKET_US,
+                  copies: str = "expand") -> DataFrame:
     """Add columns holding values of the next (or previous) row of the same entity.
 
     ``keys`` identify the entity, ``order`` names the columns that sort its
@@ -65,15 +66,54 @@ def with_neighbor(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     level are linked through the buckets of the next, so very dense sequences
     (or a sequence without keys) never meet a large window partition.
     ``bucket_width=None`` falls back to one window partition per entity.
+
+    Exact copies of a row are first collapsed into one row with a count (a
+    partial aggregation, so even a group of copies holding a large share of
+    the input is combined map-side) and the window only sees distinct rows.
+    ``copies='expand'`` restores every copy afterwards: all copies but the
+    last (first for 'prev') have an identical copy as neighbour.
+    ``copies='drop'`` returns each distinct row once, for callers whose result
+    does not depend on copies (a transition between two different states
+    never starts at a copy that is followed by another copy).
+    ``copies='keep'`` skips the collapse.
     """
     if direction not in ("next", "prev"):
         raise ValueError("direction must be 'next' or 'prev'")
+    if copies not in ("expand", "drop", "keep"):
+        raise ValueError("copies must be 'expand', 'drop' or 'keep'")
     widths = ([] if bucket_width is None else
               [bucket_width] if isinstance(bucket_width, int) else list(bucket_width))
     for fine, coarse in zip(widths, widths[1:]):
         if coarse % fine:
             raise ValueError("each bucket width must be a multiple of the previous one")
-    return _neighbor(df, list(keys), list(order), dict(take), direction, time_col or order[0], widths, 0)
+    args = (list(keys), list(order), dict(take), direction, time_col or order[0], widths, 0)
+    if copies == "keep":
+        return _neighbor(df, *args)
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(_N))
+    linked = _neighbor(counted, *args)
+    if copies == "drop":
+        return linked.drop(_N)
+    return _expand_copies(linked, take, direction)
+
+
+_N, _CHUNK = "__seq_copies", 100_000
+
+
+def _expand_copies(df: DataFrame, take: Mapping[str, str], direction: str) -> DataFrame:
+    """Turn each row with count n back into n rows; copies neighbour each other.
+
+    Expanded in chunks of at most 100,000 so no array grows with a group.
+    """
+    n = F.col(_N)
+    chunked = df.withColumn("__c", F.explode(F.sequence(F.lit(0), F.floor((n - 1) / _CHUNK).cast("bigint"))))
+    size = F.least(F.lit(_CHUNK).cast("bigint"), n - F.col("__c") * _CHUNK)
+    rows = (chunked.withColumn("__i", F.explode(F.sequence(F.lit(1).cast("bigint"), size)))
+            .withColumn("__i", F.col("__i") + F.col("__c") * _CHUNK))
+    # the copy that borders the next distinct row keeps the computed neighbour
+    inner_copy = F.col("__i") < n if direction == "next" else F.col("__i") > 1
+    return (rows.withColumns({name: F.when(inner_copy, F.col(src)).otherwise(F.col(name))
+                              for name, src in take.items()})
+            .drop("__c", "__i", _N))
 
 
 def _neighbor(df: DataFrame, keys: list[str], order: list[str], take: dict[str, str], direction: str,
@@ -104,7 +144,8 @@ def _neighbor(df: DataFrame, keys: list[str], order: list[str], take: dict[str,
 
 def state_intervals(df: DataFrame, keys: Sequence[str], time: str, state: str,
                     tiebreak: Sequence[str] = (),
-                    bucket_width: int | Sequence[int] | None = DEFAULT_BUCKET_US) -> DataFrame:
+                    bucket_width: int | Sequence[int] | None = DEFAULT_BUCKET_US,
+                    copies: str = "expand") -> DataFrame:
     """Extend every event with the entity's next event: ``next_time``, ``next_state``, ``duration``.
 
     Rows are ordered by (time, state, *tiebreak); the entity's last event gets
@@ -112,7 +153,7 @@ def state_intervals(df: DataFrame, keys: Sequence[str], time: str, state: str,
     event entered.
     """
     nxt = with_neighbor(df, keys, [time, state, *tiebreak], {"next_time": time, "next_state": state},
-                        "next", time_col=time, bucket_width=bucket_width)
+                        "next", time_col=time, bucket_width=bucket_width, copies=copies)
     return nxt.withColumn("duration", F.col("next_time") - F.col(time))
 
 
@@ -124,10 +165,12 @@ def transitions(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     Adds ``next_time`` and ``next_state``.  A row followed by another state,
     or by nothing, is dropped.
     """
+    src_set = list(src) if isinstance(src, (list, tuple, set)) else [src]
+    dst_set = list(dst) if isinstance(dst, (list, tuple, set)) else [dst]
+    # a copy followed by a copy stays in the same state, so copies cannot add transitions
+    copies = "drop" if not set(src_set) & set(dst_set) else "expand"
     nxt = with_neighbor(df, keys, order, {"next_time": time, "next_state": state},
-                        "next", time_col=time_col or time, bucket_width=bucket_width)
-    src_set = src if isinstance(src, (list, tuple, set)) else [src]
-    dst_set = dst if isinstance(dst, (list, tuple, set)) else [dst]
+                        "next", time_col=time_col or time, bucket_width=bucket_width, copies=copies)
     return nxt.filter(F.col(state).isin(*src_set) & F.col("next_state").isin(*dst_set))
 
 

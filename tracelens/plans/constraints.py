@@ -58,7 +58,7 @@ def attribute_intervals(machine_attributes: DataFrame) -> DataFrame:
     per_time = machine_attributes.groupBy(*keys, "time").agg(
         F.max(F.col("attribute_deleted").cast("int")).alias("deleted"),
         F.max("attribute_value").alias("value"))
-    nxt = with_neighbor(per_time, keys, ["time"], {"valid_to": "time"})
+    nxt = with_neighbor(per_time, keys, ["time"], {"valid_to": "time"}, copies="keep")
     return (nxt.filter(F.coalesce(F.col("deleted"), F.lit(0)) == 0)
             .select(*keys, "value", F.col("time").alias("valid_from"),
                     F.coalesce(F.col("valid_to"), F.lit(_FAR)).alias("valid_to")))
@@ -67,7 +67,8 @@ def attribute_intervals(machine_attributes: DataFrame) -> DataFrame:
 def machine_up_intervals(machine_events: DataFrame) -> DataFrame:
     """Intervals in which a machine is in service: after an add or update, until its next event."""
     ev = machine_events.select("machine_id", "time", "event_type")
-    nxt = with_neighbor(ev, ["machine_id"], ["time", "event_type"], {"valid_to": "time"})
+    # copies would only add empty intervals
+    nxt = with_neighbor(ev, ["machine_id"], ["time", "event_type"], {"valid_to": "time"}, copies="drop")
     return (nxt.filter(F.col("event_type") != 1)
             .select("machine_id", F.col("time").alias("valid_from"),
                     F.coalesce(F.col("valid_to"), F.lit(_FAR)).alias("valid_to")))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracelens.functions.expressions import ratio, time_bucket
-from tracelens.operators.sequence import with_neighbor
+from tracelens.operators.sequence import transitions, with_neighbor
 from tracelens.operators.stats import approx_quantiles, histogram, top_k
 
 FAILURE, ADD = 2, 1
@@ -121,12 +121,10 @@ FROM machine_events_2019 GROUP BY machine_id
 def machine_repair_times(machine_events_2019: DataFrame) -> DataFrame:
     """For each failure directly followed by an add, how long the machine stayed out."""
     ev = machine_events_2019.select("machine_id", "time", "type")
-    nxt = with_neighbor(ev, ["machine_id"], ["time", "type"],
-                        {"back_at": "time", "next_type": "type"})
-    return (nxt.filter((F.col("type") == FAILURE) & (F.col("next_type") == ADD))
-            .select("machine_id", F.col("time").alias("failed_at"), "back_at",
-                    ((F.col("back_at") - F.col("time")).cast("double") / F.lit(float(US_PER_SECOND)))
-                    .alias("repair_seconds")))
+    back = transitions(ev, ["machine_id"], ["time", "type"], "type", "time", FAILURE, ADD)
+    return back.select("machine_id", F.col("time").alias("failed_at"), F.col("next_time").alias("back_at"),
+                       ((F.col("next_time") - F.col("time")).cast("double") / F.lit(float(US_PER_SECOND)))
+                       .alias("repair_seconds"))
 
 
 MACHINE_REPAIR_TIMES_SQL = """

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracelens.functions.expressions import percent
-from tracelens.operators.sequence import state_intervals
+from tracelens.operators.sequence import state_intervals, transitions
 from tracelens.operators.state import upsert
 
 ORDER = ("time", "event_type", "cpus")
@@ -74,12 +74,13 @@ def downtime_intervals(machine_events: DataFrame, drop_incomplete: bool = True)
     not break it; otherwise such rows stay in the sequence and a removal with
     unknown cpus loses an unknown (NULL) amount.
     """
-    ev = _complete(machine_events) if drop_incomplete else machine_events
-    seq = machine_state_intervals(ev)
-    return (seq.filter((F.col("event_type") == REMOVED) & (F.col("next_event_type") == ADDED))
-            .select("machine_id", F.col("time").alias("down_at"), F.col("next_time").alias("up_at"),
-                    F.col("duration").alias("downtime"),
-                    (F.col("duration").cast("double") * F.col("cpus")).alias("capacity_lost")))
+    ev = (_complete(machine_events) if drop_incomplete else machine_events).select(
+        "machine_id", "time", "event_type", "cpus")
+    outages = transitions(ev, ["machine_id"], list(ORDER), "event_type", "time", REMOVED, ADDED)
+    duration = F.col("next_time") - F.col("time")
+    return outages.select("machine_id", F.col("time").alias("down_at"), F.col("next_time").alias("up_at"),
+                          duration.alias("downtime"),
+                          (duration.cast("double") * F.col("cpus")).alias("capacity_lost"))
 
 
 _DOWNTIME_TEMPLATE = """
@@ -107,10 +108,13 @@ def capacity_lost(machine_events: DataFrame, drop_incomplete: bool = True) -> Da
     is a share of the time the machines were observed, not of whole-trace
     capacity.
     """
-    ev = _complete(machine_events) if drop_incomplete else machine_events
-    seq = machine_state_intervals(ev)
+    ev = (_complete(machine_events) if drop_incomplete else machine_events).select(
+        "machine_id", "time", "event_type", "cpus")
+    # copies of a row border each other with zero duration, so they add nothing
+    # to either sum and each distinct row is taken once
+    seq = state_intervals(ev, ["machine_id"], "time", "event_type", tiebreak=["cpus"], copies="drop")
     term = F.col("duration").cast("double") * F.col("cpus")
-    outage = (F.col("event_type") == REMOVED) & (F.col("next_event_type") == ADDED)
+    outage = (F.col("event_type") == REMOVED) & (F.col("next_state") == ADDED)
     sums = seq.agg(F.coalesce(F.sum(F.when(outage, term)), F.lit(0.0)).alias("lost_capacity"),
                    F.coalesce(F.sum(term), F.lit(0.0)).alias("available_capacity"))
     return sums.withColumn("pct_lost", percent("lost_capacity", "available_capacity"))

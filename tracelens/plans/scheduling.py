@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracelens.functions.expressions import percent, percent_label
-from tracelens.operators.sequence import with_neighbor
+from tracelens.operators.sequence import transitions, with_neighbor
 from tracelens.operators.stats import (
     approx_distinct_per, distinct_per, frequency, pearson, rate_by, top_k,
 )
@@ -251,11 +251,9 @@ def task_scheduling_delay(task_events: DataFrame) -> DataFrame:
     """
     ev = (task_events.filter((F.col("time") != 0) & (F.col("time") != AFTER_TRACE))
           .select(*TASK, "time", "event_type"))
-    nxt = with_neighbor(ev, list(TASK), ["time", "event_type"],
-                        {"scheduled_at": "time", "next_type": "event_type"})
-    return (nxt.filter((F.col("event_type") == SUBMIT) & (F.col("next_type") == SCHEDULE))
-            .select(*TASK, F.col("time").alias("submitted_at"), "scheduled_at",
-                    (F.col("scheduled_at") - F.col("time")).alias("delay")))
+    waits = transitions(ev, list(TASK), ["time", "event_type"], "event_type", "time", SUBMIT, SCHEDULE)
+    return waits.select(*TASK, F.col("time").alias("submitted_at"), F.col("next_time").alias("scheduled_at"),
+                        (F.col("next_time") - F.col("time")).alias("delay"))
 
 
 TASK_SCHEDULING_DELAY_SQL = """
@@ -281,7 +279,7 @@ def arrival_gaps(task_events: DataFrame) -> DataFrame:
     # a sequence without keys: link per-second buckets through per-hour ones, so no
     # window partition holds more than a second of timestamps or two rows per hour
     prev = with_neighbor(per_time, [], ["time"], {"prev_time": "time"}, "prev",
-                         bucket_width=(SECOND_US, HOUR_US))
+                         bucket_width=(SECOND_US, HOUR_US), copies="keep")
     return prev.select("time", "event_count", (F.col("time") - F.col("prev_time")).alias("gap"))
 
 
