@@ -7,7 +7,9 @@ failures.
 
 The obvious plan, ``lead(...).over(Window.partitionBy(entity).orderBy(time))``,
 sends every row of an entity to one task.  One machine or job may hold a large
-share of a log, so :func:`with_neighbor` splits each entity's sequence into
+share of a log, so :func:`with_neighbor` first collapses exact copies of a
+row into one row with a count (combined map-side, so a huge group of copies
+never reaches one task), then splits each entity's sequence into
 fixed-width time buckets:
 
 1. a window partitioned by ``(entity, bucket)`` gives the neighbour for all
