@@ -90,19 +90,38 @@ def machines_up_at(up: DataFrame, times: DataFrame) -> DataFrame:
     return merged.filter(F.col("q") == 1).select("time", F.col("up_count").cast("bigint").alias("up_count"))
 
 
+def state_epochs(times: DataFrame, machine_events: DataFrame, machine_attributes: DataFrame) -> DataFrame:
+    """For each distinct ``time``, the number of distinct machine-state change times up to it.
+
+    Two times with the same count see the same machine state.  Change times
+    and query times are merged into one timeline (changes first at equal
+    times) and counted with a bucketed running total, so no step holds the
+    whole timeline in one partition.
+    """
+    changes = (machine_events.select("time").unionByName(machine_attributes.select("time")).distinct()
+               .select("time", F.lit(1).alias("c"), F.lit(0).alias("q")))
+    queries = times.select("time").distinct().select("time", F.lit(0).alias("c"), F.lit(1).alias("q"))
+    counted = running_total(changes.unionByName(queries), "c", ["time", "q"], "epoch")
+    return counted.filter(F.col("q") == 1).select("time", F.col("epoch").cast("bigint").alias("epoch"))
+
+
 def constraint_eligible_machines(task_constraints: DataFrame, machine_attributes: DataFrame,
                                  machine_events: DataFrame) -> DataFrame:
     """Machines in service and satisfying every placement constraint of a task submission.
 
     A submission is a (job_id, task_index, time) of the constraint table with
-    all its constraint rows.  Submissions with the same constraint set at the
-    same time are evaluated once (the set is identified by an order-free hash
-    of its members).  Positive constraints produce candidate machines through
-    equi-joins on the attribute name (and value, for equality) against the
-    attribute intervals valid at the submission time; a candidate must meet
-    all of them, be in service, and violate no negative constraint.  A
-    submission with only negative constraints counts the machines in service
-    minus those violating one.
+    all its constraint rows.  Machine state (attributes, in service or not)
+    only changes at the times of machine events and attribute changes, so two
+    submissions with the same constraint set (identified by an order-free hash
+    of its members) between the same two changes have the same answer: each
+    such (set, state epoch) is evaluated once, at one of its submission times.
+    The epoch of a time is the number of change times up to it, a running
+    count over the merged timeline.  Positive constraints produce candidate
+    machines through equi-joins on the attribute name (and value, for
+    equality) against the attribute intervals valid at that time; a candidate
+    must meet all of them, be in service, and violate no negative constraint.
+    A set with only negative constraints counts the machines in service minus
+    those violating one.
 
     Returns (job_id, task_index, submitted_at, constraint_count, eligible_machines).
     """
@@ -110,10 +129,14 @@ def constraint_eligible_machines(task_constraints: DataFrame, machine_attributes
     rows = task_constraints.select(*sub, "comparison_operator", "attribute_name", "attribute_value").distinct()
     member = F.xxhash64("comparison_operator", "attribute_name", F.coalesce("attribute_value", F.lit("\u0000null")))
     subs = rows.groupBy(*sub).agg(F.bit_xor(member).alias("sig"), F.count(F.lit(1)).alias("constraint_count"))
-    # one evaluation per (constraint set, time)
-    members = (rows.join(subs, sub)
-               .select("sig", "constraint_count", "time", "comparison_operator", "attribute_name",
-                       "attribute_value").distinct())
+    epochs = state_epochs(subs.select("time"), machine_events, machine_attributes)
+    subs = subs.join(epochs, "time")
+    # one evaluation per (constraint set, state epoch), at the set's first submission in the epoch
+    reps = subs.groupBy("sig", "constraint_count", "epoch").agg(F.min("time").alias("time"))
+    set_members = (rows.join(subs.select(*sub, "sig", "constraint_count"), sub)
+                   .select("sig", "constraint_count", "comparison_operator", "attribute_name", "attribute_value")
+                   .distinct())
+    members = reps.join(set_members, ["sig", "constraint_count"]).drop("epoch")
     op, val = F.col("comparison_operator"), F.col("attribute_value")
     positive = (((op == EQUAL) & val.isNotNull()) | op.isin(LESS_THAN, GREATER_THAN)
                 | ((op == NOT_EQUAL) & val.isNull()))
@@ -163,7 +186,9 @@ def constraint_eligible_machines(task_constraints: DataFrame, machine_attributes
     per_set = (n_pos.filter(F.col("n_pos") > 0).join(eligible_pos, q, "left")
                .select(*q, F.coalesce("eligible", F.lit(0)).alias("eligible"))
                .unionByName(eligible_neg))
-    return (subs.join(per_set, ["sig", "constraint_count", "time"])
+    per_epoch = (reps.join(per_set, ["sig", "constraint_count", "time"])
+                 .select("sig", "constraint_count", "epoch", "eligible"))
+    return (subs.join(per_epoch, ["sig", "constraint_count", "epoch"])
             .select("job_id", "task_index", F.col("time").alias("submitted_at"),
                     F.col("constraint_count").cast("int").alias("constraint_count"),
                     F.col("eligible").cast("bigint").alias("eligible_machines")))
