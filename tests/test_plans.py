@@ -61,11 +61,16 @@ def test_filters_reach_the_scan(spark, sample):
     assert "EqualTo(event_type,2)" in _plan(jobs.peaks_at_eviction(spark, sample))
 
 
-def test_sequence_input_is_shuffled_once(spark, sample):
-    df = jobs.capacity_lost(spark, sample)
+def _final_plan(df) -> str:
     df.collect()
-    final = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
-    assert final.count("ReusedExchange") >= 1
+    return df._jdf.queryExecution().executedPlan().finalPhysicalPlan().treeString()
+
+
+@pytest.mark.parametrize("name", ["capacity_lost", "downtime_intervals", "task_event_gaps",
+                                  "time_between_failures", "machine_state_intervals"])
+def test_sequence_input_is_scanned_once(spark, sample, name):
+    final = _final_plan(getattr(jobs, name)(spark, sample))
+    assert final.count("FileScan") == 1 and final.count("ReusedExchange") >= 1, final
 
 
 def test_eviction_rate_is_one_aggregation_without_join(spark, sample):

@@ -94,3 +94,27 @@ def test_versioned_outputs_never_replace_earlier_runs(spark, tmp_path, data_root
     a = jobs.machine_current_state(spark, sample, table_dir=table_dir).collect()
     b = jobs.machine_current_state(spark, sample, table_dir=table_dir).collect()
     assert sorted(a) == sorted(b)
+
+
+def test_ingested_tables_read_back_with_declared_schema(spark, tmp_path, data_root):
+    from tracelens import jobs
+    from tracelens.plans import collections
+    from tracelens.sources.ingest import valid_rows
+    from tracelens.sources.sinks import latest_version
+
+    sample = os.path.join(data_root, "sf0.01")
+    out = str(tmp_path / "ingested")
+    jobs.ingest_trace_2019(spark, sample, output_dir=out).collect()
+    version = latest_version(spark, out)
+    events = valid_rows(spark, version, "instance_events")
+    assert dict(events.dtypes)["type"] == "int"
+    # integer codes read back as the declared text column and give the same analysis
+    folder = tmp_path / "as_table"
+    events.write.parquet(str(folder / "instance_events.parquet"))
+    reread = read_table(spark, str(folder / "instance_events.parquet"), "instance_events")
+    assert reread.schema == SCHEMAS["instance_events"]
+    usage = read_table(spark, os.path.join(sample, "instance_usage.parquet"), "instance_usage")
+    original = read_table(spark, os.path.join(sample, "instance_events.parquet"), "instance_events")
+    a = collections.cpu_by_outcome(reread, usage).collect()
+    b = collections.cpu_by_outcome(original, usage).collect()
+    assert sorted(a) == sorted(b)

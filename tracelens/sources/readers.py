@@ -38,22 +38,34 @@ def booleans_as_int(schema: T.StructType) -> T.StructType:
 
 
 def conform_to(df: DataFrame, schema: T.StructType, lenient: bool) -> DataFrame:
+    """Select the declared columns in order, converting those whose type differs.
+
+    Columns that already have the declared type are passed through untouched
+    (no alias), which keeps plans that read the same table twice recognisably
+    identical, so Spark can reuse their shuffles.
+    """
+    if [f.name for f in df.schema.fields] == schema.names and all(
+            df.schema[f.name].dataType == f.dataType for f in schema.fields):
+        return df
     cols: list[Column] = []
     for field in schema.fields:
         c = F.col(field.name)
-        if isinstance(field.dataType, T.BooleanType) and not isinstance(df.schema[field.name].dataType, T.BooleanType):
-            c = F.when(c.isNull(), F.lit(None).cast("boolean")).otherwise(c != 0)
-        elif df.schema[field.name].dataType != field.dataType:
-            c = c.try_cast(field.dataType) if lenient else c.cast(field.dataType)
-        cols.append(c.alias(field.name))
+        actual = df.schema[field.name].dataType
+        if isinstance(field.dataType, T.BooleanType) and not isinstance(actual, T.BooleanType):
+            c = F.when(c.isNull(), F.lit(None).cast("boolean")).otherwise(c != 0).alias(field.name)
+        elif actual != field.dataType:
+            c = (c.try_cast(field.dataType) if lenient else c.cast(field.dataType)).alias(field.name)
+        cols.append(c)
     return df.select(*cols)
 
 
 def read_table(spark: SparkSession, path: str, table: str, format: str = "parquet") -> DataFrame:
     """Read one trace table from ``path`` with its declared schema.
 
-    * ``parquet``: the schema is handed to the scan, so only the declared
-      columns are read and filters reach the row-group statistics.
+    * ``parquet``: the files' own types are read and converted to the declared
+      ones where they differ (for example instance event types stored as
+      integer codes), so only the declared columns are read and filters on
+      unconverted columns reach the row-group statistics.
     * ``csv``: headerless and unquoted, as the older trace is exported;
       booleans written as 0/1 are converted, empty fields become NULL.
     * ``json``: JSON lines; 64-bit integers may be quoted in the export, so
@@ -62,7 +74,11 @@ def read_table(spark: SparkSession, path: str, table: str, format: str = "parque
     """
     schema = schema_of(table)
     if format == "parquet":
-        return spark.read.schema(schema).parquet(path)
+        raw = spark.read.parquet(path)
+        missing = [f.name for f in schema.fields if f.name not in raw.columns]
+        if missing:
+            raise ValueError(f"{path}: table {table} lacks columns {missing}")
+        return conform_to(raw, schema, lenient=True)
     if format == "csv":
         raw = (spark.read.schema(booleans_as_int(schema))
                .option("header", "false").option("mode", "PERMISSIVE")
