@@ -18,7 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tracelens.plans import collections, constraints, failures, machines, resources, scheduling
-from tracelens.session import fresh_dir
+from tracelens.operators.stats import histogram
+from tracelens.session import checkpoint_root, fresh_dir
 from tracelens.sources import ingest
 from tracelens.sources.readers import load_table, table_path
 from tracelens.sources.schemas import TRACE_2011
@@ -405,8 +406,15 @@ def time_between_failures(spark, trace_dir):
 
 
 def failure_gap_histogram(spark, trace_dir):
-    """Equal-width 50-bin histogram of the times between machine failures."""
-    return failures.failure_gap_histogram(_t(spark, trace_dir, "machine_events_2019"))
+    """Equal-width 50-bin histogram of the times between machine failures.
+
+    The histogram reads the gaps twice (for its bounds, then for its bins), so
+    the gaps are computed once and kept as a checkpoint in the shared
+    checkpoint folder; both passes read that instead of redoing the sequence.
+    """
+    gaps = failures.time_between_failures(_t(spark, trace_dir, "machine_events_2019"))
+    checkpoint_root(spark)
+    return histogram(gaps.checkpoint(eager=True), "time_to_failure", failures.HISTOGRAM_BINS)
 
 
 def failure_gap_quantiles(spark, trace_dir):

@@ -17,6 +17,7 @@ from tracelens.operators.stats import approx_quantiles, histogram, top_k
 FAILURE, ADD = 2, 1
 US_PER_SECOND = 1_000_000
 DAY_US = 86_400_000_000
+HISTOGRAM_BINS = 50
 
 
 def failures(machine_events_2019: DataFrame) -> DataFrame:
@@ -47,7 +48,7 @@ WHERE prev_time IS NOT NULL
 """
 
 
-def failure_gap_histogram(machine_events_2019: DataFrame, bins: int = 50) -> DataFrame:
+def failure_gap_histogram(machine_events_2019: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Equal-width histogram of the times between failures, empty bins included."""
     return histogram(time_between_failures(machine_events_2019), "time_to_failure", bins)
 
