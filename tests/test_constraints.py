@@ -95,3 +95,12 @@ def test_matches_brute_force_on_samples(spark, data_root, folder):
     tc, ma, me = (load_table(spark, path, t) for t in ("task_constraints", "machine_attributes", "machine_events"))
     got = constraints.constraint_eligible_machines(tc, ma, me).collect()
     assert_same_rows(got, brute_force(tc.toPandas(), ma.toPandas(), me.toPandas()))
+
+
+def test_job_with_checkpoints_equals_analysis(spark, data_root):
+    from tracelens import jobs
+
+    path = os.path.join(data_root, "sf0.001")
+    tc, ma, me = (load_table(spark, path, t) for t in ("task_constraints", "machine_attributes", "machine_events"))
+    assert_same_rows(jobs.constraint_eligible_machines(spark, path).collect(),
+                     constraints.constraint_eligible_machines(tc, ma, me).collect())

@@ -136,10 +136,16 @@ def constraint_attribute_usage(spark, trace_dir):
 
 
 def constraint_eligible_machines(spark, trace_dir):
-    """Machines in service and satisfying all placement constraints of each task submission."""
+    """Machines in service and satisfying all placement constraints of each task submission.
+
+    Intermediate tables read by several branches are checkpointed to the
+    shared checkpoint folder, so each is computed once.
+    """
+    checkpoint_root(spark)
     return constraints.constraint_eligible_machines(_t(spark, trace_dir, "task_constraints"),
                                                     _t(spark, trace_dir, "machine_attributes"),
-                                                    _t(spark, trace_dir, "machine_events"))
+                                                    _t(spark, trace_dir, "machine_events"),
+                                                    materialize=lambda df: df.checkpoint(eager=True))
 
 
 # ---------------------------------------------------------------- workload (older trace)

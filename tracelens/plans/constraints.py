@@ -8,6 +8,8 @@ may only run on machines whose attribute ``attribute_name`` compares to
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -106,7 +108,8 @@ def state_epochs(times: DataFrame, machine_events: DataFrame, machine_attributes
 
 
 def constraint_eligible_machines(task_constraints: DataFrame, machine_attributes: DataFrame,
-                                 machine_events: DataFrame) -> DataFrame:
+                                 machine_events: DataFrame,
+                                 materialize: Callable[[DataFrame], DataFrame] = lambda df: df) -> DataFrame:
     """Machines in service and satisfying every placement constraint of a task submission.
 
     A submission is a (job_id, task_index, time) of the constraint table with
@@ -123,6 +126,10 @@ def constraint_eligible_machines(task_constraints: DataFrame, machine_attributes
     A set with only negative constraints counts the machines in service minus
     those violating one.
 
+    ``materialize`` is applied to the intermediate tables that several
+    branches read (constraint sets, attribute and service intervals); a job
+    can pass a checkpoint so they are computed once.
+
     Returns (job_id, task_index, submitted_at, constraint_count, eligible_machines).
     """
     sub = ["job_id", "task_index", "time"]
@@ -130,7 +137,7 @@ def constraint_eligible_machines(task_constraints: DataFrame, machine_attributes
     member = F.xxhash64("comparison_operator", "attribute_name", F.coalesce("attribute_value", F.lit("\u0000null")))
     subs = rows.groupBy(*sub).agg(F.bit_xor(member).alias("sig"), F.count(F.lit(1)).alias("constraint_count"))
     epochs = state_epochs(subs.select("time"), machine_events, machine_attributes)
-    subs = subs.join(epochs, "time")
+    subs = materialize(subs.join(epochs, "time"))
     # one evaluation per (constraint set, state epoch), at the set's first submission in the epoch
     reps = subs.groupBy("sig", "constraint_count", "epoch").agg(F.min("time").alias("time"))
     set_members = (rows.join(subs.select(*sub, "sig", "constraint_count"), sub)
@@ -140,11 +147,11 @@ def constraint_eligible_machines(task_constraints: DataFrame, machine_attributes
     op, val = F.col("comparison_operator"), F.col("attribute_value")
     positive = (((op == EQUAL) & val.isNotNull()) | op.isin(LESS_THAN, GREATER_THAN)
                 | ((op == NOT_EQUAL) & val.isNull()))
-    members = members.withColumn("positive", positive)
+    members = materialize(members.withColumn("positive", positive))
     n_pos = members.groupBy("sig", "constraint_count", "time").agg(
         F.count_if("positive").alias("n_pos"))
 
-    iv = attribute_intervals(machine_attributes)
+    iv = materialize(attribute_intervals(machine_attributes))
     at_time = (F.col("valid_from") <= F.col("time")) & (F.col("time") < F.col("valid_to"))
     a_num, v_num = F.col("value").try_cast("double"), val.try_cast("double")
     q = ["sig", "constraint_count", "time"]
@@ -168,7 +175,7 @@ def constraint_eligible_machines(task_constraints: DataFrame, machine_attributes
                  .unionByName(by_name.filter("violated").select(*q, "machine_id"))
                  .distinct())
 
-    up = machine_up_intervals(machine_events)
+    up = materialize(machine_up_intervals(machine_events))
     in_service = (F.col("valid_from") <= F.col("time")) & (F.col("time") < F.col("valid_to"))
 
     def alive(pairs: DataFrame) -> DataFrame:
