@@ -120,6 +120,11 @@ def task_lifecycle(spark, trace_dir):
     return scheduling.task_lifecycle(_t(spark, trace_dir, "task_events"))
 
 
+def task_resubmission_summary(spark, trace_dir):
+    """Per class and priority: tasks evicted, resubmitted and finished."""
+    return scheduling.task_resubmission_summary(_t(spark, trace_dir, "task_events"))
+
+
 def job_outcomes(spark, trace_dir):
     """Per job: first submission, last event, final outcome and observed duration."""
     return scheduling.job_outcomes(_t(spark, trace_dir, "job_events"))
@@ -590,6 +595,7 @@ OLDER_TRACE_ANALYSES = {
     "task_usage_by_outcome": task_usage_by_outcome,
     "machine_uptime_share": machine_uptime_share,
     "task_lifecycle": task_lifecycle,
+    "task_resubmission_summary": task_resubmission_summary,
     "job_outcomes": job_outcomes,
 }
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracelens.functions.expressions import percent, percent_label
+from tracelens.functions.expressions import percent, percent_label, ratio
 from tracelens.operators.sequence import transitions, with_neighbor
 from tracelens.operators.stats import (
     approx_distinct_per, distinct_per, frequency, pearson, rate_by, top_k,
@@ -369,3 +369,45 @@ SELECT job_id, min(time) FILTER (WHERE event_type = 0) AS submitted_at, max(time
        max(time) - min(time) FILTER (WHERE event_type = 0) AS observed_duration
 FROM job_events GROUP BY job_id
 """
+
+
+def task_resubmission_summary(task_events: DataFrame) -> DataFrame:
+    """Per (scheduling class, priority): how often tasks are evicted, resubmitted and finished.
+
+    A task belongs to the class and priority of its first event (by time and
+    event type; ties go to the smallest class, then priority, NULL first).  tasks counts
+    tasks; evicted_tasks those evicted at least once; resubmitted_tasks those
+    submitted more than once; mean_evictions the evictions per task; and
+    finished_share the share whose final event is a finish.
+    """
+    life = task_lifecycle(task_events)
+    first = task_events.groupBy(*TASK).agg(
+        F.min(F.struct("time", "event_type", "scheduling_class", "priority")).alias("f"))
+    tasks = life.join(first, list(TASK)).select(
+        F.col("f.scheduling_class").alias("scheduling_class"), F.col("f.priority").alias("priority"),
+        "evictions", "submits", "final_event_type")
+    return (tasks.groupBy("scheduling_class", "priority").agg(
+        F.count(F.lit(1)).alias("tasks"),
+        F.count_if(F.col("evictions") > 0).alias("evicted_tasks"),
+        F.count_if(F.col("submits") > 1).alias("resubmitted_tasks"),
+        F.avg("evictions").alias("mean_evictions"),
+        ratio(F.count_if(F.col("final_event_type") == 4), F.count(F.lit(1))).alias("finished_share")))
+
+
+TASK_RESUBMISSION_SUMMARY_SQL = f"""
+WITH life AS ({TASK_LIFECYCLE_SQL}),
+first AS (SELECT job_id, task_index, scheduling_class, priority
+          FROM (SELECT job_id, task_index, scheduling_class, priority,
+                       row_number() OVER (PARTITION BY job_id, task_index
+                                          ORDER BY time, event_type, scheduling_class NULLS FIRST,
+                                                   priority NULLS FIRST) AS rn
+                FROM task_events)
+          WHERE rn = 1)
+SELECT f.scheduling_class, f.priority, count(*) AS tasks,
+       count(*) FILTER (WHERE evictions > 0) AS evicted_tasks,
+       count(*) FILTER (WHERE submits > 1) AS resubmitted_tasks,
+       avg(evictions) AS mean_evictions,
+       CAST(count(*) FILTER (WHERE final_event_type = 4) AS DOUBLE) / count(*) AS finished_share
+FROM life l JOIN first f ON l.job_id = f.job_id AND l.task_index = f.task_index
+GROUP BY 1, 2
+"""
