@@ -83,3 +83,14 @@ def test_cpu_by_outcome_joins_aggregates(spark, sample):
     # both sides are aggregated per instance before the join
     join_at = plan.index("Join")
     assert plan.count("HashAggregate") >= 4 and join_at > 0
+
+
+@pytest.mark.parametrize("name", sorted(BATCH_JOBS))
+def test_single_partition_only_for_bounded_inputs(spark, sample, name):
+    # a shuffle into one partition may only carry partial aggregates or the few
+    # bucket-edge rows of a sequence, never raw rows
+    lines = _plan(getattr(jobs, name)(spark, sample)).split("\n")
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" in line:
+            below = lines[i + 1]
+            assert "Aggregate" in below or "__seq_" in below, below
