@@ -28,8 +28,9 @@ def build_session(app_name: str = "tracelens", master: str | None = None,
     files into ``partition_bytes`` pieces.  On a cluster, set
     ``shuffle_partitions`` to a generous upper bound (for example a few times
     the total cores); adaptive execution reduces it per stage.  The session
-    time zone is UTC because trace times are microseconds from a fixed origin;
-    the web UI is off for batch jobs.
+    time zone is UTC because trace times are microseconds from a fixed origin.
+    Checkpoints written by iterative jobs are removed by Spark once no longer
+    referenced.  The web UI is off for batch jobs.
     """
     builder = (SparkSession.builder.appName(app_name)
                .config("spark.sql.adaptive.enabled", "true")
@@ -38,6 +39,7 @@ def build_session(app_name: str = "tracelens", master: str | None = None,
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.files.maxPartitionBytes", partition_bytes)
                .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
                .config("spark.ui.enabled", "false"))
     if master:
         builder = builder.master(master)
