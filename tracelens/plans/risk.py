@@ -7,16 +7,18 @@ scheduling class, priority and requests learns the chance that a run ends in
 eviction; every task is then scored from its latest known class, priority and
 requests.
 
-Training is MLlib's distributed logistic regression: gradients are summed
-across partitions, so the fit scales with the number of runs and the model
-itself is a few dozen coefficients.
+Runs with identical features and outcome are first grouped into one weighted
+row (a partial aggregation); the weighted likelihood, which MLlib normalises
+by the total weight, is the same as over the individual runs, so the model is
+unchanged while every training iteration reads only the distinct feature
+combinations.  The fit is MLlib's distributed logistic regression.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,24 +57,39 @@ def task_runs(task_events: DataFrame) -> DataFrame:
 
 
 def _pipeline(reg_param: float) -> Pipeline:
-    encoder = OneHotEncoder(inputCols=["class_idx", "priority_idx"], outputCols=["class_vec", "priority_vec"],
-                            dropLast=False, handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=["class_vec", "priority_vec", "cpu_x", "memory_x", "request_missing"],
+    # categories are fixed (four classes, twelve priorities, one slot each for
+    # unknown values), so the one-hot columns are plain expressions and no pass
+    # over the data is spent learning them
+    assembler = VectorAssembler(inputCols=[*ONE_HOT, "cpu_x", "memory_x", "request_missing"],
                                 outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="evicted", maxIter=30, tol=1e-6, regParam=reg_param,
-                            elasticNetParam=0.0, family="binomial")
-    return Pipeline(stages=[encoder, assembler, lr])
+    lr = LogisticRegression(featuresCol="features", labelCol="evicted", weightCol="weight", maxIter=30, tol=1e-6,
+                            regParam=reg_param, elasticNetParam=0.0, family="binomial")
+    return Pipeline(stages=[assembler, lr])
+
+
+ONE_HOT = ([f"class_{i}" for i in range(N_CLASSES + 1)]
+           + [f"priority_{i}" for i in range(N_PRIORITIES + 1)])
+
+
+def _one_hot(df: DataFrame) -> DataFrame:
+    return df.withColumns({
+        **{f"class_{i}": (F.col("class_idx") == i).cast("double") for i in range(N_CLASSES + 1)},
+        **{f"priority_{i}": (F.col("priority_idx") == i).cast("double") for i in range(N_PRIORITIES + 1)}})
+
+
+FEATURES = ["class_idx", "priority_idx", "cpu_x", "memory_x", "request_missing"]
 
 
 def fit_eviction_model(task_events: DataFrame, reg_param: float = 0.001) -> PipelineModel:
-    """Fit the eviction model on all completed runs."""
+    """Fit the eviction model on all completed runs, grouped by identical features and outcome."""
     runs = _features(task_runs(task_events).filter(F.col("evicted").isNotNull()))
-    return _pipeline(reg_param).fit(runs)
+    grouped = runs.groupBy(*FEATURES, "evicted").agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    return _pipeline(reg_param).fit(_one_hot(grouped))
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add ``eviction_risk``, the modelled chance that a run with these features is evicted."""
-    scored = model.transform(_features(rows))
+    scored = model.transform(_one_hot(_features(rows)))
     keep = [c for c in rows.columns]
     return scored.select(*keep, vector_to_array("probability")[1].alias("eviction_risk"))
 
