@@ -66,6 +66,7 @@ def brute_force(tc: pd.DataFrame, ma: pd.DataFrame, me: pd.DataFrame):
 
 
 def test_hand_made(spark):
+    # made-up machines, attributes and constraints for the test
     # machine 1 has arch=x and cores=4, machine 2 arch=y, machine 3 is removed at time 50
     me = table(spark, "machine_events", ["time", "machine_id", "event_type"],
                [(0, 1, 0), (0, 2, 0), (0, 3, 0), (50, 3, 1)])

@@ -1,5 +1,7 @@
 """Hand-made tables whose expected rows separate the chosen semantics from the alternatives.
 
+All rows here are made up for the tests.
+
 Each table is tiny and built in the test: machines whose times sort wrongly
 as text, a resized machine, capacity-less rows inside outages, task keys
 that collide when concatenated or added, a never-placed job, an instance

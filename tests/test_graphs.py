@@ -64,6 +64,7 @@ def brute_dependency(rows):
 
 
 def _random_graph(seed, n=60):
+    """Made-up collection rows for the tests: parent links and start-after lists with cycles."""
     rnd = random.Random(seed)
     rows = []
     for cid in range(1, n + 1):

@@ -17,6 +17,7 @@ from tracelens.sources.schemas import SCHEMAS
 
 
 def _random_events(seed, n=400):
+    """Made-up (key, time, type) rows for the tests, with a hot key, a NULL key and copies."""
     rnd = random.Random(seed)
     rows = []
     for _ in range(n):

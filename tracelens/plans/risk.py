@@ -56,7 +56,7 @@ def task_runs(task_events: DataFrame) -> DataFrame:
     return runs.withColumn("evicted", label).drop("end_type")
 
 
-def _pipeline(reg_param: float) -> Pipeline:
+def _model_stages(reg_param: float) -> Pipeline:
     # categories are fixed (four classes, twelve priorities, one slot each for
     # unknown values), so the one-hot columns are plain expressions and no pass
     # over the data is spent learning them
@@ -84,7 +84,7 @@ def fit_eviction_model(task_events: DataFrame, reg_param: float = 0.001) -> Pipe
     """Fit the eviction model on all completed runs, grouped by identical features and outcome."""
     runs = _features(task_runs(task_events).filter(F.col("evicted").isNotNull()))
     grouped = runs.groupBy(*FEATURES, "evicted").agg(F.count(F.lit(1)).cast("double").alias("weight"))
-    return _pipeline(reg_param).fit(_one_hot(grouped))
+    return _model_stages(reg_param).fit(_one_hot(grouped))
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
