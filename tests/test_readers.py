@@ -118,3 +118,33 @@ def test_ingested_tables_read_back_with_declared_schema(spark, tmp_path, data_ro
     a = collections.cpu_by_outcome(reread, usage).collect()
     b = collections.cpu_by_outcome(original, usage).collect()
     assert sorted(a) == sorted(b)
+
+
+@pytest.mark.parametrize("table", TRACE_2011)
+def test_csv_gzip_round_trip_of_older_tables(spark, tmp_path, data_root, table):
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    # sf0.01 holds attribute values that are comma lists
+    df = read_table(spark, os.path.join(data_root, "sf0.01", f"{table}.parquet"), table)
+    # the export's form: headerless, booleans as 0/1, empty fields for NULL
+    export = df.select(*[F.col(f.name).cast("int").alias(f.name) if isinstance(f.dataType, T.BooleanType)
+                         else F.col(f.name) for f in df.schema.fields])
+    dest = str(tmp_path / table)
+    export.write.option("header", "false").option("compression", "gzip").csv(dest)
+    back = read_table(spark, dest, table, "csv")
+    assert back.schema == SCHEMAS[table]
+    # CSV cannot tell an empty string from NULL; compare with empty strings as NULL
+    norm = [F.when(F.col(f.name) == "", None).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in df.schema.fields]
+    assert back.exceptAll(df.select(*norm)).count() == 0 and df.select(*norm).exceptAll(back).count() == 0
+
+
+@pytest.mark.parametrize("table", TRACE_2019)
+def test_json_gzip_round_trip_of_newer_tables(spark, tmp_path, data_root, table):
+    df = read_table(spark, os.path.join(data_root, "sf0.001", f"{table}.parquet"), table)
+    dest = str(tmp_path / table)
+    df.write.option("compression", "gzip").json(dest)
+    back = read_table(spark, dest, table, "json")
+    assert back.schema == SCHEMAS[table]
+    assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0

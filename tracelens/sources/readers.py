@@ -66,7 +66,8 @@ def read_table(spark: SparkSession, path: str, table: str, format: str = "parque
       ones where they differ (for example instance event types stored as
       integer codes), so only the declared columns are read and filters on
       unconverted columns reach the row-group statistics.
-    * ``csv``: headerless and unquoted, as the older trace is exported;
+    * ``csv``: headerless, as the older trace is exported (a field holding
+      commas must be quoted, as standard CSV writers do);
       booleans written as 0/1 are converted, empty fields become NULL.
     * ``json``: JSON lines; 64-bit integers may be quoted in the export, so
       integral fields are read as text and converted exactly (a quoted number
@@ -82,7 +83,7 @@ def read_table(spark: SparkSession, path: str, table: str, format: str = "parque
     if format == "csv":
         raw = (spark.read.schema(booleans_as_int(schema))
                .option("header", "false").option("mode", "PERMISSIVE")
-               .option("quote", "").option("nullValue", "")
+               .option("nullValue", "")
                .csv(path))
         return conform_to(raw, schema, lenient=False)
     if format == "json":

@@ -38,7 +38,7 @@ def read_event_stream(spark: SparkSession, path: str, table: str, format: str =
     raw_schema = {"csv": booleans_as_int(schema), "json": integers_as_text(schema)}.get(format, schema)
     reader = spark.readStream.schema(raw_schema).format(format)
     if format == "csv":
-        reader = reader.option("header", "false").option("quote", "").option("nullValue", "")
+        reader = reader.option("header", "false").option("nullValue", "")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     raw = reader.load(stream_glob(path))
