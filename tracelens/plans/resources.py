@@ -172,23 +172,15 @@ ORDER BY avg_cpu_used DESC, job_id, task_index LIMIT 10
 def task_usage_by_outcome(task_events: DataFrame, task_usage: DataFrame) -> DataFrame:
     """Mean CPU and memory use of tasks by how a run ended (evict, fail, finish, kill).
 
-    Each terminal event is paired with its task's mean usage; repeated events
-    pair again.  Events are first counted per (task, outcome), so the join
-    sees one row per task and outcome and the means are weighted by the
-    counts, which equals averaging over the individual pairs.
+    Each terminal event is paired with its task's mean usage (one row per
+    task, so the join is N:1); repeated events pair again.
     """
     ends = (task_events.filter(F.col("event_type").isin(2, 3, 4, 5))
-            .groupBy(*TASK, outcome_label_2011("event_type").alias("outcome"))
-            .agg(F.count(F.lit(1)).alias("n")))
+            .select(*TASK, outcome_label_2011("event_type").alias("outcome")))
     pairs = ends.join(task_mean_usage(task_usage), TASK)
-    cpu_w = F.when(F.col("avg_cpu_used").isNotNull(), F.col("n"))
-    mem_w = F.when(F.col("avg_memory_used").isNotNull(), F.col("n"))
-    return pairs.groupBy("outcome").agg(
-        F.sum("n").alias("event_count"),
-        F.try_divide(F.sum(F.col("n") * F.col("avg_cpu_used")), F.sum(cpu_w).cast("double"))
-        .alias("avg_cpu_used"),
-        F.try_divide(F.sum(F.col("n") * F.col("avg_memory_used")), F.sum(mem_w).cast("double"))
-        .alias("avg_memory_used"))
+    return pairs.groupBy("outcome").agg(F.count(F.lit(1)).alias("event_count"),
+                                        F.avg("avg_cpu_used").alias("avg_cpu_used"),
+                                        F.avg("avg_memory_used").alias("avg_memory_used"))
 
 
 TASK_USAGE_BY_OUTCOME_SQL = f"""
