@@ -104,3 +104,15 @@ def test_samples(spark, data_root, folder):
                      brute_ancestry([(t, c, p) for t, c, p, _ in rows]))
     assert_same_rows(collections.collection_dependency_depth(ce).collect(),
                      brute_dependency([(c, d) for _, c, _, d in rows]))
+
+
+def test_dependency_chain_and_cycle(spark):
+    n = 40
+    # made-up chain 1 <- 2 <- ... <- n, plus a two-node cycle 100 <-> 101 and 102 waiting on it
+    rows = [(0, i, None, [i - 1] if i > 1 else []) for i in range(1, n + 1)]
+    rows += [(0, 100, None, [101]), (0, 101, None, [100]), (0, 102, None, [101, 1])]
+    ce = table(spark, "collection_events", ["time", "collection_id", "parent_collection_id",
+                                            "start_after_collection_ids"], rows)
+    got = {r.collection_id: r for r in collections.collection_dependency_depth(ce).collect()}
+    assert got[n].depth == n - 1 and got[1].depth == 0 and got[n].dependency_count == 1
+    assert got[100].depth is None and got[102].depth is None and got[102].dependency_count == 2

@@ -73,33 +73,42 @@ def longest_chain(nodes: DataFrame, edges: DataFrame, node: str = "node", dep: s
     ``node`` waits for ``dep`` (duplicates are ignored; deps that are not nodes
     must be removed by the caller).  depth is 0 without dependencies, else
     1 + the largest depth of its dependencies.  Nodes on a cycle, or depending
-    on one, never settle and get NULL.  Each round settles the nodes whose
-    dependencies have all settled (a bulk form of Kahn's topological order), so
-    the number of rounds is the longest chain plus one.
+    on one, never settle and get NULL.
+
+    A bulk form of Kahn's topological order: each round joins only the edges
+    of the nodes settled in the previous round (the frontier), lowers the
+    pending nodes' counts of unsettled dependencies and settles those reaching
+    zero.  Only pending nodes are carried from round to round, so the work of a
+    round shrinks with the graph; the number of rounds is the longest chain
+    plus one.
 
     Returns (node, dependency_count, depth).
     """
-    e = edges.select(F.col(node).alias("n"), F.col(dep).alias("d")).distinct()
-    e = _persist_round(e)
+    e = _persist_round(edges.select(F.col(node).alias("n"), F.col(dep).alias("d")).distinct())
     counts = e.groupBy("n").agg(F.count(F.lit(1)).alias("k"))
-    state = (nodes.select(F.col(node).alias("n")).distinct()
-             .join(counts, "n", "left")
-             .select("n", F.coalesce("k", F.lit(0)).cast("int").alias("k"),
-                     F.when(F.col("k").isNull(), F.lit(0)).alias("depth")))
-    state = _persist_round(state)
-    settled = state.filter(F.col("depth").isNotNull()).count()
+    state = _persist_round(
+        nodes.select(F.col(node).alias("n")).distinct().join(counts, "n", "left")
+        .select("n", F.coalesce("k", F.lit(0)).cast("int").alias("k")))
+    settled = [state.filter(F.col("k") == 0).select("n", "k", F.lit(0).alias("depth"))]
+    frontier = settled[0].select(F.col("n").alias("d"), F.col("depth").alias("dd"))
+    # pending: unsettled dependencies left and the deepest settled one so far
+    pending = state.filter(F.col("k") > 0).select("n", "k", F.col("k").alias("left"), F.lit(0).alias("acc"))
     while True:
-        done = state.filter(F.col("depth").isNotNull()).select(F.col("n").alias("d"), F.col("depth").alias("dd"))
-        ready = (e.join(done, "d")
-                 .groupBy("n").agg(F.count(F.lit(1)).alias("ok"), F.max("dd").alias("mx")))
-        nxt = (state.join(ready, "n", "left")
-               .select("n", "k",
-                       F.coalesce(F.col("depth"),
-                                  F.when(F.col("ok") == F.col("k"), F.col("mx") + 1)).alias("depth")))
-        state = _persist_round(nxt)
-        now = state.filter(F.col("depth").isNotNull()).count()
-        if now == settled:
+        reached = (e.join(frontier, "d").groupBy("n")
+                   .agg(F.count(F.lit(1)).alias("c"), F.max("dd").alias("mx")))
+        pending = _persist_round(
+            pending.join(reached, "n", "left")
+            .select("n", "k", (F.col("left") - F.coalesce("c", F.lit(0))).alias("left"),
+                    F.greatest("acc", F.coalesce(F.col("mx") + 1, F.lit(0))).alias("acc")))
+        newly = pending.filter(F.col("left") == 0).select("n", "k", F.col("acc").alias("depth"))
+        if newly.count() == 0:
             break
-        settled = now
-    return state.select(F.col("n").alias(node), F.col("k").alias("dependency_count"),
-                        F.col("depth").cast("int").alias("depth"))
+        settled.append(newly)
+        frontier = newly.select(F.col("n").alias("d"), F.col("depth").alias("dd"))
+        pending = pending.filter(F.col("left") > 0)
+    unsettled = pending.select("n", "k", F.lit(None).cast("int").alias("depth"))
+    result = settled[0]
+    for part in settled[1:] + [unsettled]:
+        result = result.unionByName(part)
+    return result.select(F.col("n").alias(node), F.col("k").cast("int").alias("dependency_count"),
+                         F.col("depth").cast("int").alias("depth"))
