@@ -101,7 +101,7 @@ def longest_chain(nodes: DataFrame, edges: DataFrame, node: str = "node", dep: s
             .select("n", "k", (F.col("left") - F.coalesce("c", F.lit(0))).alias("left"),
                     F.greatest("acc", F.coalesce(F.col("mx") + 1, F.lit(0))).alias("acc")))
         newly = pending.filter(F.col("left") == 0).select("n", "k", F.col("acc").alias("depth"))
-        if newly.count() == 0:
+        if newly.isEmpty():
             break
         settled.append(newly)
         frontier = newly.select(F.col("n").alias("d"), F.col("depth").alias("dd"))
