@@ -111,7 +111,7 @@ def test_ingested_tables_read_back_with_declared_schema(spark, tmp_path, data_ro
     # integer codes read back as the declared text column and give the same analysis
     folder = tmp_path / "as_table"
     events.write.parquet(str(folder / "instance_events.parquet"))
-    reread = read_table(spark, str(folder / "instance_events.parquet"), "instance_events")
+    reread = read_table(spark, str(folder / "instance_events.parquet"), "instance_events", convert_types=True)
     assert reread.schema == SCHEMAS["instance_events"]
     usage = read_table(spark, os.path.join(sample, "instance_usage.parquet"), "instance_usage")
     original = read_table(spark, os.path.join(sample, "instance_events.parquet"), "instance_events")

@@ -59,13 +59,16 @@ def conform_to(df: DataFrame, schema: T.StructType, lenient: bool) -> DataFrame:
     return df.select(*cols)
 
 
-def read_table(spark: SparkSession, path: str, table: str, format: str = "parquet") -> DataFrame:
+def read_table(spark: SparkSession, path: str, table: str, format: str = "parquet",
+               convert_types: bool = False) -> DataFrame:
     """Read one trace table from ``path`` with its declared schema.
 
-    * ``parquet``: the files' own types are read and converted to the declared
-      ones where they differ (for example instance event types stored as
-      integer codes), so only the declared columns are read and filters on
-      unconverted columns reach the row-group statistics.
+    * ``parquet``: the declared schema is handed to the scan, so only the
+      declared columns are read, no footer is inspected up front and filters
+      reach the row-group statistics.  With ``convert_types`` the files' own
+      types are read instead and converted where they differ from the
+      declared ones (for example instance event types stored as integer
+      codes by an ingestion run); that costs one footer read per table.
     * ``csv``: headerless, as the older trace is exported (a field holding
       commas must be quoted, as standard CSV writers do);
       booleans written as 0/1 are converted, empty fields become NULL.
@@ -74,6 +77,8 @@ def read_table(spark: SparkSession, path: str, table: str, format: str = "parque
       read straight into a long field would silently become NULL).
     """
     schema = schema_of(table)
+    if format == "parquet" and not convert_types:
+        return spark.read.schema(schema).parquet(path)
     if format == "parquet":
         raw = spark.read.parquet(path)
         missing = [f.name for f in schema.fields if f.name not in raw.columns]
