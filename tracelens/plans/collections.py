@@ -96,8 +96,8 @@ def cpu_by_outcome(instance_events: DataFrame, instance_usage: DataFrame,
                               F.sum(F.col("n") * F.col("c")).cast("double")).alias("avg_cpu")))
 
 
-_CODE_SQL = """CASE WHEN regexp_full_match(trim(type), '[0-9]+') THEN TRY_CAST(trim(type) AS INTEGER)
-  ELSE CASE upper(trim(type)) WHEN 'SUBMIT' THEN 0 WHEN 'QUEUE' THEN 1 WHEN 'ENABLE' THEN 2
+_CODE_SQL = """CASE WHEN regexp_full_match(regexp_replace(type, '^\\s+|\\s+$', '', 'g'), '[0-9]+') THEN TRY_CAST(regexp_replace(type, '^\\s+|\\s+$', '', 'g') AS INTEGER)
+  ELSE CASE upper(regexp_replace(type, '^\\s+|\\s+$', '', 'g')) WHEN 'SUBMIT' THEN 0 WHEN 'QUEUE' THEN 1 WHEN 'ENABLE' THEN 2
   WHEN 'SCHEDULE' THEN 3 WHEN 'EVICT' THEN 4 WHEN 'FAIL' THEN 5 WHEN 'FINISH' THEN 6 WHEN 'KILL' THEN 7
   WHEN 'LOST' THEN 8 WHEN 'UPDATE_PENDING' THEN 9 WHEN 'UPDATE_RUNNING' THEN 10 END END"""
 
@@ -119,7 +119,7 @@ WHERE e.code IN (5, 6) GROUP BY 1, 2
 
 INSTANCE_OUTCOME_COUNTS_SQL = f"""
 WITH e AS (SELECT {_CODE_SQL} AS code,
-                  NOT regexp_full_match(trim(type), '[0-9]+') AND upper(trim(type)) IN
+                  NOT regexp_full_match(regexp_replace(type, '^\\s+|\\s+$', '', 'g'), '[0-9]+') AND upper(regexp_replace(type, '^\\s+|\\s+$', '', 'g')) IN
                   ('SUBMIT','QUEUE','ENABLE','SCHEDULE','EVICT','FAIL','FINISH','KILL','LOST',
                    'UPDATE_PENDING','UPDATE_RUNNING') AS is_label
            FROM instance_events)

@@ -123,8 +123,8 @@ INGEST_TRACE_2011_SQL = "\nUNION ALL\n".join(
     f"count(*) FILTER (WHERE NOT ({_null_test(MANDATORY[t])})) AS rows_written, "
     f"count(*) FILTER (WHERE {_null_test(MANDATORY[t])}) AS rows_rejected FROM {t}" for t in TRACE_2011)
 
-_CODE_TEST = ("(CASE WHEN regexp_full_match(trim(type), '[0-9]+') THEN TRY_CAST(trim(type) AS INTEGER) "
-              "WHEN upper(trim(type)) IN ('SUBMIT','QUEUE','ENABLE','SCHEDULE','EVICT','FAIL','FINISH',"
+_CODE_TEST = ("(CASE WHEN regexp_full_match(regexp_replace(type, '^\\s+|\\s+$', '', 'g'), '[0-9]+') THEN TRY_CAST(regexp_replace(type, '^\\s+|\\s+$', '', 'g') AS INTEGER) "
+              "WHEN upper(regexp_replace(type, '^\\s+|\\s+$', '', 'g')) IN ('SUBMIT','QUEUE','ENABLE','SCHEDULE','EVICT','FAIL','FINISH',"
               "'KILL','LOST','UPDATE_PENDING','UPDATE_RUNNING') THEN 0 END) IS NULL")
 
 
