@@ -23,7 +23,9 @@ fixed-width time buckets:
    once).
 
 The size of the largest window partition is thus bounded by the rows of one
-entity in one bucket instead of all rows of the entity.
+entity in one bucket instead of all rows of the entity; with the default
+one-second buckets (linked through one-hour buckets) that is at most a
+second's worth of distinct timestamps.
 """
 
 from __future__ import annotations
@@ -33,7 +35,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKET_US = 3_600_000_000  # one hour of trace time
+HOUR_US = 3_600_000_000
+# Sequences are cut into one-second buckets whose edges are linked through
+# one-hour buckets: a window partition then holds at most one second of one
+# entity's distinct timestamps, however much of the log that entity owns.
+DEFAULT_BUCKET_US = (1_000_000, HOUR_US)
 
 _B, _RN, _LAST = "__seq_bucket", "__seq_pos", "__seq_last"
 
@@ -161,7 +167,7 @@ def state_intervals(df: DataFrame, keys: Sequence[str], time: str, state: str,
 
 def transitions(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                 state: str, time: str, src, dst, time_col: str | None = None,
-                bucket_width: int | None = DEFAULT_BUCKET_US) -> DataFrame:
+                bucket_width: int | Sequence[int] | None = DEFAULT_BUCKET_US) -> DataFrame:
     """Rows in state ``src`` whose very next row of the entity is in state ``dst``.
 
     Adds ``next_time`` and ``next_state``.  A row followed by another state,
@@ -177,7 +183,7 @@ def transitions(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 
 def event_gaps(df: DataFrame, keys: Sequence[str], order: Sequence[str], time: str,
-               bucket_width: int | None = DEFAULT_BUCKET_US) -> DataFrame:
+               bucket_width: int | Sequence[int] | None = DEFAULT_BUCKET_US) -> DataFrame:
     """Add ``prev_time`` (previous row of the entity) and ``gap = time - prev_time``."""
     prev = with_neighbor(df, keys, order, {"prev_time": time}, "prev", time_col=time,
                          bucket_width=bucket_width)
@@ -185,7 +191,7 @@ def event_gaps(df: DataFrame, keys: Sequence[str], order: Sequence[str], time: s
 
 
 def running_total(df: DataFrame, value: str, order: Sequence[str], name: str,
-                  time_col: str | None = None, bucket_width: int = DEFAULT_BUCKET_US) -> DataFrame:
+                  time_col: str | None = None, bucket_width: int = HOUR_US) -> DataFrame:
     """Add ``name``, the sum of ``value`` over all rows up to and including this one in ``order``.
 
     A global running sum over the whole input, planned without a single
