@@ -31,6 +31,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracelens.llm.compression import press, release
 from tracelens.llm.words import Words, slices, text_bytes
 
 #: How a text is split before merging: contractions, words, numbers, other signs, white space.
@@ -195,14 +196,6 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[pa.Re
         yield int.from_bytes(name.digest(), "little", signed=True), parts
 
 
-def _press(value: bytes) -> bytes:
-    return len(value).to_bytes(8, "little") + pa.Codec("zstd").compress(value, asbytes=True)
-
-
-def _release(value: bytes) -> bytes:
-    return pa.Codec("zstd").decompress(value[8:], int.from_bytes(value[:8], "little"), asbytes=True)
-
-
 def _distinct_words(parts: list[pa.RecordBatch]) -> tuple[np.ndarray, list[bytes]]:
     """Hashes of the distinct words of a block in rising order, and the words."""
     hashes, found = [], []
@@ -240,13 +233,13 @@ def encode_corpus(docs: DataFrame, ranks: bytes) -> DataFrame:
                 own = words[edges[bucket]:edges[bucket + 1]]
                 sizes = np.fromiter(map(len, own), np.uint32, len(own))
                 payload = len(own).to_bytes(4, "little") + sizes.tobytes() + b"".join(own)
-                yield _frame([(block, bucket, _press(payload))])
+                yield _frame([(block, bucket, press(payload))])
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, known = _encoding(shared.value).encode_ordinary, {}
         for batch in batches:
             for block, bucket, payload in zip(*(c.to_pylist() for c in batch.columns)):
-                raw = _release(payload)
+                raw = release(payload)
                 count = int.from_bytes(raw[:4], "little")
                 ends = np.cumsum(np.frombuffer(raw, np.uint32, count, 4), dtype=np.int64) + 4 + 4 * count
                 ids, start = [], 4 + 4 * count
@@ -257,7 +250,7 @@ def encode_corpus(docs: DataFrame, ranks: bytes) -> DataFrame:
                         known[word] = np.array(encode(word.decode()), np.uint32).tobytes()
                     ids.append(known[word])
                 sizes = np.fromiter(map(len, ids), np.uint32, count) // 4
-                yield _frame([(block, bucket, _press(count.to_bytes(4, "little") + sizes.tobytes() + b"".join(ids)))])
+                yield _frame([(block, bucket, press(count.to_bytes(4, "little") + sizes.tobytes() + b"".join(ids)))])
 
     def carry_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, part in _blocks(batches):
@@ -265,7 +258,7 @@ def encode_corpus(docs: DataFrame, ranks: bytes) -> DataFrame:
             with pa.ipc.new_stream(sink, part[0].schema) as writer:
                 for piece in part:
                     writer.write_batch(piece)
-            yield _frame([(block, _LAST, _press(sink.getvalue().to_pybytes()))])
+            yield _frame([(block, _LAST, press(sink.getvalue().to_pybytes()))])
 
     def put_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes, ids, last = [], [], None
@@ -276,7 +269,7 @@ def encode_corpus(docs: DataFrame, ranks: bytes) -> DataFrame:
                 elif last == (block, bucket) and bucket.as_py() != _LAST:
                     continue  # the words of an equal block
                 last = (block, bucket)
-                raw = _release(payload.as_py())
+                raw = release(payload.as_py())
                 if bucket.as_py() != _LAST:
                     count = int.from_bytes(raw[:4], "little")
                     sizes.append(np.frombuffer(raw, np.uint32, count, 4))

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField
 
+from tracelens.llm.compression import press, release
 from tracelens.llm.minhash import as_lists, near_pairs, shingle_sets, signatures, text_shingles
 from tracelens.llm.words import SLICE_BYTES, derive, mix
 from tracelens.session import checkpoint_root
@@ -91,14 +92,13 @@ def in_order_with_successor(docs: DataFrame) -> DataFrame:
     borders = np.unique([found[0] or 0, *(found[1] or [])]).astype(np.int64)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = pa.Codec("zstd")
         for batch in batches:
             ids = batch.column("doc_id").fill_null(int(borders[0])).to_numpy(zero_copy_only=False)
             texts = [x.encode() for x in batch.column("text").fill_null("").to_pylist()]
             part = np.maximum(np.searchsorted(borders, ids, "right") - 1, 0)
             again = np.flatnonzero(borders[part] == ids)
             rows = np.concatenate([np.arange(len(ids)), again])
-            packed = [len(x).to_bytes(8, "little") + codec.compress(x, asbytes=True) for x in texts]
+            packed = [press(x) for x in texts]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate([part, (part[again] - 1) % len(borders)]), pa.int64()),
                  pa.array(np.arange(len(rows)) >= len(ids)), batch.column("doc_id").take(pa.array(rows)),
@@ -117,12 +117,9 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        codec = pa.Codec("zstd")
         for batch in batches:
             for doc_id, successor, packed in zip(*(batch.column(c) for c in ("doc_id", "is_successor", "packed"))):
-                raw = packed.as_py()
-                text = codec.decompress(raw[8:], int.from_bytes(raw[:8], "little"), asbytes=True).decode()
-                yield doc_id.as_py(), successor.as_py(), text
+                yield doc_id.as_py(), successor.as_py(), release(packed.as_py()).decode()
 
     def finish(block: list[tuple]) -> pa.RecordBatch:
         """Rows for all but the last of the block, which only serves as a successor."""

@@ -31,8 +31,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
+from tracelens.llm.compression import pack, release
 from tracelens.llm.minhash import as_lists
 from tracelens.llm.words import Words, derive, distinct_in_text, find_words, ngrams
 from tracelens.session import fresh_dir
@@ -63,27 +64,6 @@ def window_anchors(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return least, out
 
 
-def pack(docs: DataFrame) -> DataFrame:
-    """``docs`` with its text compressed for the shuffles ahead, and a version that tells texts of one id apart."""
-    def compute(part: pa.RecordBatch) -> list:
-        codec = pa.Codec("zstd")
-        texts = [x if x is None else x.encode() for x in part.column("__text").to_pylist()]
-        return [[0 if x is None else int.from_bytes(hashlib.blake2b(x, digest_size=8).digest(), "little", signed=True)
-                 for x in texts],
-                pa.array([None if x is None else len(x).to_bytes(8, "little") + codec.compress(x, asbytes=True)
-                          for x in texts], pa.binary())]
-
-    keep = [c for c in docs.columns if c != "text"]
-    return derive(docs, "text", keep, [StructField("__version", LongType()), StructField("__packed", BinaryType())],
-                  compute)
-
-
-def unpack(packed: bytes | None) -> bytes | None:
-    if packed is None:
-        return None
-    return pa.Codec("zstd").decompress(packed[8:], int.from_bytes(packed[:8], "little"), asbytes=True)
-
-
 def shared_anchors(docs: DataFrame) -> DataFrame:
     """Per document the anchors that another document has too, and which of them are common."""
     def compute(part: pa.RecordBatch) -> list:
@@ -111,7 +91,7 @@ def passages(docs: DataFrame) -> DataFrame:
         for batch in batches:
             rows = {k: [] for k in ("anchor", "common", "doc_id", "version", "start", "passage")}
             for doc_id, version, packed, rare, common in zip(*(c.to_pylist() for c in batch.columns)):
-                text = unpack(packed) or b""
+                text = b"" if packed is None else release(packed)
                 words = text.split()
                 anchors, _ = window_anchors(find_words(pa.array([text.decode()])))
                 anchors = anchors.view(np.int64)
@@ -241,7 +221,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         for batch in batches:
             texts, counts, removed = [], [], []
             for packed_text, spans in zip(batch.column("__packed").to_pylist(), batch.column("__ranges").to_pylist()):
-                text = unpack(packed_text)
+                text = None if packed_text is None else release(packed_text)
                 if not spans:
                     texts.append(text)
                     counts.append(len(text.split()) if text else 0)
