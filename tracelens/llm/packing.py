@@ -24,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from tracelens.llm.bpe import read_ranks, word_encoder
 from tracelens.llm.words import derive
@@ -38,7 +38,7 @@ END_TOKEN = 2
 
 def token_pieces(docs: DataFrame, ranks: bytes, capacity: int = SEQUENCE_TOKENS, end: int = END_TOKEN,
                  with_ids: bool = False) -> DataFrame:
-    """doc_id and its pieces: piece, start, length, ids_crc32 (and the ids themselves if wanted).
+    """doc_id and its pieces: piece, start, length, and ids_crc32 or the ids themselves.
 
     A document longer than ``capacity`` is cut into full pieces from its end,
     so only its first piece may be shorter.
@@ -58,16 +58,17 @@ def token_pieces(docs: DataFrame, ranks: bytes, capacity: int = SEQUENCE_TOKENS,
         first = np.repeat(bounds[:-1], counts)
         spans = list(zip((first + start).tolist(), (first + stop).tolist()))
         columns = {"piece": pa.array(piece, pa.int64()), "start": pa.array(start, pa.int64()),
-                   "length": pa.array(stop - start, pa.int64()),
-                   "ids_crc32": pa.array([zlib.crc32(ids[a:b]) for a, b in spans], pa.int64())}
+                   "length": pa.array(stop - start, pa.int64())}
         if with_ids:
             columns["ids"] = pa.ListArray.from_arrays(
-                pa.array([*(a for a, _ in spans), len(ids)], pa.int32()), pa.array(ids.astype(np.int64)))
+                pa.array([*(a for a, _ in spans), len(ids)], pa.int32()), pa.array(ids.view(np.int32)))
+        else:
+            columns["ids_crc32"] = pa.array([zlib.crc32(ids[a:b]) for a, b in spans], pa.int64())
         return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
                                          pa.StructArray.from_arrays(list(columns.values()), list(columns)))]
 
-    fields = [StructField(n, LongType()) for n in ("piece", "start", "length", "ids_crc32")]
-    fields += [StructField("ids", ArrayType(LongType()))] if with_ids else []
+    fields = [StructField(n, LongType()) for n in ("piece", "start", "length")]
+    fields.append(StructField("ids", ArrayType(IntegerType())) if with_ids else StructField("ids_crc32", LongType()))
     return derive(docs, "text", ["doc_id"], [StructField("pieces", ArrayType(StructType(fields)))],
                   compute).select("doc_id", F.inline("pieces"))
 
@@ -180,13 +181,22 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
         *[c for c in pieces.columns if c in kept], "sequence_id", "offset")
 
 
-def pack_documents(docs: DataFrame, ranks_file: str | None = None) -> DataFrame:
-    """The place of every piece of every document in sequences of ``SEQUENCE_TOKENS`` tokens.
+def default_ranks() -> bytes:
+    """The English rank file in TOKENIZER_DIR."""
+    return read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
-    ``ranks_file`` is a rank file; by default the English one in TOKENIZER_DIR.
-    """
-    path = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return place_pieces(token_pieces(docs, read_ranks(path)))
+
+def pack_documents(docs: DataFrame, ranks: bytes | None = None) -> DataFrame:
+    """The place of every piece of every document in sequences of ``SEQUENCE_TOKENS`` tokens."""
+    return place_pieces(token_pieces(docs, ranks or default_ranks()))
+
+
+def token_sequences(docs: DataFrame, places: DataFrame, ranks: bytes | None = None) -> DataFrame:
+    """The packed sequences (sequence_id, ids) of ``docs``, from the places ``pack_documents`` gave its pieces."""
+    pieces = token_pieces(docs, ranks or default_ranks(), with_ids=True).select("doc_id", "piece", "ids")
+    inside = F.sort_array(F.collect_list(F.struct("offset", "ids")))
+    return (pieces.join(places.select("doc_id", "piece", "sequence_id", "offset"), ["doc_id", "piece"])
+            .groupBy("sequence_id").agg(inside.alias("parts")).select("sequence_id", F.flatten("parts.ids").alias("ids")))
 
 
 def document_sequences(spark: SparkSession, folder: str) -> DataFrame:
