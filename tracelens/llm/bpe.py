@@ -122,7 +122,7 @@ def gather(values: np.ndarray, bounds: np.ndarray, at: np.ndarray) -> tuple[np.n
 class WordEncoder:
     """Encodes texts word by word and remembers the words, up to ``limit`` of them."""
 
-    def __init__(self, ranks: bytes, limit: int = 2_000_000):
+    def __init__(self, ranks: bytes, limit: int = 1_000_000):
         self.encoding, self.limit = _encoding(ranks), limit
         self._forget()
 
@@ -171,7 +171,7 @@ def word_encoder(ranks: bytes) -> WordEncoder:
 
 
 #: Text bytes whose words are listed together; a single longer text makes a block of its own.
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 8 << 20
 
 _LAST = 1 << 30
 

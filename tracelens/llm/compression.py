@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, LongType, StructField
 
-from tracelens.llm.words import derive
+from tracelens.llm.words import SLICE_BYTES, derive, slices
 
 
 def press(value: bytes) -> bytes:
@@ -19,6 +20,12 @@ def release(value: bytes) -> bytes:
     return pa.Codec("zstd").decompress(value[8:], int.from_bytes(value[:8], "little"), asbytes=True)
 
 
+def packed_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Parts of the batches whose ``__packed`` texts fit into little memory once released."""
+    for batch in batches:
+        yield from slices(batch, "__packed", SLICE_BYTES // 2)
+
+
 def pack(rows: DataFrame, text: str = "text") -> DataFrame:
     """``rows`` with the text column replaced by ``__packed`` (null stays null) and ``__version``.
 

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from tracelens.llm.compression import pack, release
+from tracelens.llm.compression import pack, packed_slices, release
 from tracelens.llm.words import derive
 
 #: A subtree belongs to the site from this many different pages.
@@ -194,7 +194,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     schema = StructType([packed.schema[c] for c in kept] + [StructField("text", StringType())])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in packed_slices(batches):
             texts = []
             for value, found in zip(batch.column("__packed").to_pylist(), batch.column("__templates").to_pylist()):
                 page = "" if value is None else release(value).decode()

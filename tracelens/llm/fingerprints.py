@@ -24,7 +24,7 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField
 
 from tracelens.llm.compression import press, release
 from tracelens.llm.minhash import as_lists, near_pairs, shingle_sets, signatures, text_shingles
-from tracelens.llm.words import SLICE_BYTES, derive, mix
+from tracelens.llm.words import SLICE_BYTES, derive, mix, slices
 from tracelens.session import checkpoint_root
 
 PERMUTATIONS = 128
@@ -92,7 +92,7 @@ def in_order_with_successor(docs: DataFrame) -> DataFrame:
     borders = np.unique([found[0] or 0, *(found[1] or [])]).astype(np.int64)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for batch in batches for part in slices(batch, "text", 8 * SLICE_BYTES)):
             ids = batch.column("doc_id").fill_null(int(borders[0])).to_numpy(zero_copy_only=False)
             texts = [x.encode() for x in batch.column("text").fill_null("").to_pylist()]
             part = np.maximum(np.searchsorted(borders, ids, "right") - 1, 0)
@@ -142,7 +142,7 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
         for row in rows(batches):
             block.append(row)
             size += len(row[2])
-            if size > SLICE_BYTES // 2 and len(block) > 1:
+            if size > SLICE_BYTES and len(block) > 1:
                 yield finish(block)
                 block, size = block[-1:], len(block[-1][2])
         if len(block) > 1:

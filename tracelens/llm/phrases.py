@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from tracelens.llm.compression import pack, release
+from tracelens.llm.compression import pack, packed_slices, release
 from tracelens.llm.minhash import as_lists
 from tracelens.llm.words import Words, derive, distinct_in_text, find_words, ngrams
 from tracelens.session import fresh_dir
@@ -45,7 +45,7 @@ ANCHOR_WORDS = 5
 COMMON_ANCHOR = 500
 
 #: Words compiled into one automaton; a single larger group of passages is taken whole.
-AUTOMATON_WORDS = 200_000
+AUTOMATON_WORDS = 100_000
 
 _PASSAGES = "anchor long, common boolean, doc_id long, version long, start int, passage string"
 _RANGES = "doc_id long, version long, from int, to int"
@@ -88,7 +88,7 @@ def shared_anchors(docs: DataFrame) -> DataFrame:
 def passages(docs: DataFrame) -> DataFrame:
     """The stretches of words whose windows have a shared anchor, one row each."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in packed_slices(batches):
             rows = {k: [] for k in ("anchor", "common", "doc_id", "version", "start", "passage")}
             for doc_id, version, packed, rare, common in zip(*(c.to_pylist() for c in batch.columns)):
                 text = b"" if packed is None else release(packed)
@@ -218,7 +218,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         StructField("text", StringType()), StructField("n_words", LongType()), StructField("n_removed", LongType())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in packed_slices(batches):
             texts, counts, removed = [], [], []
             for packed_text, spans in zip(batch.column("__packed").to_pylist(), batch.column("__ranges").to_pylist()):
                 text = None if packed_text is None else release(packed_text)

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructField, StructType
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 #: Text bytes worked on at once; a single longer text is taken whole.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 _GAP = np.zeros(256, np.uint8)
 _GAP[[0x20, *range(0x09, 0x0E)]] = 1
@@ -125,14 +125,14 @@ def ngrams(values: np.ndarray, first: np.ndarray, n: int) -> tuple[np.ndarray, n
     return mix(total), bounds
 
 
-def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Divide a batch between rows so that each part has about ``SLICE_BYTES`` of text."""
+def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Divide a batch between rows so that each part has at most ``limit`` bytes in a column, or one row."""
     texts = batch.column(column)
-    sizes = np.frombuffer(texts.buffers()[1], np.int64 if pa.types.is_large_string(texts.type) else np.int32)
+    sizes = np.frombuffer(texts.buffers()[1], np.int64 if str(texts.type).startswith("large") else np.int32)
     ends = sizes[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
     start = 0
     while start < len(texts):
-        stop = max(start + 1, int(np.searchsorted(ends, ends[start] + SLICE_BYTES, "right")) - 1)
+        stop = max(start + 1, int(np.searchsorted(ends, ends[start] + limit, "right")) - 1)
         yield batch.slice(start, stop - start)
         start = stop
 
