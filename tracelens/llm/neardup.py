@@ -8,11 +8,13 @@
    coordinates; with a match threshold of ``MIN_MATCHES``, each may leave out
    its ``MIN_MATCHES - 1`` most common values (prefix and skip merging), which
    removes the lists that frequent passages fill.
-3. Members of short lists are paired with each other; in a long list all
-   members are paired with a few pivots, so work stays in proportion to the
-   list.  Pairs agreeing on enough coordinates are confirmed on their full
-   shingle sets.  What a long list still holds outside its largest component
-   is then compared with the rest of that list, so no link is lost there.
+3. Members of a short list are paired with each other.  In a long list each
+   member is paired with a few others: the most typical ones, which edited
+   copies of one text have in common, those next to it in size, which links
+   shortened copies, and some by chance.  Pairs that agree on enough
+   coordinates are confirmed on their full shingle sets.  What then lies
+   outside a list's largest component goes through further rounds with new
+   partners until a round finds no link, so work stays in proportion to the list.
 4. Links become components; each document gets the smallest id it can reach.
 
 Defined results: null and empty texts and texts of white space have an empty
@@ -21,6 +23,8 @@ set and stay alone; repeated ids count as one document with several texts.
 
 from __future__ import annotations
 
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -37,8 +41,8 @@ COORDINATES = 32
 #: Texts with 75 % common shingles agree on fewer coordinates with a chance of about 1 in 100,000.
 MIN_MATCHES = 12
 
-#: Lists up to this length are paired out in full; longer ones through pivots.
-SHORT_LIST = 16
+#: Lists up to this length are paired out in full; longer ones through chosen partners.
+SHORT_LIST = 12
 
 PIVOTS = 3
 
@@ -81,32 +85,36 @@ def _similar_size(x: str, y: str):
     return 4 * F.least(x, y) >= 3 * F.greatest(x, y)
 
 
-def first_candidates(posts: DataFrame) -> DataFrame:
-    """Pairs from short lists, and of every member of a long list with its pivots."""
+def short_list_candidates(posts: DataFrame) -> DataFrame:
+    """All pairs of similar size from lists of at most ``SHORT_LIST`` members."""
     short = posts.where(F.col("list_size") <= SHORT_LIST)
     other = short.select("posted", F.col("id").alias("id_2"), F.col("n_shingles").alias("n_2"))
-    close = short.join(other, "posted").where((F.col("id") < F.col("id_2")) & _similar_size("n_shingles", "n_2"))
-    long = posts.where(F.col("list_size") > SHORT_LIST)
-    order = F.struct(F.xxhash64("id").alias("h"), F.col("id").alias("id_2"))
-    pivots = (long.groupBy("posted", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(PIVOTS)).alias("slot"))
-              .agg(F.min(order).alias("pivot")).select("posted", "pivot.id_2"))
-    star = long.join(pivots, "posted").where(F.col("id") != F.col("id_2"))
-    return close.select(*_ordered("id", "id_2")).union(star.select(*_ordered("id", "id_2"))).distinct()
-
-
-def leftover_candidates(posts: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs of a long list's members outside its largest component with the members of other components."""
-    long = (posts.where(F.col("list_size") > SHORT_LIST).join(components, "id", "left")
-            .withColumn("component", F.coalesce("component", "id")))
-    sizes = long.groupBy("posted", "component").agg(F.count("*").alias("size"))
-    largest = sizes.groupBy("posted").agg(F.max(F.struct("size", "component")).alias("top"),
-                                          F.count("*").alias("parts")).where("parts > 1")
-    split = long.join(largest.select("posted", F.col("top.component").alias("main")), "posted")
-    outside = split.where(F.col("component") != F.col("main")).select(
-        "posted", F.col("id").alias("id_2"), F.col("n_shingles").alias("n_2"), F.col("component").alias("component_2"))
-    return (split.join(outside, "posted")
-            .where((F.col("component") != F.col("component_2")) & _similar_size("n_shingles", "n_2"))
-            .select(*_ordered("id", "id_2")).distinct())
+    return (short.join(other, "posted").where((F.col("id") < F.col("id_2")) & _similar_size("n_shingles", "n_2"))
+            .select(*_ordered("id", "id_2")))
+
+
+def long_list_candidates(whole: DataFrame, active: DataFrame, turn: int) -> DataFrame:
+    """A few partners for each active member of a long list; ``turn`` varies those found by chance."""
+    slot = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(PIVOTS)).alias("slot")
+    typical = active.groupBy("posted", slot).agg(F.max(F.struct("typical", "id", "n_shingles")).alias("p"))
+    chance = whole.groupBy("posted", slot).agg(
+        F.min(F.struct(F.xxhash64("id", F.lit(-turn - 1)).alias("h"), "id", "n_shingles")).alias("p"))
+    pivots = typical.select("posted", "p.id", "p.n_shingles").union(chance.select("posted", "p.id", "p.n_shingles"))
+    star = (active.join(pivots.toDF("posted", "id_2", "n_2"), "posted")
+            .where((F.col("id") != F.col("id_2")) & _similar_size("n_shingles", "n_2")))
+    by_size = Window.partitionBy("posted").orderBy("n_shingles", "id")
+    following = (active.select("id", F.array(F.lead("id", 1).over(by_size), F.lead("id", 2).over(by_size)).alias("next"))
+                 .select("id", F.explode("next").alias("id_2")).where("id_2 is not null"))
+    return star.select(*_ordered("id", "id_2")).union(following.select(*_ordered("id", "id_2")))
+
+
+def outside_largest(long: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of long lists that do not belong to their list's largest component."""
+    placed = (long.join(components, "id", "left").withColumn("component", F.coalesce("component", "id")))
+    sizes = placed.groupBy("posted", "component").agg(F.count("*").alias("size"))
+    largest = (sizes.groupBy("posted").agg(F.max(F.struct("size", "component")).alias("top"), F.count("*").alias("parts"))
+               .where("parts > 1").select("posted", F.col("top.component").alias("main")))
+    return placed.join(largest, "posted").where("component <> main").select(*long.columns)
 
 
 def matching(pairs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -130,12 +138,26 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     near_classes = classes.join(posted.withColumnRenamed("doc_id", "id"), "id").checkpoint()
     sets = shingle_sets(docs.select("doc_id", "text").join(posted, "doc_id", "left_semi")).checkpoint()
 
-    links = near_pairs(matching(first_candidates(posts), near_classes), sets).checkpoint()
-    components = connected_components(links)
-    rest = near_pairs(matching(leftover_candidates(posts, components), near_classes), sets).checkpoint()
-    if not rest.isEmpty():
-        components = connected_components(
-            rest.union(components.select(F.col("component").alias("a"), F.col("id").alias("b"))))
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        return near_pairs(matching(pairs.distinct(), near_classes), sets).checkpoint()
+
+    popularity = Window.partitionBy("id")
+    long = (posts.withColumn("typical", F.sum("list_size").over(popularity))
+            .where(F.col("list_size") > SHORT_LIST).drop("list_size").checkpoint())
+    components = connected_components(
+        confirmed(short_list_candidates(posts).union(long_list_candidates(long, long, 0))))
+    for turn in count(1):
+        outside = outside_largest(long, components).checkpoint()
+        if outside.isEmpty():
+            break
+        found = confirmed(long_list_candidates(long, outside, turn))
+        known = components.select(F.col("id").alias("b"), F.col("component").alias("a"))
+        ends = [known.toDF(end, f"__{end}") for end in ("a", "b")]
+        new = (found.join(ends[0], "a", "left").join(ends[1], "b", "left")
+               .where(F.coalesce("__a", "a") != F.coalesce("__b", "b")).select("a", "b").checkpoint())
+        if new.isEmpty():
+            break
+        components = connected_components(new.union(known.select("a", "b")))
 
     grouped = members.select("doc_id", "n_shingles", "id").join(components, "id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "id").alias("component_id"))
