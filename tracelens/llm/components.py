@@ -28,12 +28,14 @@ def _star(links: DataFrame, larger: bool) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """(id, component) for every node of ``links`` (columns a, b); component is the smallest id reachable."""
     links = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct()
-    state = None
     while True:
         links = _star(_star(links, larger=True), larger=False).checkpoint()
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
+        # Done when every node below a root has that root only and nothing below it.
+        no_root = F.lit(None).cast(links.schema["a"].dataType)
+        roles = links.select(F.col("b").alias("id"), "a").union(links.select("a", no_root))
+        mixed = roles.groupBy("id").agg(F.count("a").alias("above"), F.count("*").alias("links")).where(
+            "above > 1 or (above = 1 and links > 1)")
+        if mixed.isEmpty():
             break
-        state = now
     roots = links.select(F.col("a").alias("id")).distinct().select("id", F.col("id").alias("component"))
     return links.select(F.col("b").alias("id"), F.col("a").alias("component")).union(roots)

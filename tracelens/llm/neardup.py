@@ -9,12 +9,12 @@
    its ``MIN_MATCHES - 1`` most common values (prefix and skip merging), which
    removes the lists that frequent passages fill.
 3. Members of a short list are paired with each other.  In a long list each
-   member is paired with a few others: the most typical ones, which edited
-   copies of one text have in common, those next to it in size, which links
-   shortened copies, and some by chance.  Pairs that agree on enough
-   coordinates are confirmed on their full shingle sets.  What then lies
-   outside a list's largest component goes through further rounds with new
-   partners until a round finds no link, so work stays in proportion to the list.
+   member is paired with the most typical one, which edited copies of one text
+   have in common.  Pairs that agree on enough coordinates are confirmed on
+   their full shingle sets.  What then lies outside a list's largest component
+   goes through further rounds, with more partners: other typical members,
+   those next to it in size (which links shortened copies), and some by chance.
+   Work stays in proportion to the length of the list.
 4. Links become components; each document gets the smallest id it can reach.
 
 Defined results: null and empty texts and texts of white space have an empty
@@ -23,8 +23,6 @@ set and stay alone; repeated ids count as one document with several texts.
 
 from __future__ import annotations
 
-from itertools import count
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -46,6 +44,14 @@ SHORT_LIST = 12
 
 PIVOTS = 3
 
+#: A link between two untypical members of a long list can stay unfound after these; in a group of
+#: 2,800 heavily edited copies that was one link in about a thousand.
+FURTHER_ROUNDS = 2
+
+#: Near copies that share no short list agree in long ones only; those with fewer long lists than
+#: this (most common values included) merely share a frequent passage.
+LONG_MATCHES = 16
+
 
 def signature_table(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles, two keys that are equal for equal sets, and the signature's (coordinate, value) pairs."""
@@ -93,19 +99,33 @@ def short_list_candidates(posts: DataFrame) -> DataFrame:
             .select(*_ordered("id", "id_2")))
 
 
-def long_list_candidates(whole: DataFrame, active: DataFrame, turn: int) -> DataFrame:
-    """A few partners for each active member of a long list; ``turn`` varies those found by chance."""
+def typical_member_candidates(long: DataFrame) -> DataFrame:
+    """Each member of long lists with the most typical member of the longest ones it is in."""
+    longest = Window.partitionBy("id").orderBy(F.col("list_size").desc(), "posted")
+    own = long.withColumn("rank", F.row_number().over(longest)).where(F.col("rank") <= PIVOTS)
+    pivots = long.groupBy("posted").agg(F.max(F.struct("typical", "id", "n_shingles")).alias("p")).select(
+        "posted", F.col("p.id").alias("id_2"), F.col("p.n_shingles").alias("n_2"))
+    return (own.join(pivots, "posted").where((F.col("id") != F.col("id_2")) & _similar_size("n_shingles", "n_2"))
+            .select(*_ordered("id", "id_2")))
+
+
+def further_candidates(long: DataFrame, outside: DataFrame, turn: int) -> DataFrame:
+    """A few partners for members outside their list's largest component; ``turn`` varies those found by chance."""
     slot = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(PIVOTS)).alias("slot")
-    typical = active.groupBy("posted", slot).agg(F.max(F.struct("typical", "id", "n_shingles")).alias("p"))
-    chance = whole.groupBy("posted", slot).agg(
-        F.min(F.struct(F.xxhash64("id", F.lit(-turn - 1)).alias("h"), "id", "n_shingles")).alias("p"))
+    typical = outside.groupBy("posted", slot).agg(F.max(F.struct("typical", "id", "n_shingles")).alias("p"))
+    chance = long.groupBy("posted", slot).agg(
+        F.min(F.struct(F.xxhash64("id", F.lit(-turn)).alias("h"), "id", "n_shingles")).alias("p"))
     pivots = typical.select("posted", "p.id", "p.n_shingles").union(chance.select("posted", "p.id", "p.n_shingles"))
-    star = (active.join(pivots.toDF("posted", "id_2", "n_2"), "posted")
+    star = (outside.join(pivots.toDF("posted", "id_2", "n_2"), "posted")
             .where((F.col("id") != F.col("id_2")) & _similar_size("n_shingles", "n_2")))
     by_size = Window.partitionBy("posted").orderBy("n_shingles", "id")
-    following = (active.select("id", F.array(F.lead("id", 1).over(by_size), F.lead("id", 2).over(by_size)).alias("next"))
-                 .select("id", F.explode("next").alias("id_2")).where("id_2 is not null"))
-    return star.select(*_ordered("id", "id_2")).union(following.select(*_ordered("id", "id_2")))
+    neighbours = F.array(*[f(F.struct("id", "n_shingles"), 1).over(by_size) for f in (F.lag, F.lead)])
+    near = (long.select("posted", "id", "n_shingles", neighbours.alias("near"))
+            .join(outside.select("posted", "id"), ["posted", "id"], "left_semi")
+            .select("id", "n_shingles", F.explode("near").alias("p"))
+            .where(F.col("p").isNotNull() & _similar_size("n_shingles", "p.n_shingles")))
+    return star.select(*_ordered("id", "id_2")).union(near.select("id", F.col("p.id").alias("id_2")).select(
+        *_ordered("id", "id_2")))
 
 
 def outside_largest(long: DataFrame, components: DataFrame) -> DataFrame:
@@ -114,7 +134,9 @@ def outside_largest(long: DataFrame, components: DataFrame) -> DataFrame:
     sizes = placed.groupBy("posted", "component").agg(F.count("*").alias("size"))
     largest = (sizes.groupBy("posted").agg(F.max(F.struct("size", "component")).alias("top"), F.count("*").alias("parts"))
                .where("parts > 1").select("posted", F.col("top.component").alias("main")))
-    return placed.join(largest, "posted").where("component <> main").select(*long.columns)
+    return (placed.join(largest, "posted").where("component <> main").select(*long.columns)
+            .withColumn("lists", F.count("*").over(Window.partitionBy("id")))
+            .where(F.col("lists") >= LONG_MATCHES - MIN_MATCHES + 1).drop("lists"))
 
 
 def matching(pairs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -143,14 +165,14 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     popularity = Window.partitionBy("id")
     long = (posts.withColumn("typical", F.sum("list_size").over(popularity))
-            .where(F.col("list_size") > SHORT_LIST).drop("list_size").checkpoint())
+            .where(F.col("list_size") > SHORT_LIST).checkpoint())
     components = connected_components(
-        confirmed(short_list_candidates(posts).union(long_list_candidates(long, long, 0))))
-    for turn in count(1):
+        confirmed(short_list_candidates(posts).union(typical_member_candidates(long))))
+    for turn in range(1, FURTHER_ROUNDS + 1):
         outside = outside_largest(long, components).checkpoint()
         if outside.isEmpty():
             break
-        found = confirmed(long_list_candidates(long, outside, turn))
+        found = confirmed(further_candidates(long, outside, turn))
         known = components.select(F.col("id").alias("b"), F.col("component").alias("a"))
         ends = [known.toDF(end, f"__{end}") for end in ("a", "b")]
         new = (found.join(ends[0], "a", "left").join(ends[1], "b", "left")

@@ -124,7 +124,9 @@ def train_quality(docs: DataFrame, labels: DataFrame, settings: Training = Train
         yield pa.RecordBatch.from_arrays(
             [pa.array([learner.weights(slice(None)).astype(np.float32).tobytes()])], ["weights"])
 
-    fitted = np.frombuffer(sample.mapInArrow(fit, "weights binary").first()[0], np.float32)
+    row = sample.mapInArrow(fit, "weights binary").first()
+    # Spark may skip the task when nothing is labelled.
+    fitted = np.frombuffer(row[0], np.float32) if row else np.zeros((1 << settings.bits) + 1, np.float32)
     return Model(fitted[:-1], float(fitted[-1]))
 
 
