@@ -23,7 +23,8 @@ from tracelens.session import checkpoint_root, fresh_dir
 from tracelens.sources import ingest
 from tracelens.sources.readers import load_table, table_path
 from tracelens.sources.schemas import TRACE_2011
-from tracelens.sources.sinks import export_preview, latest_version, new_version, write_csv, write_table
+from tracelens.sources.sinks import (
+    export_preview, flatten_nested, latest_version, new_version, read_csv, write_csv, write_table)
 from tracelens.streaming import queries as streams
 from tracelens.streaming.runner import read_complete, read_event_stream, run_append, run_complete
 
@@ -39,7 +40,7 @@ def _version_dir(spark: SparkSession, name: str, output_dir: str | None) -> str:
 def _csv_result(spark: SparkSession, df: DataFrame, name: str, output_dir: str | None) -> DataFrame:
     path = _version_dir(spark, name, output_dir)
     write_csv(df, path)
-    return spark.read.schema(df.schema).option("header", "true").csv(path)
+    return read_csv(spark, path, df.schema)
 
 
 def _table_result(spark: SparkSession, df: DataFrame, name: str, output_dir: str | None) -> DataFrame:
@@ -340,6 +341,11 @@ def eviction_peak_density(spark, trace_dir):
     return resources.eviction_peak_density(*_events_usage(spark, trace_dir))
 
 
+def eviction_share_by_peak(spark, trace_dir):
+    """Whether tasks with high peaks are evicted more often: eviction share per band of peak usage."""
+    return resources.eviction_share_by_peak(_t(spark, trace_dir, "task_events"), _t(spark, trace_dir, "task_usage"))
+
+
 def top_cpu_tasks(spark, trace_dir):
     """The ten tasks with the highest mean CPU usage."""
     return resources.top_cpu_tasks(_t(spark, trace_dir, "task_usage"))
@@ -559,6 +565,15 @@ OLDER_TRACE_ANALYSES = {
     "capacity_lost_raw": capacity_lost_raw,
     "machine_state_intervals": machine_state_intervals,
     "machine_current_state": lambda s, d: machines.machine_current_state(_t(s, d, "machine_events")),
+    "machine_attribute_current": machine_attribute_current,
+    "machine_attribute_coverage": machine_attribute_coverage,
+    "constraint_attribute_usage": constraint_attribute_usage,
+    "constraint_eligible_machines": constraint_eligible_machines,
+    "deduplicate_task_events": deduplicate_task_events,
+    "mandatory_field_nulls": mandatory_field_nulls,
+    "approx_distinct_tasks_per_class": approx_distinct_tasks_per_class,
+    "approx_machines_per_job": approx_machines_per_job,
+    "eviction_risk_model": eviction_risk_model,
     "jobs_per_class": jobs_per_class,
     "distinct_jobs_per_class": distinct_jobs_per_class,
     "tasks_per_class": tasks_per_class,
@@ -591,6 +606,7 @@ OLDER_TRACE_ANALYSES = {
     "task_peak_usage_partial": task_peak_usage_partial,
     "peaks_at_eviction": peaks_at_eviction,
     "eviction_peak_density": eviction_peak_density,
+    "eviction_share_by_peak": eviction_share_by_peak,
     "top_cpu_tasks": top_cpu_tasks,
     "task_usage_by_outcome": task_usage_by_outcome,
     "machine_uptime_share": machine_uptime_share,
@@ -619,11 +635,10 @@ def trace_batch_report(spark, trace_dir, output_dir=None, analyses=None, paralle
         try:
             df = build(spark, trace_dir)
             write_csv(df, path)
-            written = spark.read.schema(df.schema).option("header", "true").csv(path).count()
+            written = read_csv(spark, path, flatten_nested(df).schema, line_breaks=True).count()
             return (name, "ok", written, path, None)
         except Exception as exc:  # keep going; the report carries the failure
-            message = str(exc).splitlines()[0][:500] if str(exc) else repr(exc)
-            return (name, "failed", None, path, message)
+            return (name, "failed", None, path, str(exc) or repr(exc))
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         report = list(pool.map(run, (analyses or OLDER_TRACE_ANALYSES).items()))

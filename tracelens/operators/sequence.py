@@ -23,9 +23,9 @@ fixed-width time buckets:
    once).
 
 The size of the largest window partition is thus bounded by the rows of one
-entity in one bucket instead of all rows of the entity; with the default
-one-second buckets (linked through one-hour buckets) that is at most a
-second's worth of distinct timestamps.
+entity in one bucket, by default an hour, instead of all rows of the entity.
+Rows are shuffled once to meet their copies and once to their bucket; those on a
+bucket's edge, which in a sparse log are most, go to their entity as well.
 """
 
 from __future__ import annotations
@@ -36,10 +36,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 HOUR_US = 3_600_000_000
-# Sequences are cut into one-second buckets whose edges are linked through
-# one-hour buckets: a window partition then holds at most one second of one
-# entity's distinct timestamps, however much of the log that entity owns.
-DEFAULT_BUCKET_US = (1_000_000, HOUR_US)
+# An hour of one entity's distinct rows fits into a task, however much of the log the entity owns.
+# Sequences without keys are denser and pass finer levels.
+DEFAULT_BUCKET_US = HOUR_US
 
 _B, _RN, _LAST = "__seq_bucket", "__seq_pos", "__seq_last"
 

@@ -153,6 +153,36 @@ EVICTION_PEAK_DENSITY_SQL = _DENSITY_TEMPLATE.format(x="peak_cpu", y="peak_memor
                                                      src=PEAKS_AT_EVICTION_SQL)
 
 
+def eviction_share_by_peak(task_events: DataFrame, task_usage: DataFrame, step: float = 0.01) -> DataFrame:
+    """Share of (task, machine) pairs that were evicted, per band of peak CPU and of peak memory.
+
+    A share that rises with the band means that heavy users are evicted more often.
+    """
+    pair = [*TASK, "machine_id"]
+    evicted = task_events.filter(F.col("event_type") == EVICT).select(*pair).distinct().withColumn("evicted", F.lit(1))
+    peaks = task_peak_usage(task_usage).join(evicted, pair, "left")
+    bands = F.explode(F.array(*[
+        F.struct(F.lit(name).alias("resource"), F.floor(F.col(f"peak_{name}") / step).cast("bigint").alias("band"))
+        for name in ("cpu", "memory")]))
+    return (peaks.select("evicted", bands.alias("b")).groupBy("b.resource", "b.band")
+            .agg(F.count("*").alias("pair_count"), F.count("evicted").alias("evicted_count"))
+            .withColumn("eviction_share", F.col("evicted_count") / F.col("pair_count")))
+
+
+EVICTION_SHARE_BY_PEAK_SQL = f"""
+WITH pairs AS (
+  SELECT p.*, EXISTS (SELECT 1 FROM task_events e WHERE e.event_type = 2 AND e.job_id = p.job_id
+                      AND e.task_index = p.task_index AND e.machine_id = p.machine_id) AS evicted
+  FROM ({TASK_PEAK_USAGE_SQL}) p)
+SELECT resource, CAST(floor(peak / 0.01) AS BIGINT) AS band, count(*) AS pair_count,
+       count(*) FILTER (WHERE evicted) AS evicted_count,
+       count(*) FILTER (WHERE evicted) / CAST(count(*) AS DOUBLE) AS eviction_share
+FROM (SELECT 'cpu' AS resource, peak_cpu AS peak, evicted FROM pairs
+      UNION ALL SELECT 'memory', peak_memory, evicted FROM pairs)
+GROUP BY resource, band
+"""
+
+
 def top_cpu_tasks(task_usage: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` tasks with the highest mean CPU usage, ranked 1..k."""
     means = task_mean_usage(task_usage).filter(F.col("avg_cpu_used").isNotNull())

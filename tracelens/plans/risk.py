@@ -16,6 +16,8 @@ combinations.  The fit is MLlib's distributed logistic regression.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -29,15 +31,21 @@ SCHEDULE, EVICT = 1, 2
 TERMINAL = (2, 3, 4, 5, 6)
 TASK = ["job_id", "task_index"]
 N_CLASSES, N_PRIORITIES = 4, 12
+MAX_ITERATIONS = 200
 
 
 def _features(df: DataFrame) -> DataFrame:
-    """Encode class and priority as categories (unknown gets its own slot) and requests as numbers."""
+    """Encode class and priority as categories and requests as numbers.
+
+    A missing value has a slot of its own, and so have values outside the documented range.
+    """
+    def slot(column: str, size: int):
+        value = F.col(column)
+        return F.when(value.isNull(), size).when(value.between(0, size - 1), value).otherwise(size + 1).cast("double")
+
     return df.withColumns({
-        "class_idx": F.when(F.col("scheduling_class").between(0, N_CLASSES - 1), F.col("scheduling_class"))
-        .otherwise(F.lit(N_CLASSES)).cast("double"),
-        "priority_idx": F.when(F.col("priority").between(0, N_PRIORITIES - 1), F.col("priority"))
-        .otherwise(F.lit(N_PRIORITIES)).cast("double"),
+        "class_idx": slot("scheduling_class", N_CLASSES),
+        "priority_idx": slot("priority", N_PRIORITIES),
         "cpu_x": F.coalesce(F.col("cpu_request"), F.lit(0.0)),
         "memory_x": F.coalesce(F.col("memory_request"), F.lit(0.0)),
         "request_missing": (F.col("cpu_request").isNull() | F.col("memory_request").isNull()).cast("double"),
@@ -57,34 +65,40 @@ def task_runs(task_events: DataFrame) -> DataFrame:
 
 
 def _model_stages(reg_param: float) -> Pipeline:
-    # categories are fixed (four classes, twelve priorities, one slot each for
-    # unknown values), so the one-hot columns are plain expressions and no pass
+    # categories are fixed (four classes, twelve priorities, two slots each for
+    # missing and other values), so the one-hot columns are plain expressions and no pass
     # over the data is spent learning them
     assembler = VectorAssembler(inputCols=[*ONE_HOT, "cpu_x", "memory_x", "request_missing"],
                                 outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="evicted", weightCol="weight", maxIter=30, tol=1e-6,
+    lr = LogisticRegression(featuresCol="features", labelCol="evicted", weightCol="weight", maxIter=MAX_ITERATIONS, tol=1e-6,
                             regParam=reg_param, elasticNetParam=0.0, family="binomial")
     return Pipeline(stages=[assembler, lr])
 
 
-ONE_HOT = ([f"class_{i}" for i in range(N_CLASSES + 1)]
-           + [f"priority_{i}" for i in range(N_PRIORITIES + 1)])
+ONE_HOT = ([f"class_{i}" for i in range(N_CLASSES + 2)]
+           + [f"priority_{i}" for i in range(N_PRIORITIES + 2)])
 
 
 def _one_hot(df: DataFrame) -> DataFrame:
     return df.withColumns({
-        **{f"class_{i}": (F.col("class_idx") == i).cast("double") for i in range(N_CLASSES + 1)},
-        **{f"priority_{i}": (F.col("priority_idx") == i).cast("double") for i in range(N_PRIORITIES + 1)}})
+        **{f"class_{i}": (F.col("class_idx") == i).cast("double") for i in range(N_CLASSES + 2)},
+        **{f"priority_{i}": (F.col("priority_idx") == i).cast("double") for i in range(N_PRIORITIES + 2)}})
 
 
 FEATURES = ["class_idx", "priority_idx", "cpu_x", "memory_x", "request_missing"]
 
 
 def fit_eviction_model(task_events: DataFrame, reg_param: float = 0.001) -> PipelineModel:
-    """Fit the eviction model on all completed runs, grouped by identical features and outcome."""
+    """Fit the eviction model on all completed runs, grouped by identical features and outcome.
+
+    Warns if the fit has not converged after ``MAX_ITERATIONS``.
+    """
     runs = _features(task_runs(task_events).filter(F.col("evicted").isNotNull()))
     grouped = runs.groupBy(*FEATURES, "evicted").agg(F.count(F.lit(1)).cast("double").alias("weight"))
-    return _model_stages(reg_param).fit(_one_hot(grouped))
+    model = _model_stages(reg_param).fit(_one_hot(grouped))
+    if model.stages[-1].summary.totalIterations >= MAX_ITERATIONS:
+        warnings.warn(f"the eviction model did not converge in {MAX_ITERATIONS} iterations", stacklevel=2)
+    return model
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -104,8 +118,3 @@ def latest_task_profile(task_events: DataFrame) -> DataFrame:
     return task_events.groupBy(*TASK).agg(last_known("scheduling_class"), last_known("priority"),
                                           last_known("cpu_request"), last_known("memory_request"))
 
-
-def eviction_risk(task_events: DataFrame, reg_param: float = 0.001) -> DataFrame:
-    """Fit on the log's completed runs and score every task of the log."""
-    model = fit_eviction_model(task_events, reg_param)
-    return score(model, latest_task_profile(task_events))

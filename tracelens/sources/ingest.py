@@ -16,6 +16,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tracelens.functions.codes import instance_event_code
 from tracelens.sources.readers import read_table, table_path
@@ -23,6 +24,9 @@ from tracelens.sources.schemas import MANDATORY, TRACE_2011, TRACE_2019
 
 STATUS = "status"
 
+#: Of rejected instance events: the type text that has no code.
+UNKNOWN_TYPE = "unknown_type"
+
 # Rows of the newer trace are unusable without their time and id columns.
 REQUIRED_2019 = {
     "machine_events_2019": ("time", "machine_id"),
@@ -41,8 +45,9 @@ def _store(df: DataFrame, rejected: Column, path: str, mode: str) -> None:
      .write.mode(mode).partitionBy(STATUS).parquet(path))
 
 
-def _summary(spark: SparkSession, table: str, path: str) -> DataFrame:
-    stored = spark.read.parquet(path)
+def _summary(spark: SparkSession, table: str, path: str, columns: DataFrame) -> DataFrame:
+    # With the schema declared, a table without rows (and so without files) counts as 0.
+    stored = spark.read.schema(T.StructType([*columns.schema, T.StructField(STATUS, T.StringType())])).parquet(path)
     return stored.agg(
         F.lit(table).alias("table_name"),
         F.count(F.lit(1)).alias("rows_read"),
@@ -61,7 +66,7 @@ def ingest_trace_2011(spark: SparkSession, source_dir: str, out_dir: str,
         df = read_table(spark, table_path(source_dir, table, format), table, format)
         dest = f"{out_dir.rstrip('/')}/{table}"
         _store(df, _any_null(MANDATORY[table]), dest, mode)
-        parts.append(_summary(spark, table, dest))
+        parts.append(_summary(spark, table, dest, df))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -77,17 +82,18 @@ def ingest_trace_2019(spark: SparkSession, source_dir: str, out_dir: str,
         df = read_table(spark, table_path(source_dir, table, format), table, format)
         rejected = _any_null(REQUIRED_2019[table])
         if table == "instance_events":
-            df = df.withColumn("type", instance_event_code("type"))
+            code = instance_event_code("type")
+            df = df.withColumns({"type": code, UNKNOWN_TYPE: F.when(code.isNull(), F.col("type"))})
             rejected = rejected | F.col("type").isNull()
         dest = f"{out_dir.rstrip('/')}/{table}"
         _store(df, rejected, dest, mode)
-        parts.append(_summary(spark, table, dest))
+        parts.append(_summary(spark, table, dest, df))
     return reduce(DataFrame.unionByName, parts)
 
 
 def valid_rows(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
     """The typed table written by an ingestion run."""
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/{table}/{STATUS}=valid")
+    return spark.read.parquet(f"{out_dir.rstrip('/')}/{table}/{STATUS}=valid").drop(UNKNOWN_TYPE)
 
 
 def missing_mandatory(df: DataFrame, table: str) -> DataFrame:

@@ -19,6 +19,9 @@ from pyspark.sql import types as T
 
 VERSION_PREFIX = "run-"
 
+#: Keeps outer blanks, quotes and backslashes of text fields as they are.
+CSV_OPTIONS = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
 
 def new_version(folder: str) -> str:
     """A new version folder below ``folder``; names sort by creation time."""
@@ -28,7 +31,10 @@ def new_version(folder: str) -> str:
 
 
 def latest_version(spark: SparkSession, folder: str) -> str | None:
-    """The newest version folder below ``folder`` (by name), or None.
+    """The newest completed version folder below ``folder`` (by name), or None.
+
+    A version counts once its write has been committed; what an aborted run
+    left behind is passed over.
 
     Lists one folder through the Hadoop file system of the path, so it works
     on any storage Spark can read; no data is read.
@@ -39,10 +45,19 @@ def latest_version(spark: SparkSession, folder: str) -> str | None:
     if not fs.exists(path):
         return None
     names = [st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory()]
-    names = sorted(n for n in names if n.startswith(VERSION_PREFIX))
+    names = sorted(n for n in names if n.startswith(VERSION_PREFIX) and _is_complete(fs, jvm, f"{folder}/{n}"))
     return f"{folder.rstrip('/')}/{names[-1]}" if names else None
 
 
+def _is_complete(fs, jvm, version: str) -> bool:
+    """Whether a version, or every table in it, was written to the end."""
+    path = jvm.org.apache.hadoop.fs.Path
+    if fs.exists(path(f"{version}/_SUCCESS")):
+        return True
+    tables = [st.getPath().toString() for st in fs.listStatus(path(version)) if st.isDirectory()]
+    return bool(tables) and all(fs.exists(path(f"{table}/_SUCCESS")) for table in tables)
+
+
 def flatten_nested(df: DataFrame) -> DataFrame:
     """Render array, map and struct columns as JSON text (CSV cannot hold them)."""
     cols = []
@@ -56,7 +71,15 @@ def flatten_nested(df: DataFrame) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``df`` as CSV with a header row."""
-    flatten_nested(df).write.mode(mode).option("header", "true").csv(path)
+    flatten_nested(df).write.mode(mode).options(**CSV_OPTIONS).csv(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, line_breaks: bool = False) -> DataFrame:
+    """Read what :func:`write_csv` wrote.
+
+    Fields with line breaks need ``line_breaks``; Spark then reads each file in one task.
+    """
+    return spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", line_breaks).csv(path)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> None:
@@ -74,5 +97,5 @@ def export_preview(df: DataFrame, path: str, n: int = 10, mode: str = "errorifex
     preview as it was written, typed as in the file.
     """
     preview = flatten_nested(df.limit(n))
-    preview.write.mode(mode).option("header", "true").csv(path)
-    return preview.sparkSession.read.schema(preview.schema).option("header", "true").csv(path)
+    write_csv(preview, path, mode)
+    return read_csv(preview.sparkSession, path, preview.schema, line_breaks=True)

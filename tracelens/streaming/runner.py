@@ -68,7 +68,10 @@ def run_complete(df: DataFrame, sink_path: str, checkpoint: str, available_now:
 
 
 def read_complete(spark: SparkSession, sink_path: str, schema: T.StructType) -> DataFrame:
-    """The newest complete result stored by :func:`run_complete`."""
+    """The newest complete result stored by :func:`run_complete`; without one yet, an empty table."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(sink_path)
+    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        return spark.createDataFrame([], schema)
     extra = [T.StructField("batch", T.LongType()), T.StructField("attempt", T.StringType())]
     stored = spark.read.schema(T.StructType(schema.fields + extra)).parquet(sink_path)
     newest = stored.agg(F.max("batch")).scalar()
