@@ -161,18 +161,19 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     sets = shingle_sets(docs.select("doc_id", "text").join(posted, "doc_id", "left_semi")).checkpoint()
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        return near_pairs(matching(pairs.distinct(), near_classes), sets).checkpoint()
+        return near_pairs(pairs, sets).checkpoint()
 
     popularity = Window.partitionBy("id")
     long = (posts.withColumn("typical", F.sum("list_size").over(popularity))
             .where(F.col("list_size") > SHORT_LIST).checkpoint())
     components = connected_components(
-        confirmed(short_list_candidates(posts).union(typical_member_candidates(long))))
+        confirmed(matching(short_list_candidates(posts).union(typical_member_candidates(long)).distinct(), near_classes)))
     for turn in range(1, FURTHER_ROUNDS + 1):
         outside = outside_largest(long, components).checkpoint()
         if outside.isEmpty():
             break
-        found = confirmed(further_candidates(long, outside, turn))
+        # Partners within one group nearly all agree on enough coordinates, so their sets are compared at once.
+        found = confirmed(further_candidates(long, outside, turn).distinct())
         known = components.select(F.col("id").alias("b"), F.col("component").alias("a"))
         ends = [known.toDF(end, f"__{end}") for end in ("a", "b")]
         new = (found.join(ends[0], "a", "left").join(ends[1], "b", "left")
