@@ -118,23 +118,35 @@ def test_empty_inputs_do_not_raise(spark):
         df.collect()
 
 
-def test_current_state_merges_are_idempotent(spark):
-    me = table(spark, "machine_events", ["time", "machine_id", "event_type", "cpus", "memory"],
-               [(0, 1, 0, 0.5, 0.25), (10, 1, 1, None, None), (0, 2, 0, 0.25, None), (5, 2, 2, 0.5, 0.5)])
-    once = machines.merge_machine_state(None, me)
-    twice = machines.merge_machine_state(once, me)
-    assert_same_rows(twice.collect(), once.collect())
-    assert_same_rows(once.collect(), [(1, "down", 10, 0.5, 0.25, 2), (2, "up", 5, 0.5, 0.5, 2)])
-    ma = table(spark, "machine_attributes",
-               ["time", "machine_id", "attribute_name", "attribute_value", "attribute_deleted"],
-               [(0, 1, "a", "x", False), (5, 1, "a", None, True), (0, 1, "b", "y", False),
-                (3, 2, "a", "z", False), (3, 2, "a", "w", False)])
-    old = table(spark, "machine_attributes", ["machine_id", "attribute_name", "attribute_value", "time"],
-                [(1, "a", "old", 0), (9, "c", "kept", 0)]).select(
-        "machine_id", "attribute_name", "attribute_value", F.col("time").alias("updated_at"))
-    merged = machines.merge_machine_attributes(old, ma)
-    assert_same_rows(merged.collect(), [(1, "b", "y", 0), (2, "a", "z", 3), (9, "c", "kept", 0)])
-    assert_same_rows(machines.merge_machine_attributes(merged, ma).collect(), merged.collect())
+def _merge_in_turn(add, pieces):
+    known = None
+    for piece in pieces:
+        known = add(known, piece)
+    return known
+
+
+def test_machine_state_of_a_log_in_pieces(spark):
+    columns = ["time", "machine_id", "event_type", "cpus", "memory"]
+    rows = [(0, 1, 0, 0.5, 0.25), (10, 1, 1, None, None), (0, 2, 0, 0.25, None), (5, 2, 2, 0.5, 0.5),
+            (5, 2, 2, 0.5, 0.5), (10, 1, 0, None, 0.125), (20, 3, 1, None, None)]
+    expected = [(1, "down", 10, 0.5, 0.125, 3), (2, "up", 5, 0.5, 0.5, 3), (3, "down", 20, None, None, 1)]
+    first, second, third = (table(spark, "machine_events", columns, part) for part in (rows[:1], rows[1:5], rows[5:]))
+    for pieces in ([first, second, third], [third, second, first], [second, first, second, third, first]):
+        merged = machines.machine_current_state(_merge_in_turn(machines.add_machine_events, pieces))
+        assert_same_rows(merged.collect(), expected)
+    assert_same_rows(machines.machine_current_state(table(spark, "machine_events", columns, rows)).collect(), expected)
+
+
+def test_attributes_of_a_log_in_pieces(spark):
+    columns = ["time", "machine_id", "attribute_name", "attribute_value", "attribute_deleted"]
+    rows = [(0, 1, "a", "x", False), (0, 1, "b", "y", False), (5, 1, "a", None, True), (5, 1, "a", "v", False),
+            (3, 2, "a", "z", False), (3, 2, "a", "w", None), (4, 3, "c", None, False)]
+    expected = [(1, "b", "y", 0), (2, "a", "z", 3), (3, "c", None, 4)]
+    first, second, third = (table(spark, "machine_attributes", columns, part) for part in (rows[:2], rows[2:3], rows[3:]))
+    for pieces in ([first, second, third], [third, second, first], [second, first, second, third, first]):
+        merged = machines.machine_attribute_current(_merge_in_turn(machines.add_attribute_changes, pieces))
+        assert_same_rows(merged.collect(), expected)
+    assert_same_rows(machines.machine_attribute_current(table(spark, "machine_attributes", columns, rows)).collect(), expected)
 
 
 def test_large_group_of_copies(spark):

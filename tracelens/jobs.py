@@ -87,28 +87,32 @@ def machine_state_intervals(spark, trace_dir):
     return machines.machine_state_intervals(_t(spark, trace_dir, "machine_events"))
 
 
-def _current_version(spark, table_dir):
-    latest = latest_version(spark, table_dir) if table_dir else None
-    return spark.read.parquet(latest) if latest else None
+def _merged_table(spark, name, table_dir, add, piece, current):
+    """Add ``piece`` to the log stored in ``table_dir`` and store the table that follows from it.
+
+    Both are kept as versions, below ``log`` and ``current``.
+    """
+    root = table_dir or fresh_dir(spark, name)
+    latest = latest_version(spark, f"{root}/log")
+    log = _table_result(spark, add(spark.read.parquet(latest) if latest else None, piece), name, f"{root}/log")
+    return _table_result(spark, current(log), name, f"{root}/current")
 
 
 def machine_current_state(spark, trace_dir, table_dir=None):
-    """Merge the machines' current state into a machine table keyed by machine_id.
+    """Merge machine events into a machine table keyed by machine_id.
 
-    ``table_dir`` holds the table as version folders: the newest version is
-    read, new machines are inserted and changed ones updated, and the result
-    becomes the next version.  Without ``table_dir`` a new table is created.
+    ``table_dir`` keeps the table between runs: new machines are inserted and
+    changed ones updated.  A log may arrive in pieces, in any order and more
+    than once.  Without ``table_dir`` a new table is created.
     """
-    events = _t(spark, trace_dir, "machine_events")
-    merged = machines.merge_machine_state(_current_version(spark, table_dir), events)
-    return _table_result(spark, merged, "machine_current_state", table_dir)
+    return _merged_table(spark, "machine_current_state", table_dir, machines.add_machine_events,
+                         _t(spark, trace_dir, "machine_events"), machines.machine_current_state)
 
 
 def machine_attribute_current(spark, trace_dir, table_dir=None):
-    """Merge current machine attributes into a keyed table (versioned as above), dropping deleted ones."""
-    log = _t(spark, trace_dir, "machine_attributes")
-    merged = machines.merge_machine_attributes(_current_version(spark, table_dir), log)
-    return _table_result(spark, merged, "machine_attribute_current", table_dir)
+    """Merge attribute changes into a table of current values (kept as above), dropping deleted ones."""
+    return _merged_table(spark, "machine_attribute_current", table_dir, machines.add_attribute_changes,
+                         _t(spark, trace_dir, "machine_attributes"), machines.machine_attribute_current)
 
 
 def machine_uptime_share(spark, trace_dir):

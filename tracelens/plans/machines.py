@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tracelens.functions.expressions import percent
 from tracelens.operators.sequence import state_intervals, transitions
-from tracelens.operators.state import upsert
 
 ORDER = ("time", "event_type", "cpus")
 REMOVED, ADDED = 1, 0
@@ -143,15 +142,17 @@ def machine_current_state(machine_events: DataFrame) -> DataFrame:
     The latest row (in the machine order) decides the state: 'down' after a
     removal, else 'up'.  cpus and memory come from the latest row carrying
     each.  Computed with max-by aggregates, so it combines map-side and a
-    machine with a very long log costs no more than any other.
+    machine with a very long log costs no more than any other.  Also takes a
+    log joined by :func:`add_machine_events`.
     """
     order = F.struct("time", "event_type", "cpus")
+    events = F.sum("copies") if "copies" in machine_events.columns else F.count(F.lit(1))
     return (machine_events.groupBy("machine_id").agg(
         F.max(order).alias("last"),
         F.max_by("cpus", F.when(F.col("cpus").isNotNull(), order)).alias("cpus"),
         F.max_by("memory", F.when(F.col("memory").isNotNull(),
                                   F.struct("time", "event_type", "cpus", "memory"))).alias("memory"),
-        F.count(F.lit(1)).alias("event_count"))
+        events.alias("event_count"))
         .select("machine_id",
                 F.when(F.col("last.event_type") == REMOVED, "down").otherwise("up").alias("state"),
                 F.col("last.time").alias("last_event_time"), "cpus", "memory", "event_count"))
@@ -180,9 +181,19 @@ WHERE o.rn = 1
 """
 
 
-def merge_machine_state(existing: DataFrame | None, machine_events: DataFrame) -> DataFrame:
-    """Upsert the current state computed from ``machine_events`` into a machine table."""
-    return upsert(existing, machine_current_state(machine_events), ["machine_id"])
+def add_machine_events(known: DataFrame | None, machine_events: DataFrame) -> DataFrame:
+    """Add a piece of the machine log to the rows ``known`` from earlier pieces.
+
+    Returns distinct rows with the number of their copies.  Pieces may come in
+    any order, overlap and be repeated: a row known from several pieces keeps
+    its largest number of copies, so only copies of one row that are spread
+    over pieces count as the same event.
+    """
+    row = ["machine_id", "time", "event_type", "cpus", "memory"]
+    counted = machine_events.groupBy(*row).agg(F.count(F.lit(1)).alias("copies"))
+    if known is None:
+        return counted
+    return known.unionByName(counted).groupBy(*row).agg(F.max("copies").alias("copies"))
 
 
 def machine_attribute_current(machine_attributes: DataFrame) -> DataFrame:
@@ -213,12 +224,22 @@ HAVING NOT bool_or(coalesce(attribute_deleted, false))
 """
 
 
-def merge_machine_attributes(existing: DataFrame | None, machine_attributes: DataFrame) -> DataFrame:
-    """Merge the current attributes into a keyed table, deleting removed attributes."""
-    keys = ["machine_id", "attribute_name"]
-    current = machine_attribute_current(machine_attributes)
-    touched = machine_attributes.select(*keys).distinct()
-    return upsert(existing, current, keys, deleted_keys=touched)
+def add_attribute_changes(known: DataFrame | None, machine_attributes: DataFrame) -> DataFrame:
+    """Add a piece of the attribute change log to what is ``known`` from earlier pieces.
+
+    Returns the latest change of every (machine, attribute), deletions
+    included, in the columns of the log.  A deleted attribute thus stays
+    deleted when an older piece follows; order and repetition of pieces do
+    not matter.
+    """
+    columns = ["machine_id", "attribute_name", "time", "attribute_value", "attribute_deleted"]
+    changes = machine_attributes.select(*columns)
+    if known is not None:
+        changes = known.select(*columns).unionByName(changes)
+    return (changes.groupBy("machine_id", "attribute_name").agg(
+        F.max(F.struct("time", "attribute_value")).alias("latest"),
+        F.max(F.struct("time", "attribute_deleted")).alias("deletion"))
+        .select("machine_id", "attribute_name", "latest.time", "latest.attribute_value", "deletion.attribute_deleted"))
 
 
 def machine_attribute_coverage(machine_attributes: DataFrame) -> DataFrame:
