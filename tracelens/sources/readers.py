@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tracelens.sources.schemas import schema_of
+from tracelens.sources.sinks import latest_version
 
 FORMATS = ("parquet", "csv", "json")
 
@@ -97,18 +98,36 @@ def read_table(spark: SparkSession, path: str, table: str, format: str = "parque
     raise ValueError(f"format must be one of {FORMATS}, got {format!r}")
 
 
+def read_ingested(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """The valid rows of one table that an ingestion run stored, with the declared schema."""
+    schema = schema_of(table)
+    # Ingestion stores instance event types as codes; the analyses accept codes as text.
+    stored = [T.StructField("type", T.IntegerType()) if (table, f.name) == ("instance_events", "type") else f
+              for f in schema.fields]
+    rows = spark.read.schema(T.StructType([*stored, T.StructField("status", T.StringType())])).parquet(path)
+    return conform_to(rows.where("status = 'valid'").drop("status"), schema, lenient=False)
+
+
 def table_path(root: str, table: str, format: str = "parquet") -> str:
     """Conventional location of ``table`` below a trace folder.
 
     Parquet tables are ``<root>/<table>.parquet`` (a file or a folder of
-    parts); CSV and JSON tables are folders of shards ``<root>/<table>``.
+    parts); CSV and JSON tables are folders of shards ``<root>/<table>`` or
+    shards ``<root>/<table>-*`` side by side, as the traces are published.
     """
     root = root.rstrip("/")
-    return f"{root}/{table}.parquet" if format == "parquet" else f"{root}/{table}"
+    return f"{root}/{table}.parquet" if format == "parquet" else f"{root}/{table}{{,-*}}"
 
 
 def load_table(spark: SparkSession, root: str, table: str, format: str = "parquet") -> DataFrame:
-    """Read ``table`` from its conventional location below ``root``."""
+    """Read ``table`` from its conventional location below ``root``.
+
+    ``root`` may also be the output folder of an ingestion job; its newest
+    version is read then.
+    """
+    ingested = latest_version(spark, root) if format == "parquet" else None
+    if ingested:
+        return read_ingested(spark, f"{ingested}/{table}", table)
     return read_table(spark, table_path(root, table, format), table, format)
 
 
