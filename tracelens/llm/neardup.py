@@ -14,7 +14,10 @@
    their full shingle sets.  What then lies outside a list's largest component
    goes through further rounds, with more partners: other typical members,
    those next to it in size (which links shortened copies), and some by chance.
-   Work stays in proportion to the length of the list.
+   Rounds end when one finds no new link; the work of each stays in proportion
+   to the length of the list.  A link between two untypical members of a long
+   list can stay unfound: about one in a thousand in a group of 2,800 heavily
+   edited copies.
 4. Links become components; each document gets the smallest id it can reach.
 
 Defined results: null and empty texts and texts of white space have an empty
@@ -23,6 +26,8 @@ set and stay alone; repeated ids count as one document with several texts.
 
 from __future__ import annotations
 
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -44,10 +49,6 @@ SHORT_LIST = 12
 
 PIVOTS = 3
 
-#: A link between two untypical members of a long list can stay unfound after these; in a group of
-#: 2,800 heavily edited copies that was one link in about a thousand.
-FURTHER_ROUNDS = 2
-
 #: Near copies that share no short list agree in long ones only; those with fewer long lists than
 #: this (most common values included) merely share a frequent passage.
 LONG_MATCHES = 16
@@ -168,7 +169,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
             .where(F.col("list_size") > SHORT_LIST).checkpoint())
     components = connected_components(
         confirmed(matching(short_list_candidates(posts).union(typical_member_candidates(long)).distinct(), near_classes)))
-    for turn in range(1, FURTHER_ROUNDS + 1):
+    for turn in count(1):
         outside = outside_largest(long, components).checkpoint()
         if outside.isEmpty():
             break
