@@ -70,6 +70,16 @@ def test_large_groups_are_linked_through_their_typical_member(spark):
     assert {r.component_id for r in found if r.doc_id >= 160} == {160}
 
 
+def test_near_copies_are_found_among_texts_of_one_template(spark):
+    generator = random.Random(3)
+    template, rows = made_up_words(generator, 118), []
+    for i in range(300):
+        own = made_up_words(generator, 22)
+        rows += [(i, " ".join(template + own)), (i + 300, " ".join(template + own[:5] + made_up_words(generator, 17)))]
+    found = neardup.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i % 300 for i in range(600)}
+
+
 @pytest.mark.parametrize("common", [500, 1])
 def test_repeated_passages_equal_brute_force(docs, monkeypatch, common):
     monkeypatch.setattr(phrases, "COMMON_ANCHOR", common)

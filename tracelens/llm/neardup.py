@@ -12,13 +12,12 @@
    member is paired with the most typical one, which edited copies of one text
    have in common.  Pairs that agree on enough coordinates are confirmed on
    their full shingle sets.  What then lies outside a list's largest component
-   goes through further rounds, with more partners: other typical members,
-   those next to it in size (which links shortened copies), and some by chance.
-   Rounds end when one finds no new link; the work of each stays in proportion
-   to the length of the list.  A link between two untypical members of a long
-   list can stay unfound: about one in a thousand in a group of 2,800 heavily
-   edited copies.
-4. Links become components; each document gets the smallest id it can reach.
+   meets more partners: other typical members, those next to it in size (which
+   links shortened copies), and some by chance.
+4. Whatever links the chosen partners left unfound are found by an exact join:
+   members of different components meet on the rarest shingles of their full
+   sets, of which near copies must share one.
+5. Links become components; each document gets the smallest id it can reach.
 
 Defined results: null and empty texts and texts of white space have an empty
 set and stay alone; repeated ids count as one document with several texts.
@@ -26,8 +25,6 @@ set and stay alone; repeated ids count as one document with several texts.
 
 from __future__ import annotations
 
-from itertools import count
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -49,10 +46,6 @@ SHORT_LIST = 12
 
 PIVOTS = 3
 
-#: Near copies that share no short list agree in long ones only; those with fewer long lists than
-#: this (most common values included) merely share a frequent passage.
-LONG_MATCHES = 16
-
 
 def signature_table(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles, two keys that are equal for equal sets, and the signature's (coordinate, value) pairs."""
@@ -110,12 +103,12 @@ def typical_member_candidates(long: DataFrame) -> DataFrame:
             .select(*_ordered("id", "id_2")))
 
 
-def further_candidates(long: DataFrame, outside: DataFrame, turn: int) -> DataFrame:
-    """A few partners for members outside their list's largest component; ``turn`` varies those found by chance."""
-    slot = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(PIVOTS)).alias("slot")
+def further_candidates(long: DataFrame, outside: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
+    """A few partners for members outside their list's largest component."""
+    slot = F.pmod(F.xxhash64("id"), F.lit(PIVOTS)).alias("slot")
     typical = outside.groupBy("posted", slot).agg(F.max(F.struct("typical", "id", "n_shingles")).alias("p"))
     chance = long.groupBy("posted", slot).agg(
-        F.min(F.struct(F.xxhash64("id", F.lit(-turn)).alias("h"), "id", "n_shingles")).alias("p"))
+        F.min(F.struct(F.xxhash64("id", F.lit(1)).alias("h"), "id", "n_shingles")).alias("p"))
     pivots = typical.select("posted", "p.id", "p.n_shingles").union(chance.select("posted", "p.id", "p.n_shingles"))
     star = (outside.join(pivots.toDF("posted", "id_2", "n_2"), "posted")
             .where((F.col("id") != F.col("id_2")) & _similar_size("n_shingles", "n_2")))
@@ -126,7 +119,7 @@ def further_candidates(long: DataFrame, outside: DataFrame, turn: int) -> DataFr
             .select("id", "n_shingles", F.explode("near").alias("p"))
             .where(F.col("p").isNotNull() & _similar_size("n_shingles", "p.n_shingles")))
     return star.select(*_ordered("id", "id_2")).union(near.select("id", F.col("p.id").alias("id_2")).select(
-        *_ordered("id", "id_2")))
+        *_ordered("id", "id_2"))).distinct()
 
 
 def outside_largest(long: DataFrame, components: DataFrame) -> DataFrame:
@@ -135,9 +128,42 @@ def outside_largest(long: DataFrame, components: DataFrame) -> DataFrame:
     sizes = placed.groupBy("posted", "component").agg(F.count("*").alias("size"))
     largest = (sizes.groupBy("posted").agg(F.max(F.struct("size", "component")).alias("top"), F.count("*").alias("parts"))
                .where("parts > 1").select("posted", F.col("top.component").alias("main")))
-    return (placed.join(largest, "posted").where("component <> main").select(*long.columns)
-            .withColumn("lists", F.count("*").over(Window.partitionBy("id")))
-            .where(F.col("lists") >= LONG_MATCHES - MIN_MATCHES + 1).drop("lists"))
+    return placed.join(largest, "posted").where("component <> main").select(*long.columns)
+
+
+def remaining_candidates(long: DataFrame, outside: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs across components that include every near copy of a member in ``outside``.
+
+    Shingles are ordered by how many sets have them, those of one component only
+    first.  Near copies have 3/7 of their summed sizes in common, so the first
+    common shingle has at least that many places from its own to the end of
+    either set: it is within the first seventh of the smaller set and the first
+    quarter of the larger one.
+    """
+    apart = outside.select("id").distinct().withColumn("apart", F.lit(True))
+    involved = long.join(outside.select("posted").distinct(), "posted", "left_semi").select("id").distinct()
+    shingles = (sets.withColumnRenamed("doc_id", "id").join(involved, "id", "left_semi")
+                .join(components, "id", "left").join(apart, "id", "left")
+                .select("id", F.xxhash64("shingles").alias("version"), F.size("shingles").alias("n"),
+                        F.coalesce("component", "id").alias("component"), F.coalesce("apart", F.lit(False)).alias("apart"),
+                        F.explode("shingles").alias("shingle")))
+    across = (shingles.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                              F.count("*").alias("texts")).where("low < high").select("shingle", "texts"))
+    own = Window.partitionBy("id", "version")
+    larger = (shingles.join(across, "shingle")
+              .withColumn("place", F.row_number().over(own.orderBy("texts", "shingle")) + F.col("n")
+                          - F.count("*").over(own))
+              .where("place <= floor(n / 4) + 1").withColumn("rest", F.col("n") - F.col("place") + 1)
+              .select("shingle", "id", "n", "component", "apart", "place", "rest").checkpoint())
+    smaller = larger.where("place <= floor(n / 7) + 1")
+    names = ["shingle", "id_2", "n_2", "component_2", "apart_2", "place_2", "rest_2"]
+
+    def meet(small: DataFrame, large: DataFrame) -> DataFrame:
+        return (small.join(large.toDF(*names), "shingle")
+                .where("component <> component_2 and (n < n_2 or n = n_2 and id < id_2)"
+                       " and 7 * least(rest, rest_2) >= 3 * (n + n_2)").select(*_ordered("id", "id_2")))
+
+    return meet(smaller.where("apart"), larger).union(meet(smaller.where("not apart"), larger.where("apart"))).distinct()
 
 
 def matching(pairs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -169,19 +195,14 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
             .where(F.col("list_size") > SHORT_LIST).checkpoint())
     components = connected_components(
         confirmed(matching(short_list_candidates(posts).union(typical_member_candidates(long)).distinct(), near_classes)))
-    for turn in count(1):
+    # Chosen partners join most of a group with few pairs; the exact join finds every link they leave.
+    for candidates in (further_candidates, remaining_candidates):
         outside = outside_largest(long, components).checkpoint()
         if outside.isEmpty():
             break
-        # Partners within one group nearly all agree on enough coordinates, so their sets are compared at once.
-        found = confirmed(further_candidates(long, outside, turn).distinct())
-        known = components.select(F.col("id").alias("b"), F.col("component").alias("a"))
-        ends = [known.toDF(end, f"__{end}") for end in ("a", "b")]
-        new = (found.join(ends[0], "a", "left").join(ends[1], "b", "left")
-               .where(F.coalesce("__a", "a") != F.coalesce("__b", "b")).select("a", "b").checkpoint())
-        if new.isEmpty():
-            break
-        components = connected_components(new.union(known.select("a", "b")))
+        found = confirmed(candidates(long, outside, components, sets))
+        known = components.select(F.col("component").alias("a"), F.col("id").alias("b"))
+        components = connected_components(found.union(known))
 
     grouped = members.select("doc_id", "n_shingles", "id").join(components, "id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "id").alias("component_id"))
