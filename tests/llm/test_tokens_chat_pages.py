@@ -94,3 +94,13 @@ def test_pages_lose_their_site_template(spark):
     assert texts == ({(i, f"Text & more {i}\nsecond line") for i in range(6)} | {(10 + i, "Copied\ntext") for i in range(8)}
                      | {(20, ""), (21, ""), (22, "ab\nc d\ne\nf"), (22, "a")})
     assert not re.search("teaser", str(texts))
+
+
+def test_recurring_parts_of_articles_and_of_few_pages_stay(spark):
+    # Made-up pages: a table inside articles, and a text that 6 of a site's 80 pages have.
+    rows = [(i, f"http://a.example/{i}", f"<article><p>Own {i}</p><div>Same table</div></article>") for i in range(8)]
+    rows += [(i, f"http://b.example/{i}", f"<h1>Title {i}</h1>" + "<div>Shared report</div>" * (i < 106))
+             for i in range(100, 180)]
+    found = extraction.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    texts = {r.page_id: r.text for r in found}
+    assert texts[3] == "Own 3\nSame table" and texts[103] == "Title 103\nShared report"

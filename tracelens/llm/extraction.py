@@ -3,8 +3,9 @@
 1. Every page is read into its element tree.  Containers that a template could
    fill (everything but running text) are hashed with all they contain.
 2. Spark counts, per host, under how many different page texts each subtree
-   occurs.  One that recurs under many is part of the site, not of a page;
-   copies of a page do not count, so a copied article is never taken for one.
+   occurs.  One that recurs under a good share of them is part of the site, not
+   of a page.  Copies of a page do not count, and what stands inside an article
+   or main element is never taken for a template.
 3. Pages are read again without the recurring subtrees, without parts that
    their tag or class marks as menus, adverts, forms or comments, and outside
    running text.  What is left becomes one line per block.
@@ -22,15 +23,19 @@ from collections.abc import Iterator
 from html import unescape
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from tracelens.llm.compression import pack, packed_slices, release
 from tracelens.llm.words import derive
 
-#: A subtree belongs to the site from this many different pages.
+#: A subtree belongs to the site from this many different pages, if they are this share of its host's.
 TEMPLATE_PAGES = 5
+TEMPLATE_SHARE = 0.1
+
+#: Stands for the page itself among its subtrees, to count the pages of a host.
+_PAGE = 0
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S)
 
@@ -145,7 +150,7 @@ def _blocks(page: str, elements: list[_Element], texts: list, templates: set[int
 
 
 def _may_be_template(element: _Element) -> bool:
-    return not (element.tag in _INLINE or element.tag in _FLOW or element.tag in _MAIN or element.tag in _ROOT)
+    return not (element.main or element.tag in _INLINE or element.tag in _FLOW or element.tag in _ROOT)
 
 
 def _host(url: str):
@@ -162,8 +167,8 @@ def site_templates(pages: DataFrame) -> DataFrame:
             # Parts dropped for their tag or class need no count; nor does what lies inside them.
             for element in elements:
                 element.dropped = element.dropped or bool(element.parent and element.parent.dropped)
-            subtrees.append(list({_subtree(page, e) for e in elements if _may_be_template(e)
-                                  and not (e.parent and e.parent.dropped)}))
+            subtrees.append([_PAGE, *{_subtree(page, e) for e in elements if _may_be_template(e)
+                                      and not (e.parent and e.parent.dropped)}])
             text = _blocks(page, elements, texts, set())
             contexts.append(int.from_bytes(hashlib.blake2b(text.encode(), digest_size=8).digest(), "little",
                                            signed=True))
@@ -177,8 +182,11 @@ def site_templates(pages: DataFrame) -> DataFrame:
     found = (derive(pages.withColumn("host", _host("url")), "html", ["page_id", "host"], fields, compute)
              .select("page_id", "host", "version", "context", F.explode("subtrees").alias("subtree")))
     recurring = (found.select("host", "subtree", "context").distinct().groupBy("host", "subtree")
-                 .agg(F.count("*").alias("pages")).where(F.col("pages") >= TEMPLATE_PAGES))
-    return (found.join(recurring, ["host", "subtree"]).groupBy("page_id", "host", "version")
+                 .agg(F.count("*").alias("pages")).where(F.col("pages") >= TEMPLATE_PAGES)
+                 .withColumn("all_pages", F.max(F.when(F.col("subtree") == _PAGE, F.col("pages"))).over(
+                     Window.partitionBy("host")))
+                 .where((F.col("subtree") != _PAGE) & (F.col("pages") >= TEMPLATE_SHARE * F.col("all_pages"))))
+    return (found.where(F.col("subtree") != _PAGE).join(recurring, ["host", "subtree"]).groupBy("page_id", "host", "version")
             .agg(F.collect_set("subtree").alias("__templates")))
 
 
