@@ -161,6 +161,19 @@ def test_pseudonyms_keep_format_links_and_clean_texts(spark):
     assert [found[i].text for i in (3, 4, 5, 6)] == ["clean text.", None, "", "on 1999-02-30"]
 
 
+def test_pseudonyms_cover_international_layouts(spark):
+    # Made-up or published sample values.
+    values = ["+44 20 7946 0958", "+33 6 12 34 56 78", "030 12345678", "02.03.1984", "03/14/1987",
+              "DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "GB29 NWBK 6016 1331 9268 19"]
+    rows = spark.createDataFrame([(i, f"see {v}, thanks") for i, v in enumerate(values)], "doc_id long, text string")
+    found = {r.doc_id: r.text[4:-8] for r in pseudonymise(rows, "key").collect()}
+    for i, value in enumerate(values):
+        assert found[i] != value and re.sub(r"\d", "0", found[i]) == re.sub(r"\d", "0", value)
+    assert found[5] == found[6].replace(" ", "")
+    for iban in (found[5], found[7].replace(" ", "")):
+        assert int("".join(str(int(c, 36)) for c in iban[4:] + iban[:4])) % 97 == 1
+
+
 def test_operators_accept_an_empty_table(docs):
     none = docs.limit(0)
     for operator in (neardup.near_duplicate_groups, phrases.remove_repeated_passages, cleaning.clean_by_lines,

@@ -28,7 +28,17 @@ SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 DATE = r"(?<![\d-])(?:19|20)\d{2}-\d{2}-\d{2}(?![\d-])"
 ACCOUNT = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
 
-ANY = "|".join((EMAIL, TOKEN, ADDRESS, DATE, SOCIAL, PHONE, ACCOUNT))
+#: Day, month and year, or month first where the day cannot be.
+DAY_FIRST = r"(?<![\d./-])\d{1,2}(?:\.\d{1,2}\.|/\d{1,2}/|-\d{1,2}-)(?:19|20)\d{2}(?!\d|[./-]\d)"
+
+#: With a country code, or with a leading zero and an area code or pairs of digits.
+WORLD_PHONE = (r"(?<![\d+])(?:\+[1-9](?:[ ./-]?\(?\d\)?){7,14}|0\d{2,4}[ /-]\d{6,8}|0\d(?:[ .]\d{2}){4})(?!\d)")
+
+#: International bank account number, in one piece or in groups of four.
+IBAN = (r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2} ?[0-9A-Z]{4}(?: ?(?=[A-Z]{0,3}\d)[0-9A-Z]{4}){1,6}(?: ?\d{1,3})?"
+        r"(?![\p{L}\p{N}])")
+
+ANY = "|".join((EMAIL, TOKEN, IBAN, ADDRESS, DATE, DAY_FIRST, SOCIAL, PHONE, WORLD_PHONE, ACCOUNT))
 
 ROUNDS = 8
 
@@ -105,6 +115,34 @@ def _phone(key: str, value: Column) -> Column:
     return _refill(value, F.concat(code, permute_digits(key, "phone", F.substring(digits, -10, 10))))
 
 
+def _world_phone(key: str, value: Column) -> Column:
+    """The country code, or the leading zero, stays."""
+    digits = _digits(value)
+    code = F.when(~value.startswith("+") | digits.rlike("^[17]"), 1).otherwise(2)
+    kept = F.greatest(code, F.length(digits) - 10)
+    rest = digits.substr(kept + 1, F.length(digits) - kept)
+    return _refill(value, F.concat(digits.substr(F.lit(1), kept), permute_digits(key, "phone", rest)))
+
+
+def iban_check(country: Column, account: Column) -> Column:
+    """The check number, 2 to 98, of an international bank account number."""
+    signs = F.filter(F.split(F.concat(account, country, F.lit("00")), ""), lambda c: c != "")
+    return 98 - F.aggregate(signs, F.lit(0), lambda a, c: F.when(
+        c.rlike("[0-9]"), (a * 10 + c.try_cast("int")) % 97).otherwise((a * 100 + F.ascii(c) - 55) % 97))
+
+
+def _iban(key: str, value: Column) -> Column:
+    """Country and letters stay; a right check number becomes the right one of the new account, a wrong one a wrong one."""
+    country, given = F.substring(value, 1, 2), F.substring(value, 3, 2)
+    account = F.regexp_replace(value.substr(F.lit(5), F.length(value)), " ", "")
+    off = given.try_cast("int") - iban_check(country, account)
+    moved = F.transform(F.array(permute_digits(key, "iban", _digits(account))), lambda d: F.struct(
+        d.alias("digits"), iban_check(country, _refill(account, d)).alias("check")))
+    new = F.transform(moved, lambda m: _refill(value, F.concat(
+        F.lpad((2 + F.pmod(m["check"] - 2 + off, F.lit(97))).cast("string"), 2, "0"), m["digits"])))[0]
+    return F.when((off == 0) | (F.length(_digits(value)) >= 13), new).otherwise(value)
+
+
 def _address(key: str, value: Column) -> Column:
     octets = F.transform(F.split(value, r"\."), lambda x: x.cast("int"))
     size = F.lit(1 << 16)
@@ -124,6 +162,19 @@ def _date(key: str, value: Column) -> Column:
         F.date_format(F.date_add(first, days.cast("int")), "yyyy-MM-dd"))
 
 
+def _day_first(key: str, value: Column) -> Column:
+    parts = F.transform(F.split(value, "[./-]"), lambda x: F.lpad(x, F.greatest(F.length(x), F.lit(2)), "0"))
+    sign = F.regexp_extract(value, "[./-]", 0)
+
+    def moved(day: int, month: int) -> Column:
+        iso = F.concat_ws("-", parts[2], parts[month], parts[day])
+        new = F.transform(F.array(_date(key, iso)), lambda d: F.split(d, "-"))[0]
+        order = (new[2], new[1]) if day == 0 else (new[1], new[2])
+        return F.when(iso.try_cast("date").isNotNull(), F.concat(order[0], sign, order[1], sign, new[0]))
+
+    return F.coalesce(moved(0, 1), moved(1, 0), value)
+
+
 def _email(key: str, value: Column) -> Column:
     return F.concat(F.lit("user-"), F.substring(_digest(key, F.lit("email"), F.lower(value)), 1, 16),
                     F.lit("@mail.invalid"))
@@ -139,9 +190,11 @@ def pseudonym(key: str, value: Column) -> Column:
     """The pseudonym of one value that ``ANY`` has found."""
     whole = lambda pattern: value.rlike(rf"^(?:{pattern})$")
     return (F.when(F.contains(value, F.lit("@")), _email(key, value)).when(whole(TOKEN), _token(key, value))
+            .when(whole(IBAN), _iban(key, value)).when(whole(DAY_FIRST), _day_first(key, value))
             .when(whole(ADDRESS), _address(key, value)).when(whole(DATE), _date(key, value))
             .when(whole(SOCIAL), _refill(value, permute_digits(key, "social", _digits(value))))
-            .when(whole(PHONE), _phone(key, value)).otherwise(_account(key, value)))
+            .when(whole(PHONE), _phone(key, value)).when(whole(WORLD_PHONE), _world_phone(key, value))
+            .otherwise(_account(key, value)))
 
 
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
