@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -126,3 +127,31 @@ def test_csv_stream_reads_like_the_batch_reader(spark, tmp_path):
     want = read_table(spark, str(folder), "task_events", "csv")
     assert got.schema == want.schema
     assert_same_rows(got.collect(), want.collect())
+
+
+def _plain_alerts(rows, hour=3_600_000_000):
+    """Stuck submissions by definition, over (time, job_id, task_index, event_type)."""
+    rows = {r for r in rows if r[0] not in (0, sq.AFTER_TRACE)}
+    latest = max(r[0] for r in rows)
+    return {(j, i, t, t + hour) for t, j, i, kind in rows if kind == 0 and t + hour <= latest and not any(
+        (j, i) == (q, n) and k != 0 and t <= u < t + hour for u, q, n, k in rows)}
+
+
+def test_stuck_tasks_whatever_the_order_of_arrival_and_after_restarts(spark, tmp_path):
+    pick, hour = random.Random(5), 3_600_000_000
+    rows = [(pick.randrange(1, 40) * hour // 4 + pick.choice([0, 0, 1, -1]), pick.randrange(12), pick.randrange(2),
+             pick.choice([0, 0, 1, 4, 8])) for _ in range(150)]
+    rows += rows[:20] + [(0, 1, 0, 0), (sq.AFTER_TRACE, 1, 0, 0), (50, 99, 0, 0), (50 + hour, 98, 0, 0)]
+    pick.shuffle(rows)
+    cols = ["time", "job_id", "task_index", "event_type", "priority"]
+    trace, out = str(tmp_path / "trace"), str(tmp_path / "out")
+    for part in range(4):
+        arrived = rows[:(part + 1) * len(rows) // 4]
+        (table(spark, "task_events", cols, [(*r, 0) for r in rows[part * len(rows) // 4:(part + 1) * len(rows) // 4]])
+         .repartition(2).write.mode("append").parquet(f"{trace}/task_events.parquet"))
+        # every call is a restart from the checkpoint; late events withdraw alerts raised before
+        got = [tuple(r) for r in jobs.stuck_task_alerts(spark, trace, output_dir=out).collect()]
+        assert len(got) == len(set(got)) and set(got) == _plain_alerts(arrived)
+    assert jobs.stuck_task_alerts(spark, trace, output_dir=out).count() == len(got)
+    log = spark.read.parquet(f"{out}/table")
+    assert log.count() == log.distinct().count() > len(got)  # some were withdrawn, none was repeated

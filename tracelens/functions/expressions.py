@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 
 def _c(x: Column | str) -> Column:
@@ -39,3 +40,26 @@ def time_bucket(time: Column | str, width: int) -> Column:
 def grid_cell(value: Column | str, step: float) -> Column:
     """Index of the grid cell of width ``step`` holding ``value`` (floor division)."""
     return F.floor(_c(value) / F.lit(float(step))).cast("bigint")
+
+
+def row_digest(df: DataFrame) -> Column:
+    """A 64-bit hash of every column of a row, in which NULLs count too.
+
+    Added to the columns a job needs, it tells apart rows that differ in the
+    others, so exact copies can be dropped without moving whole rows.
+    """
+    parts: list[Column] = []
+
+    def add(value: Column, kind: DataType) -> None:
+        parts.append(value.isNull())
+        if isinstance(kind, StructType):
+            for field in kind:
+                add(value.getField(field.name), field.dataType)
+            return
+        parts.append(value)
+        if isinstance(kind, ArrayType):
+            parts.extend([F.size(value), F.transform(value, lambda x: x.isNull())])
+
+    for field in df.schema:
+        add(F.col(field.name), field.dataType)
+    return F.xxhash64(*parts)

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracelens.plans import collections, constraints, failures, machines, resources, scheduling
+from tracelens.plans import collections, constraints, failures, machines, resources, scheduling, sizing, utilization
 from tracelens.operators.stats import histogram
 from tracelens.session import checkpoint_root, fresh_dir
 from tracelens.sources import ingest
@@ -25,6 +25,7 @@ from tracelens.sources.readers import load_table, table_path
 from tracelens.sources.schemas import TRACE_2011
 from tracelens.sources.sinks import (
     export_preview, flatten_nested, latest_version, new_version, read_csv, write_csv, write_table)
+from tracelens.streaming import alerts
 from tracelens.streaming import queries as streams
 from tracelens.streaming.runner import read_complete, read_event_stream, run_append, run_complete
 
@@ -545,6 +546,17 @@ def late_event_eviction_rate(spark, trace_dir, output_dir=None, available_now=Tr
     return spark.read.schema(rates.schema).parquet(sink)
 
 
+def stuck_task_alerts(spark, trace_dir, output_dir=None, available_now=True):
+    """Submitted tasks that nothing has happened to for an hour, watched over the task event stream."""
+    sink, ckpt = _stream_dirs(spark, "stuck_task_alerts", output_dir)
+    src = read_event_stream(spark, table_path(trace_dir, "task_events"), "task_events")
+    log = alerts.stuck_task_stream(src)
+    q = run_append(log, sink, ckpt, available_now)
+    if available_now:
+        q.awaitTermination()
+    return alerts.standing_alerts(spark.read.schema(log.schema).parquet(sink))
+
+
 # ---------------------------------------------------------------- models and reports
 
 def eviction_risk_model(spark, trace_dir, output_dir=None):
@@ -648,3 +660,43 @@ def trace_batch_report(spark, trace_dir, output_dir=None, analyses=None, paralle
         report = list(pool.map(run, (analyses or OLDER_TRACE_ANALYSES).items()))
     schema = "analysis string, status string, row_count bigint, output_path string, error string"
     return spark.createDataFrame(report, schema)
+
+
+# ---------------------------------------------------------------- load over time and use of requests
+
+def cluster_utilization_timeline(spark, trace_dir):
+    """CPU and memory in use and in service in every hour of the older trace."""
+    return utilization.cluster_utilization_timeline(_t(spark, trace_dir, "machine_events"),
+                                                    _t(spark, trace_dir, "task_usage"))
+
+
+def machine_load_eviction_correlation(spark, trace_dir):
+    """Whether machines evict more tasks in hours of high load."""
+    return utilization.machine_load_eviction_correlation(*_events_usage(spark, trace_dir))
+
+
+def machine_overcommitment(spark, trace_dir):
+    """The most CPU and memory reserved on each machine at one moment, against its capacity."""
+    return utilization.machine_overcommitment(_t(spark, trace_dir, "task_events"), _t(spark, trace_dir, "machine_events"))
+
+
+def machine_failure_impact(spark, trace_dir):
+    """Instances running on a machine when it failed, those interrupted, and the CPU time lost."""
+    return failures.machine_failure_impact(_t(spark, trace_dir, "machine_events_2019"),
+                                           _t(spark, trace_dir, "instance_usage"),
+                                           _t(spark, trace_dir, "instance_events"))
+
+
+def request_right_sizing(spark, trace_dir):
+    """For every recurring job, the request that covers 95 percent of its tasks, and what it would free."""
+    return sizing.request_right_sizing(_t(spark, trace_dir, "job_events"), *_events_usage(spark, trace_dir))
+
+
+def consumption_concentration(spark, trace_dir):
+    """How far a few huge jobs dominate consumption, in both traces."""
+    return sizing.consumption_concentration(_t(spark, trace_dir, "task_usage"), _t(spark, trace_dir, "instance_usage"))
+
+
+def parent_end_cascade(spark, trace_dir):
+    """What happens to child collections when their parent ends."""
+    return collections.parent_end_cascade(_t(spark, trace_dir, "collection_events"))

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracelens.functions.codes import instance_event_code, instance_event_label, is_label_text
+from tracelens.functions.codes import (
+    EVENT_2019, INSTANCE_EVENT_CODE_SQL, instance_event_code, instance_event_label, is_label_text)
 from tracelens.operators.graph import longest_chain, root_ancestors
 from tracelens.operators.stats import density_grid
 
@@ -96,13 +97,8 @@ def cpu_by_outcome(instance_events: DataFrame, instance_usage: DataFrame,
                               F.sum(F.col("n") * F.col("c")).cast("double")).alias("avg_cpu")))
 
 
-_CODE_SQL = """CASE WHEN regexp_full_match(regexp_replace(type, '^\\s+|\\s+$', '', 'g'), '[0-9]+') THEN TRY_CAST(regexp_replace(type, '^\\s+|\\s+$', '', 'g') AS INTEGER)
-  ELSE CASE upper(regexp_replace(type, '^\\s+|\\s+$', '', 'g')) WHEN 'SUBMIT' THEN 0 WHEN 'QUEUE' THEN 1 WHEN 'ENABLE' THEN 2
-  WHEN 'SCHEDULE' THEN 3 WHEN 'EVICT' THEN 4 WHEN 'FAIL' THEN 5 WHEN 'FINISH' THEN 6 WHEN 'KILL' THEN 7
-  WHEN 'LOST' THEN 8 WHEN 'UPDATE_PENDING' THEN 9 WHEN 'UPDATE_RUNNING' THEN 10 END END"""
-
 CPU_BY_OUTCOME_SQL = f"""
-WITH e AS (SELECT collection_id, instance_index, {_CODE_SQL} AS code FROM instance_events)
+WITH e AS (SELECT collection_id, instance_index, {INSTANCE_EVENT_CODE_SQL} AS code FROM instance_events)
 SELECT CASE e.code WHEN 5 THEN 'FAIL' ELSE 'FINISH' END AS outcome, e.collection_id,
        avg(u.average_usage.cpus) AS avg_cpu
 FROM e JOIN instance_usage u ON e.collection_id = u.collection_id AND e.instance_index = u.instance_index
@@ -110,7 +106,7 @@ WHERE e.code IN (5, 6) GROUP BY 1, 2
 """
 
 CPU_BY_OUTCOME_DEDUPED_SQL = f"""
-WITH e AS (SELECT DISTINCT collection_id, instance_index, {_CODE_SQL} AS code FROM instance_events)
+WITH e AS (SELECT DISTINCT collection_id, instance_index, {INSTANCE_EVENT_CODE_SQL} AS code FROM instance_events)
 SELECT CASE e.code WHEN 5 THEN 'FAIL' ELSE 'FINISH' END AS outcome, e.collection_id,
        avg(u.average_usage.cpus) AS avg_cpu
 FROM e JOIN instance_usage u ON e.collection_id = u.collection_id AND e.instance_index = u.instance_index
@@ -118,7 +114,7 @@ WHERE e.code IN (5, 6) GROUP BY 1, 2
 """
 
 INSTANCE_OUTCOME_COUNTS_SQL = f"""
-WITH e AS (SELECT {_CODE_SQL} AS code,
+WITH e AS (SELECT {INSTANCE_EVENT_CODE_SQL} AS code,
                   NOT regexp_full_match(regexp_replace(type, '^\\s+|\\s+$', '', 'g'), '[0-9]+') AND upper(regexp_replace(type, '^\\s+|\\s+$', '', 'g')) IN
                   ('SUBMIT','QUEUE','ENABLE','SCHEDULE','EVICT','FAIL','FINISH','KILL','LOST',
                    'UPDATE_PENDING','UPDATE_RUNNING') AS is_label
@@ -157,6 +153,11 @@ WHERE r.cpu_request IS NOT NULL AND r.memory_request IS NOT NULL
 """
 
 
+def _latest_parent():
+    """The parent id of a collection's latest row that has one, the greatest of several."""
+    return F.max(F.when(F.col("parent_collection_id").isNotNull(), F.struct("time", "parent_collection_id")))
+
+
 def collection_ancestry_depth(collection_events: DataFrame) -> DataFrame:
     """Root ancestor and depth of every collection along parent links.
 
@@ -164,9 +165,7 @@ def collection_ancestry_depth(collection_events: DataFrame) -> DataFrame:
     (ties: the greatest id).  Links to ids that are not collections of the
     table end the walk.  Collections on or leading into a cycle get NULLs.
     """
-    parents = collection_events.groupBy("collection_id").agg(
-        F.max(F.when(F.col("parent_collection_id").isNotNull(),
-                     F.struct("time", "parent_collection_id"))).alias("p"))
+    parents = collection_events.groupBy("collection_id").agg(_latest_parent().alias("p"))
     links = parents.select(F.col("collection_id").alias("node"),
                            F.col("p.parent_collection_id").alias("parent"))
     walked = root_ancestors(links, "node", "parent")
@@ -187,3 +186,54 @@ def collection_dependency_depth(collection_events: DataFrame) -> DataFrame:
              .join(nodes.select(F.col("node").alias("dep")), "dep", "left_semi"))
     chained = longest_chain(nodes, edges, "node", "dep")
     return chained.select(F.col("node").alias("collection_id"), "dependency_count", "depth")
+
+
+def parent_end_cascade(collection_events: DataFrame, parts: int = 16) -> DataFrame:
+    """What became of the children that still ran when their parent ended.
+
+    Children meet their parent in ``parts`` groups, so that one parent with
+    very many of them does not fill a task; each group sends one row on.
+    """
+    terminal = F.col("type").between(EVENT_2019["EVICT"], EVENT_2019["LOST"])
+    lives = collection_events.groupBy("collection_id").agg(
+        F.min("time").alias("started_at"), F.max(F.when(terminal, F.struct("time", "type"))).alias("end"),
+        _latest_parent().getField("parent_collection_id").alias("parent_id"))
+    children = lives.where(F.col("parent_id") != F.col("collection_id")).select(
+        "parent_id", "started_at", F.col("end").alias("own_end"),
+        F.pmod(F.xxhash64("collection_id"), F.lit(parts)).alias("part"))
+    parents = lives.where(F.col("end").isNotNull()).select(
+        F.col("collection_id").alias("parent_id"), F.col("end.time").alias("ended_at"), F.col("end.type").alias("end_type"),
+        F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(parts - 1).cast("bigint"))).alias("part"))
+    running = (F.col("started_at") <= F.col("ended_at")) & (
+        F.col("own_end").isNull() | (F.col("own_end.time") >= F.col("ended_at")))
+    grouped = children.join(parents, ["parent_id", "part"]).groupBy("parent_id", "part", "ended_at", "end_type").agg(
+        F.count(F.lit(1)).alias("child_count"), F.count_if(running).alias("open_children"),
+        F.count_if(running & (F.col("own_end.type") == EVENT_2019["KILL"])).alias("killed_children"),
+        F.max(F.when(running, F.col("own_end.time"))).alias("last_end"))
+    return grouped.groupBy("parent_id", "ended_at", "end_type").agg(
+        *[F.sum(c).alias(c) for c in ("child_count", "open_children", "killed_children")],
+        ((F.max("last_end") - F.col("ended_at")) / 1_000_000).alias("cleanup_seconds"))
+
+
+PARENT_END_CASCADE_SQL = """
+WITH latest AS (
+  SELECT collection_id, parent_collection_id, row_number() OVER (PARTITION BY collection_id ORDER BY time DESC, parent_collection_id DESC) AS place
+  FROM collection_events WHERE parent_collection_id IS NOT NULL),
+ends AS (
+  SELECT collection_id, time, type, row_number() OVER (PARTITION BY collection_id ORDER BY time DESC, type DESC) AS place
+  FROM collection_events WHERE type BETWEEN 4 AND 8),
+lives AS (
+  SELECT s.collection_id, s.started_at, e.time AS ended_at, e.type AS end_type, l.parent_collection_id AS parent_id
+  FROM (SELECT collection_id, min(time) AS started_at FROM collection_events GROUP BY 1) s
+  LEFT JOIN ends e ON e.collection_id = s.collection_id AND e.place = 1
+  LEFT JOIN latest l ON l.collection_id = s.collection_id AND l.place = 1),
+pairs AS (
+  SELECT p.collection_id AS parent_id, p.ended_at, p.end_type, c.ended_at AS own_end, c.end_type AS own_type,
+         c.started_at <= p.ended_at AND (c.ended_at IS NULL OR c.ended_at >= p.ended_at) AS running
+  FROM lives p JOIN lives c ON c.parent_id = p.collection_id AND c.collection_id <> p.collection_id
+  WHERE p.ended_at IS NOT NULL)
+SELECT parent_id, ended_at, end_type, count(*) AS child_count, count(*) FILTER (WHERE running) AS open_children,
+       count(*) FILTER (WHERE running AND own_type = 7) AS killed_children,
+       (max(own_end) FILTER (WHERE running) - ended_at) / 1000000.0 AS cleanup_seconds
+FROM pairs GROUP BY 1, 2, 3
+"""

@@ -10,8 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracelens.functions.expressions import ratio, time_bucket
-from tracelens.operators.sequence import transitions, with_neighbor
+from tracelens.functions.codes import EVENT_2019, INSTANCE_EVENT_CODE_SQL, instance_event_code
+from tracelens.functions.expressions import ratio, row_digest, time_bucket
+from tracelens.operators.intervals import around_moments
+from tracelens.operators.running import running
+from tracelens.operators.sequence import HOUR_US, transitions, with_neighbor
 from tracelens.operators.stats import approx_quantiles, histogram, top_k
 
 FAILURE, ADD = 2, 1
@@ -149,3 +152,75 @@ SELECT capacity.cpus AS cpus, capacity.memory AS memory, count(DISTINCT machine_
 FROM machine_events_2019 WHERE capacity.cpus IS NOT NULL AND capacity.memory IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+def machine_failure_impact(machine_events_2019: DataFrame, instance_usage: DataFrame,
+                           instance_events: DataFrame) -> DataFrame:
+    """Per failure: the instances running on the machine, those it interrupted, and the CPU time those lost.
+
+    An instance is interrupted if the next end after the failure is anything
+    but a finish.  It loses all CPU time it had used on that machine until then.
+    """
+    instance = ["collection_id", "instance_index"]
+    here = ["machine_id", *instance]
+    failed = failures(machine_events_2019).select("machine_id", F.col("time").alias("failed_at")).distinct()
+    cpus = F.col("average_usage.cpus")
+    usage = (instance_usage.select(*here, "start_time", "end_time", cpus.alias("cpus"), row_digest(instance_usage).alias("__row"))
+             .join(failed.select("machine_id").distinct(), "machine_id", "left_semi").distinct())
+
+    # Instances with a measurement around the failure, and what they used within it up to then.
+    hit = (around_moments(failed, usage, ["machine_id"], "failed_at", "start_time", "end_time")
+           .groupBy(*here, "failed_at").agg(F.sum(F.col("cpus") * (F.col("failed_at") - F.col("start_time"))).alias("current")))
+
+    # Ends and failures on one time line per instance; the least end from a failure on is the next one.
+    code = instance_event_code("type")
+    ends = (instance_events.where(code.between(EVENT_2019["EVICT"], EVENT_2019["LOST"]))
+            .select(*instance, "time", code.alias("code"), F.lit(None).cast("bigint").alias("machine_id")).distinct())
+    asked = hit.select(*instance, F.col("failed_at").alias("time"), F.lit(None).cast("int").alias("code"), "machine_id")
+    next_end = F.when(F.col("code").isNotNull(), F.struct("time", "code"))
+    followed = running(ends.unionByName(asked), instance, "time", {"next_end": ("min", next_end)}, backward=True)
+    interrupted = followed.where(F.col("code").isNull() & (F.col("next_end.code") != EVENT_2019["FINISH"])).select(
+        *here, F.col("time").alias("failed_at"))
+
+    # Measurements that were over by the failure, added up along each instance's stay on the machine.
+    done = F.col("cpus") * (F.col("end_time") - F.col("start_time"))
+    past = usage.where(F.col("end_time") > F.col("start_time")).select(
+        *here, F.col("end_time").alias("time"), done.alias("used"), F.lit(False).alias("asks"))
+    stays = past.join(interrupted.select(*here).distinct(), here, "left_semi").unionByName(
+        interrupted.select(*here, F.col("failed_at").alias("time"), F.lit(None).cast("double").alias("used"),
+                           F.lit(True).alias("asks")))
+    lost = running(stays, here, "time", {"past": ("sum", F.col("used"))}).where("asks").select(
+        *here, F.col("time").alias("failed_at"), "past", F.lit(1).alias("interrupted"))
+
+    per_failure = hit.join(lost, [*here, "failed_at"], "left").groupBy("machine_id", "failed_at").agg(
+        F.count(F.lit(1)).alias("instances_running"), F.count("interrupted").alias("instances_interrupted"),
+        F.sum(F.when(F.col("interrupted") == 1, F.coalesce("past", F.lit(0.0)) + F.coalesce("current", F.lit(0.0)))).alias("lost"))
+    return failed.join(per_failure, ["machine_id", "failed_at"], "left").select(
+        "machine_id", "failed_at", F.coalesce("instances_running", F.lit(0)).alias("instances_running"),
+        F.coalesce("instances_interrupted", F.lit(0)).alias("instances_interrupted"),
+        (F.coalesce("lost", F.lit(0.0)) / HOUR_US).alias("cpu_hours_lost"))
+
+
+MACHINE_FAILURE_IMPACT_SQL = f"""
+WITH failed AS (SELECT DISTINCT machine_id, time AS failed_at FROM machine_events_2019 WHERE type = 2),
+usage AS (SELECT DISTINCT * FROM instance_usage),
+hit AS (
+  SELECT DISTINCT f.machine_id, failed_at, collection_id, instance_index FROM failed f
+  JOIN usage u ON u.machine_id = f.machine_id AND start_time <= failed_at AND failed_at < end_time),
+ends AS (SELECT * FROM (SELECT collection_id, instance_index, time, {INSTANCE_EVENT_CODE_SQL} AS code FROM instance_events) WHERE code BETWEEN 4 AND 8),
+next_end AS (
+  SELECT h.machine_id, failed_at, h.collection_id, h.instance_index, code,
+         row_number() OVER (PARTITION BY h.machine_id, failed_at, h.collection_id, h.instance_index ORDER BY time, code) AS place
+  FROM hit h LEFT JOIN ends e ON h.collection_id = e.collection_id AND h.instance_index = e.instance_index AND time >= failed_at),
+lost AS (
+  SELECT n.machine_id, failed_at, sum(average_usage.cpus * (least(end_time, failed_at) - start_time) / 3600000000.0) AS hours
+  FROM next_end n JOIN usage u ON u.machine_id = n.machine_id AND u.collection_id = n.collection_id AND u.instance_index = n.instance_index
+  WHERE place = 1 AND code <> 6 AND start_time < failed_at GROUP BY 1, 2),
+counts AS (
+  SELECT machine_id, failed_at, count(*) AS running, count(*) FILTER (WHERE code <> 6) AS interrupted
+  FROM next_end WHERE place = 1 GROUP BY 1, 2)
+SELECT f.machine_id, f.failed_at, coalesce(running, 0) AS instances_running, coalesce(interrupted, 0) AS instances_interrupted,
+       coalesce(hours, 0) AS cpu_hours_lost
+FROM failed f LEFT JOIN counts c ON f.machine_id = c.machine_id AND f.failed_at = c.failed_at
+LEFT JOIN lost l ON f.machine_id = l.machine_id AND f.failed_at = l.failed_at
+"""
