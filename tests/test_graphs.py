@@ -116,3 +116,21 @@ def test_dependency_chain_and_cycle(spark):
     got = {r.collection_id: r for r in collections.collection_dependency_depth(ce).collect()}
     assert got[n].depth == n - 1 and got[1].depth == 0 and got[n].dependency_count == 1
     assert got[100].depth is None and got[102].depth is None and got[102].dependency_count == 2
+
+
+def test_long_dependency_chains_halve_every_round(spark, monkeypatch):
+    from tracelens.operators import graph
+
+    steps = []
+    persist = graph._persist_round
+    monkeypatch.setattr(graph, "_persist_round", lambda df: steps.append(1) or persist(df))
+    n = 1000
+    # made-up chain of 1,000 links, every tenth node also waiting for one further back, and a cycle
+    links = [(i, i - 1) for i in range(1, n + 1)] + [(i, i - 7) for i in range(10, n + 1, 10)] + [(2000, 2001), (2001, 2000)]
+    nodes = spark.createDataFrame([(i,) for i in [*range(n + 1), 2000, 2001]], "node long")
+    got = {r.node: r.depth for r in graph.longest_chain(nodes, spark.createDataFrame(links, "node long, dep long")).collect()}
+    assert got == {**{i: i for i in range(n + 1)}, 2000: None, 2001: None}
+    plain = [(i, i - 1) for i in range(1, n + 1)]
+    steps.clear()
+    got = graph.longest_chain(nodes, spark.createDataFrame(plain, "node long, dep long")).where("node = 1000").first()
+    assert got.depth == n and len(steps) <= 2 + 2 * 13

@@ -9,6 +9,7 @@ costs the current round.  Only a row count per round reaches the driver.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,6 +67,10 @@ def root_ancestors(links: DataFrame, node: str = "node", parent: str = "parent")
                         F.when(F.col("done"), F.col("dist")).cast("int").alias("depth"))
 
 
+#: Results of this many rounds are joined into one table, so that no plan grows with their number.
+ROUNDS_KEPT = 12
+
+
 def longest_chain(nodes: DataFrame, edges: DataFrame, node: str = "node", dep: str = "dep") -> DataFrame:
     """Longest dependency chain behind every node of a directed graph.
 
@@ -75,40 +80,52 @@ def longest_chain(nodes: DataFrame, edges: DataFrame, node: str = "node", dep: s
     1 + the largest depth of its dependencies.  Nodes on a cycle, or depending
     on one, never settle and get NULL.
 
-    A bulk form of Kahn's topological order: each round joins only the edges
-    of the nodes settled in the previous round (the frontier), lowers the
-    pending nodes' counts of unsettled dependencies and settles those reaching
-    zero.  Only pending nodes are carried from round to round, so the work of a
-    round shrinks with the graph; the number of rounds is the longest chain
-    plus one.
+    A pending node's depth is the maximum of a number already known and, for
+    each dependency still open, that one's depth plus a distance.  Each round
+    replaces a settled dependency by its depth, and one that itself waits for a
+    single node by that node and the summed distance.  Runs of single
+    dependencies thus halve in every round: a chain of n needs about log2(n)
+    rounds, and beyond that there is at most one round per level of nodes with
+    several open dependencies.  Dependencies are replaced one by one, so their
+    number never grows, and settled nodes leave the rounds.
 
     Returns (node, dependency_count, depth).
     """
-    e = _persist_round(edges.select(F.col(node).alias("n"), F.col(dep).alias("d")).distinct())
-    counts = e.groupBy("n").agg(F.count(F.lit(1)).alias("k"))
-    state = _persist_round(
-        nodes.select(F.col(node).alias("n")).distinct().join(counts, "n", "left")
-        .select("n", F.coalesce("k", F.lit(0)).cast("int").alias("k")))
-    settled = [state.filter(F.col("k") == 0).select("n", "k", F.lit(0).alias("depth"))]
-    frontier = settled[0].select(F.col("n").alias("d"), F.col("depth").alias("dd"))
-    # pending: unsettled dependencies left and the deepest settled one so far
-    pending = state.filter(F.col("k") > 0).select("n", "k", F.col("k").alias("left"), F.lit(0).alias("acc"))
+    links = _persist_round(edges.select(F.col(node).alias("n"), F.col(dep).alias("d")).distinct())
+    known = _persist_round(nodes.select(F.col(node).alias("n")).distinct())
+    # No chain is longer than this; distances around a cycle would double for ever.
+    most = known.count()
+    counts = links.groupBy("n").agg(F.count(F.lit(1)).cast("int").alias("dependency_count"))
+    open_links = links.withColumn("distance", F.lit(1).cast("bigint"))
+    pending = known.withColumn("least", F.lit(0).cast("bigint"))
+    settled: list[DataFrame] = []
     while True:
-        reached = (e.join(frontier, "d").groupBy("n")
-                   .agg(F.count(F.lit(1)).alias("c"), F.max("dd").alias("mx")))
-        pending = _persist_round(
-            pending.join(reached, "n", "left")
-            .select("n", "k", (F.col("left") - F.coalesce("c", F.lit(0))).alias("left"),
-                    F.greatest("acc", F.coalesce(F.col("mx") + 1, F.lit(0))).alias("acc")))
-        newly = pending.filter(F.col("left") == 0).select("n", "k", F.col("acc").alias("depth"))
-        if newly.isEmpty():
+        waits = open_links.groupBy("n").agg(F.count(F.lit(1)).alias("open"), F.max("d").alias("next"),
+                                            F.max("distance").alias("step"))
+        pending = _persist_round(pending.join(waits, "n", "left"))
+        done = pending.where(F.col("open").isNull()).select("n", "least")
+        if done.isEmpty():
             break
-        settled.append(newly)
-        frontier = newly.select(F.col("n").alias("d"), F.col("depth").alias("dd"))
-        pending = pending.filter(F.col("left") > 0)
-    unsettled = pending.select("n", "k", F.lit(None).cast("int").alias("depth"))
-    result = settled[0]
-    for part in settled[1:] + [unsettled]:
-        result = result.unionByName(part)
-    return result.select(F.col("n").alias(node), F.col("k").cast("int").alias("dependency_count"),
-                         F.col("depth").cast("int").alias("depth"))
+        settled.append(done)
+        if len(settled) == ROUNDS_KEPT:
+            settled = [_persist_round(reduce(DataFrame.unionAll, settled))]
+        # A node that waits for one settled just now stays: it settles in the next round itself.
+        single = pending.where(F.col("open") == 1).join(done.select(F.col("n").alias("next")), "next", "left_anti")
+        short = pending.where(F.col("open").isNull()).unionByName(single).select(
+            F.col("n").alias("d"), F.col("least").alias("known"), "next", "step", F.lit(True).alias("short"))
+        part = lambda d, distance: F.struct(d.alias("d"), distance.alias("distance"))
+        nobody = F.lit(None).cast(links.schema["d"].dataType)
+        replaced = F.when(F.col("short"), F.array(
+            part(nobody, F.col("distance") + F.col("known")), part(F.col("next"), F.col("distance") + F.col("step"))
+        )).otherwise(F.array(part(F.col("d"), F.col("distance"))))
+        moved = _persist_round(open_links.join(short, "d", "left").select("n", F.explode(replaced).alias("p"))
+                               .select("n", "p.d", "p.distance").where(F.col("distance").isNotNull())
+                               .groupBy("n", "d").agg(F.least(F.max("distance"), F.lit(most)).alias("distance")))
+        open_links = moved.where(F.col("d").isNotNull())
+        reached = moved.where(F.col("d").isNull()).select("n", F.col("distance").alias("reached"))
+        pending = pending.where(F.col("open").isNotNull()).join(reached, "n", "left").select(
+            "n", F.greatest("least", "reached").alias("least"))
+    depths = reduce(DataFrame.unionAll, [*settled, pending.select("n", F.lit(None).cast("bigint").alias("least"))])
+    return depths.join(counts, "n", "left").select(
+        F.col("n").alias(node), F.coalesce("dependency_count", F.lit(0)).alias("dependency_count"),
+        F.col("least").cast("int").alias("depth"))
