@@ -10,8 +10,8 @@ from tracelens import jobs
 from tracelens.operators.sequence import event_gaps
 from tracelens.plans import resources
 from tracelens.sources import export_preview
-from tracelens.sources.ingest import UNKNOWN_TYPE, ingest_trace_2019
-from tracelens.sources.readers import read_table
+from tracelens.sources.ingest import UNKNOWN_TYPE, ingest_trace_2011, ingest_trace_2019, store_tables
+from tracelens.sources.readers import load_table, read_table
 from tracelens.sources.schemas import TRACE_2019, schema_of
 from tracelens.sources.sinks import latest_version, new_version, read_csv, write_csv
 
@@ -69,3 +69,32 @@ def test_event_gaps(spark):
 def test_batch_report_covers_every_older_trace_question(spark):
     assert {"constraint_eligible_machines", "eviction_risk_model", "mandatory_field_nulls"} <= set(
         jobs.OLDER_TRACE_ANALYSES)
+
+
+def test_each_table_comes_from_its_newest_complete_version(spark, tmp_path):
+    folder = str(tmp_path / "trace")
+    events = table(spark, "machine_events", ["time", "machine_id", "event_type"], [(1, 1, 0)])
+    newer = table(spark, "machine_events_2019", ["time", "machine_id", "type"], [(1, 1, 1), (2, 1, 2)])
+    store_tables({"machine_events": events}, new_version(folder))
+    store_tables({"machine_events_2019": newer}, new_version(folder))
+    aborted = new_version(folder)  # one table written to the end, the marker of the run missing
+    events.limit(0).write.parquet(f"{aborted}/machine_events")
+    assert load_table(spark, folder, "machine_events").count() == 1
+    assert load_table(spark, folder, "machine_events_2019").count() == 2
+
+
+def test_records_with_unreadable_values_are_set_aside_whole(spark, tmp_path):
+    # Made-up export lines, some damaged on purpose.
+    (tmp_path / "machine_events").mkdir()
+    (tmp_path / "machine_events" / "part-0.csv").write_text("1,7,0,p,0.5,0.25\n2,7,0,p,half,0.25\n3,,0,p,,\n4,7,1,,,\n")
+    counts = ingest_trace_2011(spark, str(tmp_path), str(tmp_path / "out"), tables=["machine_events"]).first()
+    assert tuple(counts) == ("machine_events", 4, 2, 2)
+    rejected = spark.read.parquet(str(tmp_path / "out" / "machine_events")).where("status = 'rejected'").collect()
+    assert {r.time: r.raw_record for r in rejected} == {2: "2,7,0,p,half,0.25", 3: None}
+
+    lines = tmp_path / "collection_events-0.json"
+    lines.write_text('{"time":"1","collection_id":"5","type":0,"start_after_collection_ids":["7"]}\n'
+                     '{"time":"1","collection_id":"6","priority":"high"}\n'
+                     '{"time":"1","collection_id":"8","start_after_collection_ids":["7","x"]}\n')
+    read = read_table(spark, str(lines), "collection_events", "json", keep_unreadable=True)
+    assert {r.collection_id: r.raw_record is None for r in read.collect()} == {5: True, 6: False, 8: False}

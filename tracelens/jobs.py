@@ -17,11 +17,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracelens.plans import collections, constraints, failures, machines, resources, scheduling, sizing, utilization
+from tracelens.plans import answers, collections, constraints, failures, machines, resources, scheduling, sizing, utilization
 from tracelens.operators.stats import histogram
 from tracelens.session import checkpoint_root, fresh_dir
 from tracelens.sources import ingest
-from tracelens.sources.readers import load_table, table_path
+from tracelens.sources.readers import load_table, read_ingested, read_newer_export, table_path
 from tracelens.sources.schemas import TRACE_2011
 from tracelens.sources.sinks import (
     export_preview, flatten_nested, latest_version, new_version, read_csv, write_csv, write_table)
@@ -484,6 +484,25 @@ def ingest_trace_2019(spark, trace_dir, output_dir=None, format="parquet"):
     return ingest.ingest_trace_2019(spark, trace_dir, out, format)
 
 
+def answers_from_raw_export(spark, export_dir, output_dir=None, format="csv"):
+    """The nine questions about the older trace, straight from its export of headerless CSV files.
+
+    The tables are stored first, unusable rows apart, and a rerun supersedes them.
+    """
+    out = _version_dir(spark, "answers_from_raw_export", output_dir)
+    tables = ("machine_events", "job_events", "task_events", "task_usage")
+    ingest.ingest_trace_2011(spark, export_dir, out, format, tables=tables)
+    return answers.older_trace_answers(*[read_ingested(spark, f"{out}/{t}", t) for t in tables])
+
+
+def answers_from_newer_export(spark, export_dir, output_dir=None):
+    """Usage, outcomes and machine failures of the newer trace, straight from its flat folder of files."""
+    out = _version_dir(spark, "answers_from_newer_export", output_dir)
+    tables = read_newer_export(spark, export_dir)
+    ingest.store_tables(tables, out)
+    return answers.newer_trace_answers(*[read_ingested(spark, f"{out}/{t}", t) for t in tables])
+
+
 def mandatory_field_nulls(spark, trace_dir):
     """Missing values in every mandatory column of the older trace."""
     return ingest.mandatory_field_nulls({t: _t(spark, trace_dir, t) for t in TRACE_2011})

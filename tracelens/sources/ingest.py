@@ -1,8 +1,8 @@
 """Ingestion: typed tables out of raw trace exports, with a quarantine for bad rows.
 
 Each table is read once with its declared schema, every row is tagged valid
-or rejected (a NULL in a mandatory column, or for instance events a type
-text without a code), and one partitioned write stores both sides:
+or rejected (a NULL in a mandatory column, a value that cannot be read, or for
+instance events a type text without a code), and one partitioned write stores both sides:
 ``<out>/<table>/status=valid`` is the typed table and
 ``<out>/<table>/status=rejected`` the quarantine.  The summary counts are
 read back from the written files, so the input is not scanned a second time.
@@ -12,6 +12,7 @@ supersedes the earlier tables without deleting or appending to them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,8 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tracelens.functions.codes import instance_event_code
-from tracelens.sources.readers import read_table, table_path
+from tracelens.sources.readers import RAW_RECORD, read_table, table_path
 from tracelens.sources.schemas import MANDATORY, TRACE_2011, TRACE_2019
+from tracelens.sources.sinks import mark_complete
 
 STATUS = "status"
 
@@ -34,6 +36,7 @@ REQUIRED_2019 = {
     "instance_events": ("time", "collection_id", "instance_index"),
     "instance_usage": ("start_time", "end_time", "collection_id", "instance_index"),
 }
+REQUIRED = {**{table: MANDATORY[table] for table in TRACE_2011}, **REQUIRED_2019}
 
 
 def _any_null(columns) -> Column:
@@ -55,45 +58,50 @@ def _summary(spark: SparkSession, table: str, path: str, columns: DataFrame) ->
         F.count_if(F.col(STATUS) == "rejected").alias("rows_rejected"))
 
 
-def ingest_trace_2011(spark: SparkSession, source_dir: str, out_dir: str,
-                      format: str = "csv", mode: str = "errorifexists") -> DataFrame:
-    """Load the six older-trace tables, quarantine rows missing mandatory fields.
+def store_tables(tables: dict[str, DataFrame], out_dir: str, mode: str = "errorifexists") -> DataFrame:
+    """Store trace tables below ``out_dir``, valid rows apart from rejected ones.
 
-    Returns one row per table: table_name, rows_read, rows_written, rows_rejected.
-    """
-    parts = []
-    for table in TRACE_2011:
-        df = read_table(spark, table_path(source_dir, table, format), table, format)
-        dest = f"{out_dir.rstrip('/')}/{table}"
-        _store(df, _any_null(MANDATORY[table]), dest, mode)
-        parts.append(_summary(spark, table, dest, df))
-    return reduce(DataFrame.unionByName, parts)
-
-
-def ingest_trace_2019(spark: SparkSession, source_dir: str, out_dir: str,
-                      format: str = "json", mode: str = "errorifexists") -> DataFrame:
-    """Load the four newer-trace tables; instance event types become integer codes.
+    A row is rejected when a required column is NULL, when a value in it could
+    not be read, or when an instance event's type text has no code; those
+    types become integer codes.
 
-    A row is rejected when its time or id columns are NULL, or when an
-    instance event's type text has no code.
+    Returns one row per table: table_name, rows_read, rows_written, rows_rejected.
     """
     parts = []
-    for table in TRACE_2019:
-        df = read_table(spark, table_path(source_dir, table, format), table, format)
-        rejected = _any_null(REQUIRED_2019[table])
+    for table, df in tables.items():
+        rejected = _any_null(REQUIRED[table])
+        if RAW_RECORD in df.columns:
+            rejected = rejected | F.col(RAW_RECORD).isNotNull()
         if table == "instance_events":
             code = instance_event_code("type")
             df = df.withColumns({"type": code, UNKNOWN_TYPE: F.when(code.isNull(), F.col("type"))})
             rejected = rejected | F.col("type").isNull()
         dest = f"{out_dir.rstrip('/')}/{table}"
         _store(df, rejected, dest, mode)
-        parts.append(_summary(spark, table, dest, df))
+        parts.append(_summary(df.sparkSession, table, dest, df))
+    mark_complete(df.sparkSession, out_dir)
     return reduce(DataFrame.unionByName, parts)
 
 
+def _read_all(spark: SparkSession, source_dir: str, tables: Sequence[str], format: str) -> dict[str, DataFrame]:
+    return {t: read_table(spark, table_path(source_dir, t, format), t, format, keep_unreadable=True) for t in tables}
+
+
+def ingest_trace_2011(spark: SparkSession, source_dir: str, out_dir: str, format: str = "csv",
+                      mode: str = "errorifexists", tables: Sequence[str] = TRACE_2011) -> DataFrame:
+    """Load older-trace tables (all six by default) and quarantine unusable rows; returns the counts."""
+    return store_tables(_read_all(spark, source_dir, tables, format), out_dir, mode)
+
+
+def ingest_trace_2019(spark: SparkSession, source_dir: str, out_dir: str, format: str = "json",
+                      mode: str = "errorifexists") -> DataFrame:
+    """Load the four newer-trace tables and quarantine unusable rows; returns the counts."""
+    return store_tables(_read_all(spark, source_dir, TRACE_2019, format), out_dir, mode)
+
+
 def valid_rows(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
     """The typed table written by an ingestion run."""
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/{table}/{STATUS}=valid").drop(UNKNOWN_TYPE)
+    return spark.read.parquet(f"{out_dir.rstrip('/')}/{table}/{STATUS}=valid").drop(UNKNOWN_TYPE, RAW_RECORD)
 
 
 def missing_mandatory(df: DataFrame, table: str) -> DataFrame:

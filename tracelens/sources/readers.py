@@ -18,6 +18,9 @@ from tracelens.sources.sinks import latest_version
 
 FORMATS = ("parquet", "csv", "json")
 
+#: The text of a record in which a value could not be read, else NULL.
+RAW_RECORD = "raw_record"
+
 
 def integers_as_text(dt: T.DataType) -> T.DataType:
     """Replace integral leaves by strings; used to read quoted JSON numbers."""
@@ -60,8 +63,21 @@ def conform_to(df: DataFrame, schema: T.StructType, lenient: bool) -> DataFrame:
     return df.select(*cols)
 
 
+def _unreadable(raw: DataFrame, schema: T.StructType) -> Column:
+    """Whether a value of a JSON record is there as text but not of the declared type."""
+    found = F.lit(False)
+    for field in schema:
+        value, read = F.col(field.name), F.col(field.name).try_cast(field.dataType)
+        if raw.schema[field.name].dataType == field.dataType:
+            continue
+        found = found | (value.isNotNull() & read.isNull())
+        if isinstance(field.dataType, T.ArrayType):
+            found = found | F.coalesce(F.size(F.array_compact(value)) != F.size(F.array_compact(read)), F.lit(False))
+    return found
+
+
 def read_table(spark: SparkSession, path: str, table: str, format: str = "parquet",
-               convert_types: bool = False) -> DataFrame:
+               convert_types: bool = False, keep_unreadable: bool = False) -> DataFrame:
     """Read one trace table from ``path`` with its declared schema.
 
     * ``parquet``: the declared schema is handed to the scan, so only the
@@ -76,8 +92,16 @@ def read_table(spark: SparkSession, path: str, table: str, format: str = "parque
     * ``json``: JSON lines; 64-bit integers may be quoted in the export, so
       integral fields are read as text and converted exactly (a quoted number
       read straight into a long field would silently become NULL).
+
+    A value of another type than declared is read as NULL.  With
+    ``keep_unreadable``, CSV and JSON tables get a further column
+    ``raw_record`` that holds the whole record where that happened.
     """
     schema = schema_of(table)
+    wanted, options = schema, {"mode": "PERMISSIVE"}
+    if keep_unreadable and format != "parquet":
+        wanted = T.StructType([*schema.fields, T.StructField(RAW_RECORD, T.StringType())])
+        options["columnNameOfCorruptRecord"] = RAW_RECORD
     if format == "parquet" and not convert_types:
         return spark.read.schema(schema).parquet(path)
     if format == "parquet":
@@ -87,14 +111,15 @@ def read_table(spark: SparkSession, path: str, table: str, format: str = "parque
             raise ValueError(f"{path}: table {table} lacks columns {missing}")
         return conform_to(raw, schema, lenient=True)
     if format == "csv":
-        raw = (spark.read.schema(booleans_as_int(schema))
-               .option("header", "false").option("mode", "PERMISSIVE")
-               .option("nullValue", "")
-               .csv(path))
-        return conform_to(raw, schema, lenient=False)
+        raw = (spark.read.schema(booleans_as_int(wanted)).options(**options)
+               .option("header", "false").option("nullValue", "").csv(path))
+        return conform_to(raw, wanted, lenient=False)
     if format == "json":
-        raw = spark.read.schema(integers_as_text(schema)).option("mode", "PERMISSIVE").json(path)
-        return conform_to(raw, schema, lenient=True)
+        raw = spark.read.schema(integers_as_text(wanted)).options(**options).json(path)
+        if wanted is not schema:
+            record = F.to_json(F.struct(*[F.col(c) for c in schema.names]))
+            raw = raw.withColumn(RAW_RECORD, F.coalesce(RAW_RECORD, F.when(_unreadable(raw, schema), record)))
+        return conform_to(raw, wanted, lenient=True)
     raise ValueError(f"format must be one of {FORMATS}, got {format!r}")
 
 
@@ -108,6 +133,17 @@ def read_ingested(spark: SparkSession, path: str, table: str) -> DataFrame:
     return conform_to(rows.where("status = 'valid'").drop("status"), schema, lenient=False)
 
 
+def read_newer_export(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Usage, outcomes and machine events of the newer trace, as its flat folder of published files has them.
+
+    Instance tables are JSON lines; machine events are Parquet, whatever else their names end in.
+    """
+    files = {"instance_events": ("instance_events-*", "json"), "instance_usage": ("instance_usage-*", "json"),
+             "machine_events_2019": ("machine_events-*", "parquet")}
+    return {table: read_table(spark, f"{folder.rstrip('/')}/{names}", table, format, keep_unreadable=True)
+            for table, (names, format) in files.items()}
+
+
 def table_path(root: str, table: str, format: str = "parquet") -> str:
     """Conventional location of ``table`` below a trace folder.
 
@@ -122,10 +158,10 @@ def table_path(root: str, table: str, format: str = "parquet") -> str:
 def load_table(spark: SparkSession, root: str, table: str, format: str = "parquet") -> DataFrame:
     """Read ``table`` from its conventional location below ``root``.
 
-    ``root`` may also be the output folder of an ingestion job; its newest
-    version is read then.
+    ``root`` may also be the output folder of ingestion jobs; the newest
+    version that holds the table is read then.
     """
-    ingested = latest_version(spark, root) if format == "parquet" else None
+    ingested = latest_version(spark, root, table) if format == "parquet" else None
     if ingested:
         return read_ingested(spark, f"{ingested}/{table}", table)
     return read_table(spark, table_path(root, table, format), table, format)

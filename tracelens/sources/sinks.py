@@ -30,32 +30,35 @@ def new_version(folder: str) -> str:
     return f"{folder.rstrip('/')}/{VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def latest_version(spark: SparkSession, folder: str) -> str | None:
+def _file_system(spark: SparkSession, folder: str):
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return path, path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def latest_version(spark: SparkSession, folder: str, table: str | None = None) -> str | None:
     """The newest completed version folder below ``folder`` (by name), or None.
 
-    A version counts once its write has been committed; what an aborted run
-    left behind is passed over.
+    With ``table``, only versions that hold a table of that name count.  A
+    version is complete once its marker is there: Spark's own for a single
+    table, that of :func:`mark_complete` for several.  What an aborted run left
+    behind is passed over.
 
     Lists one folder through the Hadoop file system of the path, so it works
     on any storage Spark can read; no data is read.
     """
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
+    folder = folder.rstrip("/")
+    path, fs = _file_system(spark, folder)
+    if not fs.exists(path(folder)):
         return None
-    names = [st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory()]
-    names = sorted(n for n in names if n.startswith(VERSION_PREFIX) and _is_complete(fs, jvm, f"{folder}/{n}"))
-    return f"{folder.rstrip('/')}/{names[-1]}" if names else None
-
-
-def _is_complete(fs, jvm, version: str) -> bool:
-    """Whether a version, or every table in it, was written to the end."""
-    path = jvm.org.apache.hadoop.fs.Path
-    if fs.exists(path(f"{version}/_SUCCESS")):
-        return True
-    tables = [st.getPath().toString() for st in fs.listStatus(path(version)) if st.isDirectory()]
-    return bool(tables) and all(fs.exists(path(f"{table}/_SUCCESS")) for table in tables)
+    names = sorted((st.getPath().getName() for st in fs.listStatus(path(folder)) if st.isDirectory()), reverse=True)
+    return next((f"{folder}/{n}" for n in names if n.startswith(VERSION_PREFIX) and fs.exists(path(f"{folder}/{n}/_SUCCESS"))
+                 and (table is None or fs.exists(path(f"{folder}/{n}/{table}")))), None)
+
+
+def mark_complete(spark: SparkSession, version: str) -> None:
+    """Declare a version of several tables complete, after the last of them was written."""
+    path, fs = _file_system(spark, version)
+    fs.create(path(f"{version.rstrip('/')}/_SUCCESS"), True).close()
 
 
 def flatten_nested(df: DataFrame) -> DataFrame:
