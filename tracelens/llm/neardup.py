@@ -11,9 +11,7 @@
 3. Members of a short list are paired with each other.  In a long list each
    member is paired with the most typical one, which edited copies of one text
    have in common.  Pairs that agree on enough coordinates are confirmed on
-   their full shingle sets.  What then lies outside a list's largest component
-   meets more partners: other typical members, those next to it in size (which
-   links shortened copies), and some by chance.
+   their full shingle sets.
 4. Whatever links the chosen partners left unfound are found by an exact join:
    members of different components meet on the rarest shingles of their full
    sets, of which near copies must share one.
@@ -103,25 +101,6 @@ def typical_member_candidates(long: DataFrame) -> DataFrame:
             .select(*_ordered("id", "id_2")))
 
 
-def further_candidates(long: DataFrame, outside: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
-    """A few partners for members outside their list's largest component."""
-    slot = F.pmod(F.xxhash64("id"), F.lit(PIVOTS)).alias("slot")
-    typical = outside.groupBy("posted", slot).agg(F.max(F.struct("typical", "id", "n_shingles")).alias("p"))
-    chance = long.groupBy("posted", slot).agg(
-        F.min(F.struct(F.xxhash64("id", F.lit(1)).alias("h"), "id", "n_shingles")).alias("p"))
-    pivots = typical.select("posted", "p.id", "p.n_shingles").union(chance.select("posted", "p.id", "p.n_shingles"))
-    star = (outside.join(pivots.toDF("posted", "id_2", "n_2"), "posted")
-            .where((F.col("id") != F.col("id_2")) & _similar_size("n_shingles", "n_2")))
-    by_size = Window.partitionBy("posted").orderBy("n_shingles", "id")
-    neighbours = F.array(*[f(F.struct("id", "n_shingles"), 1).over(by_size) for f in (F.lag, F.lead)])
-    near = (long.select("posted", "id", "n_shingles", neighbours.alias("near"))
-            .join(outside.select("posted", "id"), ["posted", "id"], "left_semi")
-            .select("id", "n_shingles", F.explode("near").alias("p"))
-            .where(F.col("p").isNotNull() & _similar_size("n_shingles", "p.n_shingles")))
-    return star.select(*_ordered("id", "id_2")).union(near.select("id", F.col("p.id").alias("id_2")).select(
-        *_ordered("id", "id_2"))).distinct()
-
-
 def outside_largest(long: DataFrame, components: DataFrame) -> DataFrame:
     """The members of long lists that do not belong to their list's largest component."""
     placed = (long.join(components, "id", "left").withColumn("component", F.coalesce("component", "id")))
@@ -196,11 +175,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     components = connected_components(
         confirmed(matching(short_list_candidates(posts).union(typical_member_candidates(long)).distinct(), near_classes)))
     # Chosen partners join most of a group with few pairs; the exact join finds every link they leave.
-    for candidates in (further_candidates, remaining_candidates):
-        outside = outside_largest(long, components).checkpoint()
-        if outside.isEmpty():
-            break
-        found = confirmed(candidates(long, outside, components, sets))
+    outside = outside_largest(long, components).checkpoint()
+    if not outside.isEmpty():
+        found = confirmed(remaining_candidates(long, outside, components, sets))
         known = components.select(F.col("component").alias("a"), F.col("id").alias("b"))
         components = connected_components(found.union(known))
 
