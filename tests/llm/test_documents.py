@@ -80,9 +80,9 @@ def test_near_copies_are_found_among_texts_of_one_template(spark):
     assert {r.doc_id: r.component_id for r in found} == {i: i % 300 for i in range(600)}
 
 
-@pytest.mark.parametrize("common", [500, 1])
-def test_repeated_passages_equal_brute_force(docs, monkeypatch, common):
-    monkeypatch.setattr(phrases, "COMMON_ANCHOR", common)
+@pytest.mark.parametrize("crowded", [20_000, 1])
+def test_repeated_passages_equal_brute_force(docs, monkeypatch, crowded):
+    monkeypatch.setattr(phrases, "CROWDED_ANCHOR", crowded)
     owner, expected = {}, {}
     for i, text in made_up_texts():
         words, gone = WORD.findall(text or ""), set()

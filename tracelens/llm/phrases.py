@@ -8,12 +8,14 @@ doc_id.  Windows are judged on the texts as given, not on what removal leaves.
    smallest hash.  Equal windows have equal anchors and neighbouring windows
    mostly share theirs, so a text has few.  An anchor found in one document
    only rules out all its windows.
-2. The passages around the other anchors are dealt out by anchor.  Each task
-   confirms which word sequences recur, compiles them into an Aho-Corasick
-   automaton of bounded size, and streams its passages through it to locate
-   every occurrence and the first document that has it.
-3. An anchor held by very many documents would gather them in one task.  Its
-   distinct passages are aggregated window by window instead.
+2. The passages around the other anchors are reduced to distinct ones, each
+   with the first document that has it.  All others that have it lose it whole.
+3. For the first document it remains to see which parts of the passage an even
+   earlier one has in other surroundings.  Distinct passages are dealt out by
+   anchor; each task confirms which word sequences recur, compiles them into an
+   Aho-Corasick automaton of bounded size, and streams its passages through it.
+   An anchor with more different passages than a task should hold has them
+   compared window by window in Spark instead.
 4. The word ranges found are joined back to the documents and cut out.
 
 Defined results: null texts stay null and lose nothing; texts under 13 words
@@ -31,24 +33,27 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from tracelens.llm.compression import pack, packed_slices, release
 from tracelens.llm.minhash import as_lists
 from tracelens.llm.words import Words, derive, distinct_in_text, find_words, ngrams
-from tracelens.session import fresh_dir
+from tracelens.session import checkpoint_root, fresh_dir
 
 WINDOW = 13
 ANCHOR_WORDS = 5
 
-#: Anchors in more documents than this are aggregated instead of gathered.
-COMMON_ANCHOR = 500
+#: Different passages around one anchor that one task compares; more are spread over tasks.
+CROWDED_ANCHOR = 20_000
 
 #: Words compiled into one automaton; a single larger group of passages is taken whole.
 AUTOMATON_WORDS = 100_000
 
-_PASSAGES = "anchor long, common boolean, doc_id long, version long, start int, passage string"
-_RANGES = "doc_id long, version long, from int, to int"
+_PASSAGES = pa.schema([("anchor", pa.int64()), ("doc_id", pa.int64()), ("version", pa.int64()), ("from", pa.int32()),
+                       ("to", pa.int32()), ("passage", pa.string())])
+_LOCATED = pa.schema([("anchor", pa.int64()), ("key", pa.int64()), ("low", pa.int64()), ("copied", pa.bool_()),
+                      ("ranges", pa.list_(pa.struct([("from", pa.int32()), ("to", pa.int32())]))), ("crowded", pa.string())])
 
 
 def window_anchors(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -65,7 +70,7 @@ def window_anchors(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def shared_anchors(docs: DataFrame) -> DataFrame:
-    """Per document the anchors that another document has too, and which of them are common."""
+    """Per document the anchors that another document has too."""
     def compute(part: pa.RecordBatch) -> list:
         anchors, bounds = window_anchors(find_words(part.column("__text")))
         change = np.ones(len(anchors), bool)
@@ -76,43 +81,36 @@ def shared_anchors(docs: DataFrame) -> DataFrame:
 
     rows = (derive(docs, "text", ["doc_id"], [StructField("anchors", ArrayType(LongType()))], compute)
             .where("doc_id is not null").select("doc_id", F.explode("anchors").alias("anchor")))
-    shared = (rows.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
-                                         F.count("*").alias("documents"))
-              .where("low < high").select("anchor", (F.col("documents") > COMMON_ANCHOR).alias("common")))
-    marked = rows.join(shared, "anchor").groupBy("doc_id").agg(
-        F.collect_set(F.when(~F.col("common"), F.col("anchor"))).alias("__rare"),
-        F.collect_set(F.when(F.col("common"), F.col("anchor"))).alias("__common"))
-    return marked
+    shared = (rows.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+              .where("low < high").select("anchor"))
+    return rows.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("__anchors"))
 
 
 def passages(docs: DataFrame) -> DataFrame:
     """The stretches of words whose windows have a shared anchor, one row each."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in packed_slices(batches):
-            rows = {k: [] for k in ("anchor", "common", "doc_id", "version", "start", "passage")}
-            for doc_id, version, packed, rare, common in zip(*(c.to_pylist() for c in batch.columns)):
+            rows = []
+            for doc_id, version, packed, known in zip(*(c.to_pylist() for c in batch.columns)):
                 text = b"" if packed is None else release(packed)
                 words = text.split()
                 anchors, _ = window_anchors(find_words(pa.array([text.decode()])))
                 anchors = anchors.view(np.int64)
                 starts = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]])[:len(anchors)])
-                ends = np.append(starts[1:], len(anchors))
-                for known, flag in ((rare, False), (common, True)):
-                    for i in np.flatnonzero(np.isin(anchors[starts], np.array(known, np.int64))):
-                        rows["anchor"].append(int(anchors[starts[i]]))
-                        rows["common"].append(flag)
-                        rows["doc_id"].append(doc_id)
-                        rows["version"].append(version)
-                        rows["start"].append(int(starts[i]))
-                        rows["passage"].append(b" ".join(words[starts[i]:ends[i] + WINDOW - 1]).decode())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(rows["anchor"], pa.int64()), pa.array(rows["common"], pa.bool_()),
-                 pa.array(rows["doc_id"], pa.int64()), pa.array(rows["version"], pa.int64()),
-                 pa.array(rows["start"], pa.int32()), pa.array(rows["passage"], pa.string())], list(rows))
+                ends = np.append(starts[1:], len(anchors)) + WINDOW - 1
+                own = np.isin(anchors[starts], np.array(known, np.int64))
+                rows += [(anchor, doc_id, version, start, end, b" ".join(words[start:end]).decode())
+                         for anchor, start, end in zip(*(x[own].tolist() for x in (anchors[starts], starts, ends)))]
+            yield _table(rows, _PASSAGES)
 
     packed = pack(docs.select(F.col("doc_id").cast("long"), "text"))
     return (packed.join(shared_anchors(docs), "doc_id")
-            .select("doc_id", "__version", "__packed", "__rare", "__common").mapInArrow(cut, _PASSAGES))
+            .select("doc_id", "__version", "__packed", "__anchors").mapInArrow(cut, from_arrow_schema(_PASSAGES)))
+
+
+def _table(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    columns = list(zip(*rows)) or [[] for _ in schema]
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema.names)
 
 
 class _Letters(dict):
@@ -156,47 +154,86 @@ def locate_repeats(rows: list[tuple[int, int, int, str]]) -> Iterator[tuple[int,
             yield doc_id, version, start + begin, start + end
 
 
-def rare_ranges(found: DataFrame) -> DataFrame:
-    """Repeated word ranges around anchors that few documents share."""
+def locate_in_first(distinct: DataFrame) -> DataFrame:
+    """For each distinct passage, the ranges of it that documents before its first one have in other passages.
+
+    Those of a crowded anchor come back with their text and without ranges.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def ranges(rows: list) -> pa.RecordBatch:
-            out = list(locate_repeats(rows))
-            columns = list(zip(*out)) or [[], [], [], []]
-            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32())
-            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                              ["doc_id", "version", "from", "to"])
-
-        rows, size, current = [], 0, None
+        group: list[tuple] = []  # the passages of one anchor
+        waiting: list[tuple] = []  # those of anchors with several, until they fill an automaton
+        done: list[tuple] = []
+        current, size, crowded = None, 0, False
+
+        def compare() -> None:
+            ranges: dict[int, list] = {}
+            for _, i, begin, end in locate_repeats([(low, i, 0, text) for i, (_, _, low, _, text) in enumerate(waiting)]):
+                ranges.setdefault(i, []).append({"from": begin, "to": end})
+            done.extend((*row[:4], ranges.get(i, []), None) for i, row in enumerate(waiting))
+            waiting.clear()
+
+        def close() -> int:
+            nonlocal group
+            if crowded:
+                done.extend((*row[:4], [], row[4]) for row in group)
+            elif len(group) > 1:
+                waiting.extend(group)
+            else:
+                done.extend((*row[:4], [], None) for row in group)
+            words = sum(row[4].count(" ") + 1 for row in group) if len(group) > 1 and not crowded else 0
+            group = []
+            return words
+
         for batch in batches:
-            for anchor, *row in zip(*(c.to_pylist() for c in batch.columns)):
-                if anchor != current and size > AUTOMATON_WORDS:
-                    yield ranges(rows)
-                    rows, size = [], 0
-                current = anchor
-                rows.append(tuple(row))
-                size += row[3].count(" ") + 1
-        if rows:
-            yield ranges(rows)
-
-    parts = int(found.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (found.where("not common").select("anchor", "doc_id", "version", "start", "passage")
-            .repartition(parts, "anchor").sortWithinPartitions("anchor").mapInArrow(run, _RANGES))
-
-
-def common_ranges(found: DataFrame) -> DataFrame:
-    """The same around anchors that very many documents share, by aggregation of distinct passages."""
-    common = found.where("common").withColumn("passage_key", F.xxhash64("passage"))
-    distinct = common.groupBy("anchor", "passage_key", "passage").agg(F.min("doc_id").alias("low"))
-    words = F.split("passage", " ")
-    windows = distinct.select("anchor", "passage_key", "low", F.posexplode(F.transform(
+            for row in zip(*(c.to_pylist() for c in batch.columns)):
+                if row[0] != current:
+                    size += close()
+                    current, crowded = row[0], False
+                    if size > AUTOMATON_WORDS:
+                        compare()
+                        size = 0
+                group.append(row)
+                if len(group) > CROWDED_ANCHOR:
+                    crowded = True
+                    close()
+            if done:
+                yield _table(done, _LOCATED)
+                done.clear()
+        close()
+        compare()
+        if done:
+            yield _table(done, _LOCATED)
+
+    parts = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (distinct.select("anchor", F.xxhash64("passage").alias("key"), "low", "copied", "passage")
+            .repartition(parts, "anchor").sortWithinPartitions("anchor").mapInArrow(run, from_arrow_schema(_LOCATED)))
+
+
+def ranges_by_window(crowded: DataFrame) -> DataFrame:
+    """The same for the passages of crowded anchors, by the first document of each window."""
+    words = F.split("crowded", " ")
+    windows = crowded.select("anchor", "key", "low", F.posexplode(F.transform(
         F.sequence(F.lit(1), F.size(words) - WINDOW + 1), lambda i: F.concat_ws(" ", F.slice(words, i, WINDOW)))
     ).alias("at", "window")).withColumn("window", F.sha2("window", 256))
     first = windows.groupBy("window").agg(F.min("low").alias("owner"))
-    owners = windows.join(first, "window").select("anchor", "passage_key", "at", "owner")
-    return (common.select("anchor", "passage_key", "doc_id", "version", "start").join(owners, ["anchor", "passage_key"])
-            .where("owner < doc_id")
-            .select("doc_id", "version", (F.col("start") + F.col("at")).alias("from"),
-                    (F.col("start") + F.col("at") + WINDOW).alias("to")))
+    own = F.struct(F.col("at").alias("from"), (F.col("at") + WINDOW).alias("to"))
+    return windows.join(first, "window").where("owner < low").groupBy("anchor", "key").agg(F.collect_list(own).alias("found"))
+
+
+def repeated_ranges(found: DataFrame) -> DataFrame:
+    """The word ranges of each document (doc_id, version) that an earlier one has, for its ``passages``."""
+    distinct = found.groupBy("anchor", "passage").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    located = locate_in_first(distinct.select("anchor", "passage", "low", (F.col("low") < F.col("high")).alias("copied"))).checkpoint()
+    crowded = located.where("crowded is not null")
+    if not crowded.isEmpty():
+        located = located.join(ranges_by_window(crowded), ["anchor", "key"], "left").withColumn(
+            "ranges", F.coalesce("found", "ranges"))
+    located = located.where("copied or size(ranges) > 0").select("anchor", "key", "low", "ranges")
+    shifted = F.transform("ranges", lambda r: F.struct((r["from"] + F.col("from")).alias("from"), (r["to"] + F.col("from")).alias("to")))
+    own = F.when(F.col("low") < F.col("doc_id"), F.array(F.struct("from", "to"))).otherwise(shifted)
+    return (found.select("anchor", F.xxhash64("passage").alias("key"), "doc_id", "version", "from", "to")
+            .join(located, ["anchor", "key"]).select("doc_id", "version", own.alias("ranges")).where("size(ranges) > 0")
+            .groupBy("doc_id", "version").agg(F.flatten(F.collect_list("ranges")).alias("__ranges")))
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -204,12 +241,11 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
 
     A cut takes the white space after the removed words with it.
     """
+    checkpoint_root(docs.sparkSession)
     folder = fresh_dir(docs.sparkSession, "passages")
     passages(docs).write.option("compression", "zstd").parquet(folder)
     found = docs.sparkSession.read.parquet(folder)
-    ranges = (rare_ranges(found).union(common_ranges(found)).groupBy("doc_id", "version")
-              .agg(F.collect_set(F.struct("from", "to")).alias("__ranges"))
-              .select(F.col("doc_id").alias("__doc_id"), F.col("version").alias("__version_2"), "__ranges"))
+    ranges = repeated_ranges(found).select(F.col("doc_id").alias("__doc_id"), F.col("version").alias("__version_2"), "__ranges")
     packed = pack(docs.drop("n_words", "n_removed"))
     joined = packed.join(ranges, (F.col("doc_id") == F.col("__doc_id")) & (F.col("__version") == F.col("__version_2")),
                          "left").drop("__doc_id", "__version", "__version_2")
