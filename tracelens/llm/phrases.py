@@ -50,9 +50,9 @@ CROWDED_ANCHOR = 20_000
 #: Words compiled into one automaton; a single larger group of passages is taken whole.
 AUTOMATON_WORDS = 100_000
 
-_PASSAGES = pa.schema([("anchor", pa.int64()), ("doc_id", pa.int64()), ("version", pa.int64()), ("from", pa.int32()),
+_PASSAGES = pa.schema([("anchor", pa.int64()), ("key", pa.int64()), ("doc_id", pa.int64()), ("version", pa.int64()), ("from", pa.int32()),
                        ("to", pa.int32()), ("passage", pa.string())])
-_LOCATED = pa.schema([("anchor", pa.int64()), ("key", pa.int64()), ("low", pa.int64()), ("copied", pa.bool_()),
+_LOCATED = pa.schema([("anchor", pa.int64()), ("key", pa.int64()), ("low", pa.int64()),
                       ("ranges", pa.list_(pa.struct([("from", pa.int32()), ("to", pa.int32())]))), ("crowded", pa.string())])
 
 
@@ -87,8 +87,13 @@ def shared_anchors(docs: DataFrame) -> DataFrame:
 
 
 def passages(docs: DataFrame) -> DataFrame:
-    """The stretches of words whose windows have a shared anchor, one row each."""
+    """The stretches of words whose windows have a shared anchor, one row each.
+
+    ``key`` is a hash of the words.  A task writes the words themselves only for
+    the first document that it finds them in, so copies stay small.
+    """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in packed_slices(batches):
             rows = []
             for doc_id, version, packed, known in zip(*(c.to_pylist() for c in batch.columns)):
@@ -99,13 +104,16 @@ def passages(docs: DataFrame) -> DataFrame:
                 starts = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]])[:len(anchors)])
                 ends = np.append(starts[1:], len(anchors)) + WINDOW - 1
                 own = np.isin(anchors[starts], np.array(known, np.int64))
-                rows += [(anchor, doc_id, version, start, end, b" ".join(words[start:end]).decode())
-                         for anchor, start, end in zip(*(x[own].tolist() for x in (anchors[starts], starts, ends)))]
+                for anchor, start, end in zip(*(x[own].tolist() for x in (anchors[starts], starts, ends))):
+                    passage = b" ".join(words[start:end])
+                    key = int.from_bytes(hashlib.blake2b(passage, digest_size=8).digest(), "little", signed=True)
+                    rows.append((anchor, key, doc_id, version, start, end, None if key in seen else passage.decode()))
+                    seen.add(key)
             yield _table(rows, _PASSAGES)
 
     packed = pack(docs.select(F.col("doc_id").cast("long"), "text"))
     return (packed.join(shared_anchors(docs), "doc_id")
-            .select("doc_id", "__version", "__packed", "__anchors").mapInArrow(cut, from_arrow_schema(_PASSAGES)))
+            .select("doc_id", "__version", "__packed", "__anchors").sortWithinPartitions("doc_id").mapInArrow(cut, from_arrow_schema(_PASSAGES)))
 
 
 def _table(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
@@ -154,45 +162,47 @@ def locate_repeats(rows: list[tuple[int, int, int, str]]) -> Iterator[tuple[int,
             yield doc_id, version, start + begin, start + end
 
 
-def locate_in_first(distinct: DataFrame) -> DataFrame:
-    """For each distinct passage, the ranges of it that documents before its first one have in other passages.
+def locate_in_first(found: DataFrame) -> DataFrame:
+    """For each distinct passage its first document, and the ranges of it that earlier ones have in other passages.
 
     Those of a crowded anchor come back with their text and without ranges.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group: list[tuple] = []  # the passages of one anchor
+        group: list[tuple] = []  # the distinct passages of one anchor: anchor, key, first document, words
         waiting: list[tuple] = []  # those of anchors with several, until they fill an automaton
         done: list[tuple] = []
-        current, size, crowded = None, 0, False
+        last, size, crowded = (None, None), 0, False
 
         def compare() -> None:
             ranges: dict[int, list] = {}
-            for _, i, begin, end in locate_repeats([(low, i, 0, text) for i, (_, _, low, _, text) in enumerate(waiting)]):
+            for _, i, begin, end in locate_repeats([(low, i, 0, text) for i, (_, _, low, text) in enumerate(waiting)]):
                 ranges.setdefault(i, []).append({"from": begin, "to": end})
-            done.extend((*row[:4], ranges.get(i, []), None) for i, row in enumerate(waiting))
+            done.extend((*row[:3], ranges.get(i, []), None) for i, row in enumerate(waiting))
             waiting.clear()
 
         def close() -> int:
-            nonlocal group
+            words = 0
             if crowded:
-                done.extend((*row[:4], [], row[4]) for row in group)
+                done.extend((*row[:3], [], row[3]) for row in group)
             elif len(group) > 1:
                 waiting.extend(group)
+                words = sum(row[3].count(" ") + 1 for row in group)
             else:
-                done.extend((*row[:4], [], None) for row in group)
-            words = sum(row[4].count(" ") + 1 for row in group) if len(group) > 1 and not crowded else 0
-            group = []
+                done.extend((*row[:3], [], None) for row in group)
+            group.clear()
             return words
 
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns)):
-                if row[0] != current:
+                if row[0] != last[0]:
                     size += close()
-                    current, crowded = row[0], False
+                    crowded = False
                     if size > AUTOMATON_WORDS:
                         compare()
                         size = 0
-                group.append(row)
+                if row[:2] != last:
+                    group.append(row)
+                last = row[:2]
                 if len(group) > CROWDED_ANCHOR:
                     crowded = True
                     close()
@@ -204,9 +214,9 @@ def locate_in_first(distinct: DataFrame) -> DataFrame:
         if done:
             yield _table(done, _LOCATED)
 
-    parts = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (distinct.select("anchor", F.xxhash64("passage").alias("key"), "low", "copied", "passage")
-            .repartition(parts, "anchor").sortWithinPartitions("anchor").mapInArrow(run, from_arrow_schema(_LOCATED)))
+    parts = int(found.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (found.where("passage is not null").select("anchor", "key", "doc_id", "passage").repartition(parts, "anchor")
+            .sortWithinPartitions("anchor", "key", "doc_id").mapInArrow(run, from_arrow_schema(_LOCATED)))
 
 
 def ranges_by_window(crowded: DataFrame) -> DataFrame:
@@ -222,16 +232,15 @@ def ranges_by_window(crowded: DataFrame) -> DataFrame:
 
 def repeated_ranges(found: DataFrame) -> DataFrame:
     """The word ranges of each document (doc_id, version) that an earlier one has, for its ``passages``."""
-    distinct = found.groupBy("anchor", "passage").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    located = locate_in_first(distinct.select("anchor", "passage", "low", (F.col("low") < F.col("high")).alias("copied"))).checkpoint()
+    located = locate_in_first(found).checkpoint()
     crowded = located.where("crowded is not null")
     if not crowded.isEmpty():
         located = located.join(ranges_by_window(crowded), ["anchor", "key"], "left").withColumn(
             "ranges", F.coalesce("found", "ranges"))
-    located = located.where("copied or size(ranges) > 0").select("anchor", "key", "low", "ranges")
+    located = located.select("anchor", "key", "low", "ranges")
     shifted = F.transform("ranges", lambda r: F.struct((r["from"] + F.col("from")).alias("from"), (r["to"] + F.col("from")).alias("to")))
     own = F.when(F.col("low") < F.col("doc_id"), F.array(F.struct("from", "to"))).otherwise(shifted)
-    return (found.select("anchor", F.xxhash64("passage").alias("key"), "doc_id", "version", "from", "to")
+    return (found.select("anchor", "key", "doc_id", "version", "from", "to")
             .join(located, ["anchor", "key"]).select("doc_id", "version", own.alias("ranges")).where("size(ranges) > 0")
             .groupBy("doc_id", "version").agg(F.flatten(F.collect_list("ranges")).alias("__ranges")))
 
