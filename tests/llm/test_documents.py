@@ -32,7 +32,7 @@ def made_up_texts():
         texts.append(" ".join(made_up_words(generator, n) + passage + made_up_words(generator, n)))
     texts.append(" ".join(made_up_words(generator, 30_000)))
     texts.append("again " * 400)
-    texts += ["again " * 90, "again " * 13]
+    texts += ["again " * 90, "again " * 13, "\n ".join(base), " " + " ".join(base), " " + " ".join(base), "one two", texts[-3]]
     return list(enumerate(texts, start=3))
 
 
@@ -113,7 +113,7 @@ def test_fingerprints_follow_edits_and_equal_texts(docs):
 
 def test_similar_documents_are_confirmed_pairs(docs):
     pairs = {(r.a, r.b) for r in fingerprints.similar_documents(docs).collect()}
-    assert (9, 10) in pairs and not any(a < 9 and b > 9 for a, b in pairs)
+    assert (9, 10) in pairs and not any(a < 9 < b < 47 for a, b in pairs)
 
 
 def test_line_rules_measure_and_judge(spark):

@@ -8,8 +8,10 @@ doc_id.  Windows are judged on the texts as given, not on what removal leaves.
    smallest hash.  Equal windows have equal anchors and neighbouring windows
    mostly share theirs, so a text has few.  An anchor found in one document
    only rules out all its windows.
-2. The passages around the other anchors are reduced to distinct ones, each
-   with the first document that has it.  All others that have it lose it whole.
+2. Documents that are a copy of an earlier one throughout lose everything and
+   are set aside.  The passages around shared anchors in the others are reduced
+   to distinct ones, each with the first document that has it.  All others that
+   have it lose it whole.
 3. For the first document it remains to see which parts of the passage an even
    earlier one has in other surroundings.  Distinct passages are dealt out by
    anchor; each task confirms which word sequences recur, compiles them into an
@@ -81,13 +83,22 @@ def shared_anchors(docs: DataFrame) -> DataFrame:
 
     rows = (derive(docs, "text", ["doc_id"], [StructField("anchors", ArrayType(LongType()))], compute)
             .where("doc_id is not null").select("doc_id", F.explode("anchors").alias("anchor")))
-    shared = (rows.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-              .where("low < high").select("anchor"))
+    shared = rows.groupBy("anchor").agg(F.count("*").alias("documents")).where("documents > 1").select("anchor")
     return rows.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("__anchors"))
 
 
-def passages(docs: DataFrame) -> DataFrame:
-    """The stretches of words whose windows have a shared anchor, one row each.
+def exact_copies(docs: DataFrame) -> DataFrame:
+    """doc_id of every document whose whole text an earlier one has."""
+    texts = docs.where("doc_id is not null and text is not null").select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("key_1"), F.xxhash64(F.lit(1), "text").alias("key_2"))
+    first = texts.groupBy("key_1", "key_2").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    # An id with several texts is left to the comparison of passages.
+    single = texts.groupBy("doc_id").agg(F.min("key_1").alias("key_1"), F.min("key_2").alias("key_2"), F.count("*").alias("texts"))
+    return single.where("texts = 1").join(first, ["key_1", "key_2"]).where("low < doc_id").select("doc_id")
+
+
+def passages(docs: DataFrame, copies: DataFrame) -> DataFrame:
+    """The stretches of words whose windows have a shared anchor, one row each; ``copies`` are left out.
 
     ``key`` is a hash of the words.  A task writes the words themselves only for
     the first document that it finds them in, so copies stay small.
@@ -112,7 +123,7 @@ def passages(docs: DataFrame) -> DataFrame:
             yield _table(rows, _PASSAGES)
 
     packed = pack(docs.select(F.col("doc_id").cast("long"), "text"))
-    return (packed.join(shared_anchors(docs), "doc_id")
+    return (packed.join(shared_anchors(docs).join(copies, "doc_id", "left_anti"), "doc_id")
             .select("doc_id", "__version", "__packed", "__anchors").sortWithinPartitions("doc_id").mapInArrow(cut, from_arrow_schema(_PASSAGES)))
 
 
@@ -241,8 +252,7 @@ def repeated_ranges(found: DataFrame) -> DataFrame:
     shifted = F.transform("ranges", lambda r: F.struct((r["from"] + F.col("from")).alias("from"), (r["to"] + F.col("from")).alias("to")))
     own = F.when(F.col("low") < F.col("doc_id"), F.array(F.struct("from", "to"))).otherwise(shifted)
     return (found.select("anchor", "key", "doc_id", "version", "from", "to")
-            .join(located, ["anchor", "key"]).select("doc_id", "version", own.alias("ranges")).where("size(ranges) > 0")
-            .groupBy("doc_id", "version").agg(F.flatten(F.collect_list("ranges")).alias("__ranges")))
+            .join(located, ["anchor", "key"]).select("doc_id", "version", own.alias("ranges")).where("size(ranges) > 0"))
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -252,12 +262,16 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     checkpoint_root(docs.sparkSession)
     folder = fresh_dir(docs.sparkSession, "passages")
-    passages(docs).write.option("compression", "zstd").parquet(folder)
+    copies = exact_copies(docs).checkpoint()
+    passages(docs, copies).write.option("compression", "zstd").parquet(folder)
     found = docs.sparkSession.read.parquet(folder)
-    ranges = repeated_ranges(found).select(F.col("doc_id").alias("__doc_id"), F.col("version").alias("__version_2"), "__ranges")
+    ranges = repeated_ranges(found)
+    # A copy goes without a version: all of it is removed.
+    whole = copies.select("doc_id", *[F.lit(None).cast(ranges.schema[c].dataType).alias(c) for c in ("version", "ranges")])
+    marks = ranges.union(whole).groupBy(F.col("doc_id").alias("__doc_id")).agg(
+        F.collect_list(F.struct("version", "ranges")).alias("__marks"))
     packed = pack(docs.drop("n_words", "n_removed"))
-    joined = packed.join(ranges, (F.col("doc_id") == F.col("__doc_id")) & (F.col("__version") == F.col("__version_2")),
-                         "left").drop("__doc_id", "__version", "__version_2")
+    joined = packed.join(marks, F.col("doc_id") == F.col("__doc_id"), "left").drop("__doc_id")
     keep = [c for c in joined.columns if not c.startswith("__")]
     schema = StructType([joined.schema[c] for c in keep] + [
         StructField("text", StringType()), StructField("n_words", LongType()), StructField("n_removed", LongType())])
@@ -265,8 +279,15 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in packed_slices(batches):
             texts, counts, removed = [], [], []
-            for packed_text, spans in zip(batch.column("__packed").to_pylist(), batch.column("__ranges").to_pylist()):
+            for packed_text, version, marks in zip(*(batch.column(c).to_pylist() for c in ("__packed", "__version", "__marks"))):
                 text = None if packed_text is None else release(packed_text)
+                marks = marks or []
+                if any(m["version"] is None for m in marks) and len(words := text.split()) >= WINDOW:
+                    texts.append(text[:text.index(words[0])])
+                    counts.append(len(words))
+                    removed.append(len(words))
+                    continue
+                spans = [span for m in marks if m["version"] == version for span in m["ranges"]]
                 if not spans:
                     texts.append(text)
                     counts.append(len(text.split()) if text else 0)
