@@ -5,8 +5,12 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests.compare import assert_same_rows
 from tracelens import jobs
+from tracelens.plans import answers
+from tracelens.sources import load_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
                 "PythonUDF", "MapInArrow")
@@ -16,6 +20,7 @@ BATCH_JOBS = [n for n in dir(jobs) if not n.startswith("_") and callable(getattr
                             "write_csv", "write_table", "read_event_stream", "run_append", "run_complete",
                             "trace_batch_report", "eviction_risk_model"}
               and "stream" not in n and n not in {"windowed_eviction_rate", "late_event_eviction_rate"}
+              and not n.startswith("answers_from")  # these read an export, see the next test
               and getattr(getattr(jobs, n), "__module__", "") == "tracelens.jobs"]
 
 
@@ -34,6 +39,24 @@ def test_no_python_in_batch_plans(spark, sample, name):
     assert not any(node in plan for node in PYTHON_NODES), plan
 
 
+def test_answers_from_exports_equal_those_from_tables(spark, sample, tmp_path):
+    older, newer = (str(tmp_path / n) for n in ("older", "newer"))
+    tables = ("machine_events", "job_events", "task_events", "task_usage")
+    for t in tables:
+        df = load_table(spark, sample, t)
+        flags = {c: F.col(c).cast("int") for c, kind in df.dtypes if kind == "boolean"}
+        df.withColumns(flags).write.option("compression", "gzip").csv(f"{older}/{t}")
+    events, usage, machines = (load_table(spark, sample, t) for t in ("instance_events", "instance_usage", "machine_events_2019"))
+    events.write.json(f"{newer}/instance_events-0")
+    usage.write.json(f"{newer}/instance_usage-0")
+    machines.write.parquet(f"{newer}/machine_events-0")
+    for got, expected in (
+            (jobs.answers_from_raw_export(spark, older), answers.older_trace_answers(*[load_table(spark, sample, t) for t in tables])),
+            (jobs.answers_from_newer_export(spark, newer), answers.newer_trace_answers(events, usage, machines))):
+        assert not any(node in _plan(got) for node in PYTHON_NODES)
+        assert_same_rows(got.collect(), expected.collect())
+
+
 def _read_schemas(df) -> list[str]:
     leaves = df._jdf.queryExecution().sparkPlan().collectLeaves()
     found = []
