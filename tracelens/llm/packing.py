@@ -9,7 +9,7 @@ length and its rank among pieces of that length.
 The plan works by exact complements: for the longest piece left, look for one,
 two or three available lengths that sum to exactly the gap, and repeat that
 combination as often as the counts allow.  What has no exact partner is packed
-best-fit, largest first.
+best-fit, largest first, together with short pieces held back for it.
 
 Defined results: a null or empty text is a document of its closing token only.
 """
@@ -32,6 +32,9 @@ from tracelens.session import checkpoint_root
 
 SEQUENCE_TOKENS = 1024
 
+#: Pieces up to these shares of a sequence are kept for the best fit; each share gives a plan of its own.
+HELD_BACK = (0, 0.03, 0.1, 0.2, 0.35, 1)
+
 #: Closes every document.
 END_TOKEN = 2
 
@@ -94,48 +97,56 @@ def _exact_partners(gap: int, counts: np.ndarray) -> list[int] | None:
     return None
 
 
-def _best_fit(gap: int, counts: np.ndarray) -> list[int]:
-    """Available lengths taken largest first until nothing fits."""
-    left, taken = counts.copy(), []
-    while gap:
-        fitting = np.flatnonzero(left[:gap + 1])
-        if not len(fitting):
-            break
-        taken.append(int(fitting[-1]))
-        left[taken[-1]] -= 1
-        gap -= taken[-1]
-    return taken
-
-
-def plan_sequences(lengths: dict[int, int], capacity: int = SEQUENCE_TOKENS) -> list[tuple[list[int], int]]:
-    """Combinations of lengths and how many sequences use each, for ``lengths`` (length to number of pieces)."""
-    counts = np.zeros(capacity + 1, np.int64)
+def _best_fit_decreasing(counts: np.ndarray, capacity: int) -> list[tuple[list[int], int]]:
+    """Each piece, longest first, into the fullest sequence that has room for it; equal sequences move together."""
+    groups: list[list[tuple[list[int], int]]] = [[] for _ in range(capacity + 1)]
+    is_open = np.zeros(capacity + 1, bool)
+    for length in range(capacity, 0, -1):
+        left = int(counts[length])
+        while left:
+            gap = length + int(is_open[length:].argmax())
+            parts, times = groups[gap].pop() if is_open[gap] else ([], left)
+            gap = gap if parts else capacity
+            fit = min(gap // length, left)
+            used = min(times, left // fit)
+            if parts and used < times:
+                groups[gap].append((parts, times - used))
+            groups[gap - fit * length].append((parts + [length] * fit, used))
+            is_open[gap], is_open[gap - fit * length] = bool(groups[gap]), True
+            left -= used * fit
+    return [group for same_gap in groups for group in same_gap]
+
+
+def _plan(lengths: dict[int, int], capacity: int, held_back: int) -> list[tuple[list[int], int]]:
+    """Exact combinations of pieces of at least ``held_back`` tokens, then best fit for all others."""
+    counts, rest = np.zeros(capacity + 1, np.int64), np.zeros(capacity + 1, np.int64)
     for length, count in lengths.items():
-        counts[length] = count
-    plan, residual = [], np.zeros_like(counts)
-
-    def use(parts: list[int], available: np.ndarray) -> None:
-        times = min(int(available[x]) // parts.count(x) for x in parts)
-        for x in parts:
-            available[x] -= times
-        plan.append((parts, times))
-
+        (counts if length >= held_back else rest)[length] = count
+    plan = []
     for length in range(capacity, 0, -1):
         while counts[length]:
             counts[length] -= 1
             partners = [] if length == capacity else _exact_partners(capacity - length, counts)
             counts[length] += 1
             if partners is None:
-                residual[length], counts[length] = counts[length], 0
-            else:
-                use([length, *partners], counts)
-    for length in range(capacity, 0, -1):
-        while residual[length]:
-            residual[length] -= 1
-            partners = _best_fit(capacity - length, residual)
-            residual[length] += 1
-            use([length, *partners], residual)
-    return plan
+                rest[length], counts[length] = counts[length], 0
+                continue
+            parts = [length, *partners]
+            times = min(int(counts[x]) // parts.count(x) for x in parts)
+            for x in parts:
+                counts[x] -= times
+            plan.append((parts, times))
+    return plan + _best_fit_decreasing(rest, capacity)
+
+
+def plan_sequences(lengths: dict[int, int], capacity: int = SEQUENCE_TOKENS) -> list[tuple[list[int], int]]:
+    """Combinations of lengths and how many sequences use each, for ``lengths`` (length to number of pieces).
+
+    Short pieces fill the gaps that exact combinations leave, so plans that
+    hold back more or fewer of them are compared and the shortest is taken.
+    """
+    plans = (_plan(lengths, capacity, int(share * capacity) + 1) for share in HELD_BACK)
+    return min(plans, key=lambda plan: sum(times for _, times in plan))
 
 
 def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
