@@ -13,6 +13,8 @@
 Defined results: a null or empty page has an empty text; a page without an
 article or main element gives the rest of its body; unclosed and stray tags
 are read as browsers do, as far as blocks go; pages without a host share one.
+Class names count whole (menu-planning is no menu), and never for a paragraph
+or heading of an article.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
@@ -56,20 +59,56 @@ _ROOT = {"html", "body"}
 
 _DROPPED = {"head", "nav", "header", "footer", "aside", "form", "button", "select", "dialog", "menu"}
 
-_MARKED = re.compile(
-    r"""(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|"""
-    r"notices?|sidebar|menu|nav\w*|breadcrumbs?|footer|comments?|disqus|replies|share|sharing|social|newsletter|"
-    r"subscribe|signup|related|popup|modal|complementary|contentinfo)(?![a-z])", re.I)
+#: Running text in the narrow sense, which no class name can remove from an article.
+_PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre"}
+
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
+_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[^\W\d_]+")
+
+_COMMENTS = set("comment comments disqus reply replies".split())
+
+#: Parts of class names, ids and roles that mark what is not main text.
+_MARKS = _COMMENTS | set(
+    "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent "
+    "notice notices sidebar menu nav navbar navigation breadcrumb breadcrumbs footer share sharing social newsletter "
+    "subscribe signup related popup modal complementary contentinfo".split())
+
+#: Parts that say only where or in what shape it stands.
+_SHAPES = set(
+    "area articles bar block body bottom box btn button buttons card container content form global group header icon "
+    "icons inner item items left link links list main new node outer page panel post posts primary region right row "
+    "secondary section site slot stories text thread title top unit user widget wrap wrapper x".split())
+
+
+@lru_cache(4096)
+def _marks(names: str, marks: frozenset[str]) -> bool:
+    """Whether one of the names consists of ``marks`` and words for shape only, such as cookie-notice or top_menu."""
+    for name in names.split():
+        parts = {part.lower() for part in _NAME_PART.findall(name)}
+        if parts & marks and parts <= _MARKS | _SHAPES:
+            return True
+    return False
+
+
+def _is_marked(attributes: str, marks: frozenset[str]) -> bool:
+    return any(match[1].lower() in {"class", "id", "role"} and _marks(match[2] or match[3] or match[4] or "", marks)
+               for match in _ATTRIBUTE.finditer(attributes))
+
+
+_ANY_MARK, _COMMENT_MARK = frozenset(_MARKS), frozenset(_COMMENTS)
 
 
 class _Element:
-    __slots__ = ("tag", "start", "end", "dropped", "main", "parent")
+    __slots__ = ("tag", "start", "end", "dropped", "main", "prose", "parent")
 
     def __init__(self, tag: str, start: int, attributes: str, parent: _Element | None):
         self.tag, self.start, self.end, self.parent = tag, start, None, parent
         self.main = tag in _MAIN or bool(parent and parent.main)
-        self.dropped = tag in _DROPPED or tag in _RAW or (
-            tag not in _MAIN and tag not in _ROOT and "=" in attributes and bool(_MARKED.search(attributes)))
+        self.prose = tag in _PROSE or tag in _INLINE and bool(parent and parent.prose)
+        judged = "=" in attributes and tag != "main" and tag not in _ROOT and not (self.main and self.prose)
+        # An article may be a reader's comment on another, but is no advert or menu.
+        self.dropped = tag in _DROPPED or tag in _RAW or judged and _is_marked(
+            attributes, _COMMENT_MARK if tag == "article" else _ANY_MARK)
 
 
 def _read(page: str) -> tuple[list[_Element], list[tuple[_Element | None, int, int, bool]]]:
