@@ -1,8 +1,8 @@
 """Quality rules, line by line: drop bad lines, then reject documents that lose too much.
 
-Each line is judged by itself: does it end like a sentence, is it a menu or
-table row, does it shout, is it full of symbols, is it stock text (licence,
-cookie or copyright notices).  Lines that fail are removed; a document that
+Each line is judged by itself: does it end like a sentence (or was it only
+broken to fit a page width), is it a menu or table row, does it shout, is it
+full of symbols, is it stock text (licence, cookie or copyright notices).  Lines that fail are removed; a document that
 loses more than a set share of its words is rejected, as is one that is too
 short or mostly repeats itself.  Everything happens in one scan on whole
 texts, vectorised over all lines of a batch, without a shuffle.
@@ -45,6 +45,7 @@ class LineRules:
     max_capital_share: float = 0.7
     min_capital_letters: int = 12
     max_heading_words: int = 12
+    min_page_width: int = 40
     max_stock_line_words: int = 40
     max_lost_share: float = 0.3
     min_words: int = 50
@@ -95,6 +96,26 @@ def repeated_in_text(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray
     return count[inverse], first
 
 
+def wrapped_lines(words: Words, lines: Words, first_word: np.ndarray, min_width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Lines that end where the next word no longer fits their paragraph's width, and each paragraph's last line.
+
+    A paragraph is a run of lines with words; its width is that of its longest
+    line, in characters, and at least ``min_width``.
+    """
+    characters = (words.data & 0xC0) != 0x80
+    width = _sums(characters, lines.starts, lines.ends)
+    filled = np.diff(first_word) > 0
+    opens = ~filled | np.append(True, ~filled[:-1])
+    opens[lines.first[:-1]] = True
+    starts = np.flatnonzero(opens)
+    paragraph = np.cumsum(opens) - 1
+    longest = np.maximum.reduceat(width, starts)[paragraph]
+    next_word = np.append(_sums(characters, words.starts, words.ends), 0)[first_word[1:]]
+    goes_on = np.append(~opens[1:], False)
+    return (goes_on & (longest >= min_width) & (width + 1 + next_word > longest),
+            np.append(starts[1:], len(opens))[paragraph] - 1)
+
+
 def failed_lines(words: Words, lines: Words, first_word: np.ndarray, rules: LineRules) -> np.ndarray:
     """Which lines break a rule."""
     data, n_words = words.data, np.diff(first_word)
@@ -108,8 +129,11 @@ def failed_lines(words: Words, lines: Words, first_word: np.ndarray, rules: Line
     failed |= (separators > rules.max_separator_share * n_words) & (separators > 1)
     failed |= (upper > rules.max_capital_share * letters) & (upper >= rules.min_capital_letters)
     # A short line that does not end like a sentence is a menu entry, a button or a heading.
+    # In wrapped prose the end of the paragraph counts.
+    wrapped, last = wrapped_lines(words, lines, first_word, rules.min_page_width)
+    judged = np.where(wrapped, last, np.arange(len(last)))
     for i in np.flatnonzero((n_words > 0) & (n_words <= rules.max_heading_words) & ~failed):
-        failed[i] = not _ends_sentence(words.word_bytes(first_word[i + 1] - 1))
+        failed[i] = not _ends_sentence(words.word_bytes(first_word[judged[i] + 1] - 1))
     stock = [m.start() for m in re.finditer(BOILERPLATE.encode(), data.tobytes().lower())]
     at = np.searchsorted(lines.starts, stock, "right") - 1
     failed[at[n_words[at] <= rules.max_stock_line_words]] = True
