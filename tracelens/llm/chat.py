@@ -2,7 +2,7 @@
 
 A log has one row per event, in the order of ``sequence``:
 
-* ``message``: a complete message.
+* ``message``: a complete message, which replaces parts streamed before it.
 * ``delta``: the next part of a streamed message.
 * ``edit``: a new text for a message, which later deltas continue.
 * ``regenerate``: the message and all after it are dropped; what follows in
@@ -17,8 +17,8 @@ All of it is DataFrame expressions.  A conversation becomes one value, so the
 longest one must fit into an executor's memory.
 
 Defined results: null texts and roles count as empty; repeated events count
-each time; events that tie in sequence are ordered by role and text; null kinds
-are messages; a null conversation id is an id of its own.
+each time; events that tie in sequence are ordered by role and text, complete
+messages first; null kinds are messages; a null conversation id is an id of its own.
 """
 
 from __future__ import annotations
@@ -46,23 +46,24 @@ def rebuild_messages(events: DataFrame) -> DataFrame:
     """Final messages (conv_id, message, role, text) from a log with conv_id, sequence, message, kind, role, text."""
     log = events.select("conv_id", "sequence", "message", F.coalesce("kind", F.lit("message")).alias("kind"),
                         F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    later = Window.partitionBy("conv_id").orderBy(F.col("sequence").desc()).rangeBetween(
+    since = Window.partitionBy("conv_id").orderBy(F.col("sequence").desc()).rangeBetween(
         Window.unboundedPreceding, Window.currentRow)
-    restarted = F.min(F.when(F.col("kind") == "regenerate", F.struct("message"))).over(later)
+    restarted = F.min(F.when(F.col("kind") == "regenerate", F.struct("message"))).over(since)
     # A restart drops what came before it in the log, not itself; its own text opens the new version.
     kept = log.withColumn("restart", restarted).where(
-        F.col("restart").isNull() | (F.col("kind") == "regenerate") | (F.struct("message") < F.col("restart")))
-    whole = kept.where("kind = 'message'").select("conv_id", "message", "sequence", "role", "text")
-    same = Window.partitionBy("conv_id", "message").orderBy(F.col("sequence").desc()).rowsBetween(
+        F.col("restart").isNull() | (F.struct("message") < F.col("restart"))
+        | ((F.col("kind") == "regenerate") & (F.struct("message") == F.col("restart"))))
+    order = ["sequence", F.col("kind") != "message", "role", "text"]
+    later = Window.partitionBy("conv_id", "message").orderBy(F.struct(*order).desc()).rowsBetween(
         Window.unboundedPreceding, -1)
-    parts = (kept.where("kind <> 'message'")
-             .withColumn("newer", F.coalesce(F.max(F.col("kind").isin("edit", "regenerate")).over(same), F.lit(False)))
-             .where("not newer"))
-    ordered = F.sort_array(F.collect_list(F.struct("sequence", "role", "text")))
-    streamed = parts.groupBy("conv_id", "message").agg(ordered.alias("parts")).select(
+    # New texts replace all before them, complete messages only parts; what is left of the parts belongs to the last one.
+    current = (kept.withColumn("rewritten", F.count_if(F.col("kind").isin("edit", "regenerate")).over(later))
+               .withColumn("completed", F.count_if(F.col("kind") == "message").over(later))
+               .where("rewritten = 0 and (kind = 'message' or completed = 0)"))
+    parts = F.sort_array(F.collect_list(F.struct(F.col("sequence"), order[1].alias("part"), "role", "text")))
+    return current.groupBy("conv_id", "message", "completed").agg(parts.alias("parts")).select(
         "conv_id", "message", F.col("parts")[0]["sequence"].alias("sequence"), F.col("parts")[0]["role"].alias("role"),
         F.array_join(F.col("parts.text"), "").alias("text"))
-    return whole.unionByName(streamed)
 
 
 def render(messages: DataFrame) -> DataFrame:
