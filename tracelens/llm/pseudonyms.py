@@ -11,7 +11,9 @@ Everything is DataFrame expressions on whole texts, inside one scan.  Texts
 without a digit or an at sign are passed on after a single look.
 
 Defined results: null texts stay null; numbers and dates that do not validate
-(a month 13, an octet 300) are left as they are.
+(a month 13, an octet 300, an order number without a right check digit) are left
+as they are.  Only what is laid out as a bank account number of 13 digits or more
+is replaced even if its check number is wrong, by another wrong one.
 """
 
 from __future__ import annotations
@@ -102,11 +104,7 @@ def _account(key: str, value: Column) -> Column:
     body = digits.substr(F.lit(1), F.length(digits) - 1)
     valid = F.substring(digits, -1, 1) == check_digit(body)
     checked = F.transform(F.array(permute_digits(key, "card", body)), lambda b: F.concat(b, check_digit(b)))[0]
-    # A number without a right check digit must not turn into one that has it and so meet another's pseudonym.
-    other = F.transform(F.array(permute_digits(key, "account", body)), lambda b: F.concat(b, (
-        (check_digit(b).cast("int") + F.substring(digits, -1, 1).cast("int") - check_digit(body).cast("int") + 10) % 10
-    ).cast("string")))[0]
-    return _refill(value, F.when(valid, checked).otherwise(other))
+    return F.when(valid, _refill(value, checked)).otherwise(value)
 
 
 def _phone(key: str, value: Column) -> Column:
@@ -198,7 +196,7 @@ def pseudonym(key: str, value: Column) -> Column:
 
 
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
-    """``docs`` with the personal data in text replaced, and n_replaced, the number of values found.
+    """``docs`` with the personal data in text replaced, and n_replaced, the number of candidates looked at.
 
     ``key`` decides the pseudonyms: keep it secret, and the same for all parts of a corpus.
     """
@@ -216,10 +214,19 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
         F.col("__new.n").alias("n_replaced"))
 
 
-#: For corpora without a key of their own; anyone can recompute its pseudonyms.
-PUBLIC_KEY = "tracelens"
+def corpus_key(docs: DataFrame) -> str:
+    """A key for a corpus that has none: a digest of all its texts.
+
+    It is the same in every run over the same documents, and only who has all
+    the original texts can compute it.  Pseudonyms that must stay linked when
+    documents are added need a secret key instead.
+    """
+    digest = F.sha2(F.concat_ws("|", F.col("doc_id").cast("string"), "text"), 256)
+    parts = [F.sum(F.conv(F.substring(digest, i, 15), 16, 10).cast("decimal(20,0)")) for i in (1, 16, 31, 46)]
+    return "-".join(map(str, docs.agg(*parts).first()))
 
 
-def document_pseudonyms(spark: SparkSession, folder: str, key: str = PUBLIC_KEY) -> DataFrame:
+def document_pseudonyms(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
     """Every document of ``folder`` with personal data replaced by pseudonyms."""
-    return pseudonymise(spark.read.parquet(f"{folder}/documents.parquet"), key)
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return pseudonymise(docs, key or corpus_key(docs))
