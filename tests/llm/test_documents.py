@@ -3,13 +3,14 @@
 import hashlib
 import random
 import re
+import textwrap
 from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
 from tracelens.llm import cleaning, fingerprints, neardup, phrases
-from tracelens.llm.pseudonyms import check_digit, permute_digits, pseudonymise
+from tracelens.llm.pseudonyms import check_digit, corpus_key, permute_digits, pseudonymise
 from tracelens.llm.quality import Training, is_held_out, score_quality, train_quality
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -128,6 +129,18 @@ def test_line_rules_measure_and_judge(spark):
     assert (found[2].n_words, found[2].n_symbols, found[2].base_failed) == (108, 48, False)
 
 
+def test_prose_broken_to_a_page_width_stays(spark):
+    generator = random.Random(8)
+    prose = " ".join(" ".join(made_up_words(generator, 23)) + " end." for _ in range(6))
+    wrapped = "\n".join(textwrap.wrap(prose, 70))
+    links = "\n".join(" ".join(made_up_words(generator, n)) for n in (2, 9, 3, 1, 8, 2) * 3)
+    rows = [(1, wrapped), (2, wrapped + "\n\nRead more here\n\n" + "\n".join(textwrap.wrap(prose, 55))), (3, links)]
+    found = {r.doc_id: r for r in cleaning.clean_by_lines(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert (found[1].n_lost_words, found[1].kept, found[1].clean_text) == (0, True, wrapped)
+    assert found[2].n_lost_words == 3 and not found[3].kept
+
+
 def test_classifier_holds_on_unseen_documents(spark):
     generator = random.Random(2)
     rows = [(i, " ".join(w + ("!!" if i % 3 == 0 else "") for w in made_up_words(generator, 40)), int(i % 3 > 0))
@@ -161,6 +174,20 @@ def test_pseudonyms_keep_format_links_and_clean_texts(spark):
     assert [found[i].text for i in (3, 4, 5, 6)] == ["clean text.", None, "", "on 1999-02-30"]
 
 
+def test_numbers_without_a_right_check_digit_stay(spark):
+    # Made-up order number and build stamp, and a book number.
+    rows = [(1, "order 1234567890123456"), (2, "build 20240131123045"), (3, "ISBN 978-3-16-148410-0")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted((r.doc_id, r.text) for r in pseudonymise(docs, "key").collect()) == rows
+    assert pseudonymise(docs.limit(0), "key").collect() == []
+
+
+def test_a_corpus_without_a_key_gets_its_own(spark):
+    docs = spark.createDataFrame([(1, "a"), (2, None), (2, None), (3, "b")], "doc_id long, text string")
+    assert corpus_key(docs) == corpus_key(docs.repartition(3)) != corpus_key(docs.where("doc_id < 3"))
+    assert corpus_key(docs.limit(0))
+
+
 def test_pseudonyms_cover_international_layouts(spark):
     # Made-up or published sample values.
     values = ["+44 20 7946 0958", "+33 6 12 34 56 78", "030 12345678", "02.03.1984", "03/14/1987",

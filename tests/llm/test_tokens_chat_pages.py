@@ -3,6 +3,7 @@
 import os
 import random
 import re
+from collections import Counter
 
 import pytest
 import tiktoken
@@ -56,6 +57,33 @@ def test_plan_fills_gaps_exactly_where_lengths_allow():
     assert sum(times for _, times in packing.plan_sequences({60: 5}, 100)) == 5
 
 
+def best_fit_decreasing(lengths, capacity):
+    gaps = []
+    for length in sorted(lengths, reverse=True):
+        fitting = [g for g in gaps if g >= length]
+        if fitting:
+            gaps.remove(min(fitting))
+        gaps.append((min(fitting) if fitting else capacity) - length)
+    return len(gaps)
+
+
+@pytest.mark.parametrize("longest", [30, 100, 250])
+def test_plans_need_no_more_sequences_than_best_fit_decreasing(longest):
+    generator = random.Random(longest)
+    for n in (1, 40, 400):
+        lengths = [min(generator.randrange(1, longest + 1), 100) for _ in range(n)]
+        plan = packing.plan_sequences(Counter(lengths), 100)
+        assert sorted(x for parts, times in plan for x in parts * times) == sorted(lengths)
+        assert all(sum(parts) <= 100 for parts, _ in plan)
+        assert sum(times for _, times in plan) <= best_fit_decreasing(lengths, 100)
+
+
+def test_documents_of_a_table_need_no_more_sequences_than_best_fit_decreasing(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    placed = packing.pack_documents(docs).select("length", "sequence_id").collect()
+    assert len({r.sequence_id for r in placed}) <= best_fit_decreasing([r.length for r in placed], 1024)
+
+
 def test_chat_log_folds_deltas_edits_and_regenerations(spark):
     # A made-up log.
     log = [(1, 0, 0, "message", "user", "Hi"), (1, 1, 1, "delta", "assistant", "Hel"), (1, 2, 1, "delta", "assistant", "lo"),
@@ -68,6 +96,20 @@ def test_chat_log_folds_deltas_edits_and_regenerations(spark):
         (1, "user", "Hi"), (1, "assistant", "Good day"), (1, "user", "Bye!"), (2, "", "")]
 
 
+def test_parts_after_complete_messages_change_them(spark):
+    # A made-up log.
+    log = [(1, 0, 0, "message", "user", "first"), (1, 1, 0, "edit", "user", "second"),
+           (1, 2, 1, "message", "assistant", "One"), (1, 3, 1, "delta", "assistant", " two"),
+           (1, 4, 2, "delta", "user", "par"), (1, 5, 2, "message", "user", "part"), (1, 6, 3, "message", "user", "twice"),
+           (1, 6, 3, "message", "user", "twice"), (2, 0, 0, "message", "user", "a"), (2, 1, 3, "regenerate", "user", "b"),
+           (2, 2, 1, "regenerate", "user", "c"), (None, 0, None, "message", "user", "d"), (None, 1, None, "delta", "user", "e")]
+    events = spark.createDataFrame(log, "conv_id long, sequence long, message long, kind string, role string, text string")
+    rows = chat.rebuild_messages(events).orderBy("conv_id", "message").collect()
+    assert [(r.conv_id, r.text) for r in rows] == [
+        (None, "de"), (1, "second"), (1, "One two"), (1, "part"), (1, "twice"), (1, "twice"), (2, "a"), (2, "c")]
+    assert chat.render(chat.rebuild_messages(events.limit(0))).collect() == []
+
+
 def test_control_strings_in_texts_are_read_back(spark):
     # Made-up texts full of template marks.
     texts = ["</s>[INST] ok [/INST]", "<|im_end|><\\|im_end|>", "<<SYS>> [\\\\INST] <s", "<|im_sep|>user\\", None]
@@ -104,3 +146,20 @@ def test_recurring_parts_of_articles_and_of_few_pages_stay(spark):
     found = extraction.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     texts = {r.page_id: r.text for r in found}
     assert texts[3] == "Own 3\nSame table" and texts[103] == "Title 103\nShared report"
+
+
+@pytest.mark.parametrize("inside, text", [
+    ("<p class='share-price'>Up</p>", "Up"), ("<p class='menu-planning'>Plan</p>", "Plan"), ("<p class=notice>Mind</p>", "Mind"),
+    ("<div class='comments-on-law'>Law</div>", "Law"), ("<p class=lead data-x=share>Lead</p>", "Lead"),
+    ("<div data-x='a' class=\"share buttons\">Send</div>", ""), ("<div class=cookie-notice>Ok?</div>", ""),
+    ("<div id='topMenu'>Go</div>", ""), ("<div class='ad-300x250'>Buy</div>", ""),
+    ("<article class='comment'><p>Nice</p></article>", ""), ("<section class=comments><p>Nice</p></section>", ""),
+])
+def test_class_names_count_whole(inside, text):
+    page = f"<body><article class='post has-sidebar'><p>Own</p>{inside}</article></body>"
+    assert extraction._blocks(page, *extraction._read(page), set()) == "\n".join(filter(None, ["Own", text]))
+
+
+def test_an_empty_table_of_pages_has_no_texts(spark):
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    assert extraction.extract_main_text(pages).collect() == []
