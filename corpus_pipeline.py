@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tracelens.llm.neardup import near_duplicate_groups
 from tracelens.llm.packing import pack_documents
 from tracelens.llm.phrases import remove_repeated_passages
-from tracelens.llm.pseudonyms import PUBLIC_KEY, pseudonymise
+from tracelens.llm.pseudonyms import corpus_key, pseudonymise
 from tracelens.llm.quality import read_training_labels, score_quality, train_quality
 from tracelens.session import fresh_dir
 
@@ -48,9 +48,10 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str)
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with pseudonyms in place of personal data.
 
-    The key comes from the environment variable PSEUDONYM_KEY.
+    The key comes from the environment variable PSEUDONYM_KEY; without one it
+    is drawn from the texts, and links hold within this corpus only.
     """
-    return _measured(pseudonymise(docs, os.environ.get("PSEUDONYM_KEY", PUBLIC_KEY)), docs.columns)
+    return _measured(pseudonymise(docs, os.environ.get("PSEUDONYM_KEY") or corpus_key(docs)), docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
