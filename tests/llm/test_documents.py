@@ -96,6 +96,15 @@ def test_repeated_passages_equal_brute_force(docs, monkeypatch, crowded):
     assert rows[0].posted == 1
 
 
+def test_digests_are_of_the_words_that_stay(spark, tmp_path):
+    again = " ".join("abcdefghijklm")
+    rows = [(1, again), (2, f"\tÄ\u00a0x \n {again}\r\n  end\x0b\x1cz "), (3, None), (4, " \n")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    digest = {r.doc_id: r.kept_sha256 for r in phrases.document_repeats(spark, str(tmp_path)).collect()}
+    kept = {1: again, 2: "Ä\u00a0x end \x1cz", 3: "", 4: ""}
+    assert digest == {i: hashlib.sha256(text.encode()).hexdigest() for i, text in kept.items()}
+
+
 def test_fingerprints_follow_edits_and_equal_texts(docs):
     texts = {i: text or "" for i, text in made_up_texts()}
     ids = sorted(texts)

@@ -318,6 +318,5 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every document of ``folder``, how many an earlier document already has, and a digest of the rest."""
     cleaned = remove_repeated_passages(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
-    return derive(cleaned, "text", ["doc_id", "n_words", "n_removed"], [StructField("kept_sha256", StringType())],
-                  lambda part: [[hashlib.sha256(b" ".join((x or "").encode().split())).hexdigest()
-                                 for x in part.column("__text").to_pylist()]])
+    kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
