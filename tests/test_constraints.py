@@ -105,3 +105,13 @@ def test_job_with_checkpoints_equals_analysis(spark, data_root):
     tc, ma, me = (load_table(spark, path, t) for t in ("task_constraints", "machine_attributes", "machine_events"))
     assert_same_rows(jobs.constraint_eligible_machines(spark, path).collect(),
                      constraints.constraint_eligible_machines(tc, ma, me).collect())
+
+
+def test_blocks_and_slices_add_up(spark, data_root, monkeypatch):
+    # every machine and nearly every submission in a group of its own
+    for name, value in (("BLOCK_MACHINES", 1), ("SLICE_US", 200 * 3_600_000_000), ("SLICE_QUERIES", 40), ("ANSWER_BYTES", 64)):
+        monkeypatch.setattr(constraints, name, value)
+    path = os.path.join(data_root, "sf0.001")
+    tc, ma, me = (load_table(spark, path, t) for t in ("task_constraints", "machine_attributes", "machine_events"))
+    got = constraints.constraint_eligible_machines(tc, ma, me).collect()
+    assert_same_rows(got, brute_force(tc.toPandas(), ma.toPandas(), me.toPandas()))

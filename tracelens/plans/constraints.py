@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracelens.operators.sequence import running_total, with_neighbor
+from tracelens.operators.sequence import HOUR_US, running_total, with_neighbor
 
 EQUAL, NOT_EQUAL, LESS_THAN, GREATER_THAN = 0, 1, 2, 3
 
@@ -42,9 +44,6 @@ FROM task_constraints GROUP BY 1, 2
 #   not equal v    a absent or a != v          (v NULL: attribute present)
 #   less than v    a and v numbers, a < v
 #   greater than v a and v numbers, a > v
-# Constraints needing the attribute present are "positive"; the two that
-# are satisfied by absence are "negative" and are handled through the
-# machines violating them, which an equi-join finds.
 
 _FAR = 9223372036854775807
 
@@ -76,22 +75,6 @@ def machine_up_intervals(machine_events: DataFrame) -> DataFrame:
                     F.coalesce(F.col("valid_to"), F.lit(_FAR)).alias("valid_to")))
 
 
-def machines_up_at(up: DataFrame, times: DataFrame) -> DataFrame:
-    """Number of machines in service at each distinct ``time`` of ``times``.
-
-    ``up`` holds in-service intervals as made by :func:`machine_up_intervals`.
-    A running total of +1/-1 changes over the machine timeline, with the
-    query times merged in as zero changes (sorted after changes at the same
-    time), so no time is compared with every machine.
-    """
-    changes = (up.select(F.col("valid_from").alias("time"), F.lit(1).alias("delta"), F.lit(0).alias("q"))
-               .unionByName(up.filter(F.col("valid_to") != _FAR)
-                            .select(F.col("valid_to").alias("time"), F.lit(-1).alias("delta"), F.lit(0).alias("q"))))
-    queries = times.select("time").distinct().select("time", F.lit(0).alias("delta"), F.lit(1).alias("q"))
-    merged = running_total(changes.unionByName(queries), "delta", ["time", "q"], "up_count")
-    return merged.filter(F.col("q") == 1).select("time", F.col("up_count").cast("bigint").alias("up_count"))
-
-
 def state_epochs(times: DataFrame, machine_events: DataFrame, machine_attributes: DataFrame) -> DataFrame:
     """For each distinct ``time``, the number of distinct machine-state change times up to it.
 
@@ -107,6 +90,89 @@ def state_epochs(times: DataFrame, machine_events: DataFrame, machine_attributes
     return counted.filter(F.col("q") == 1).select("time", F.col("epoch").cast("bigint").alias("epoch"))
 
 
+#: Machines, time span and submissions that one task looks at together.
+BLOCK_MACHINES, SLICE_US, SLICE_QUERIES = 32_768, 72 * HOUR_US, 200_000
+
+#: Bytes that a task spends on the answers to single constraints before it starts afresh.
+ANSWER_BYTES = 256 << 20
+
+#: Constraints without a value ask whether the attribute is there at all.
+ABSENT, PRESENT = 4, 5
+
+
+def eligible_in_block(queries: pa.Table, state: pa.Table) -> pa.Table:
+    """For each query, how many machines of ``state`` are in service and meet all its constraints at its time.
+
+    A machine's time is cut wherever its state changes between two queries.
+    Each constraint is answered once for all these spans, as one bit per span;
+    a query combines the bits of its constraints and of the spans it falls in.
+    """
+    queries = queries.sort_by("time")
+    times, count = queries["time"].to_numpy(), len(queries)
+    first = np.searchsorted(times, state["valid_from"].to_numpy())
+    ends = state["valid_to"].to_numpy()
+    after = np.where(ends == _FAR, count, np.searchsorted(times, ends))
+    machine = np.unique(state["machine_id"].to_numpy(), return_inverse=True)[1] * (count + 1)
+    cuts = np.unique(np.concatenate([machine + first, machine + after]))
+    begin, end = np.searchsorted(cuts, machine + first), np.searchsorted(cuts, machine + after)
+
+    def covered(rows: np.ndarray, begin: np.ndarray, end: np.ndarray, size: int) -> np.ndarray:
+        steps = np.bincount(begin[rows], minlength=size + 1) - np.bincount(end[rows], minlength=size + 1)
+        return np.cumsum(steps)[:size] > 0
+
+    in_service = state["in_service"].to_numpy()
+    served = covered(in_service, begin, end, len(cuts))
+    place = np.concatenate([[0], np.cumsum(served)])
+    begin, end, spans = place[begin], place[end], int(place[-1])
+    size = -(-spans // 64) * 64
+
+    def packed(bits: np.ndarray) -> np.ndarray:
+        return np.packbits(np.pad(bits, (0, size - spans)), bitorder="little").view(np.uint64)
+
+    by_name = np.flatnonzero(~in_service)
+    by_name = by_name[np.argsort(state["name"].to_numpy()[by_name], kind="stable")]
+    names, values, numbers = (state[c].to_numpy()[by_name] for c in ("name", "value", "number"))
+
+    def answer(test: int, name: int, value: int, number: float) -> np.ndarray:
+        own = slice(np.searchsorted(names, name), np.searchsorted(names, name, "right"))
+        rows = by_name[own]
+        if test in (EQUAL, NOT_EQUAL):
+            rows = rows[values[own] == value]
+        elif test in (LESS_THAN, GREATER_THAN):
+            rows = rows[numbers[own] < number if test == LESS_THAN else numbers[own] > number]
+        elif test not in (ABSENT, PRESENT):  # an unknown operator rules nothing out
+            return packed(np.ones(spans, bool))
+        bits = covered(rows, begin, end, spans)
+        return packed(~bits if test in (NOT_EQUAL, ABSENT) else bits)
+
+    # The spans that begin or end before each query, for the bits of those it falls in.
+    turns = np.concatenate([np.flatnonzero(served), np.flatnonzero(served) + 1])
+    rows, turned = cuts[turns] % (count + 1), np.tile(np.arange(spans), 2)
+    order = np.argsort(rows, kind="stable")
+    turned, upto = turned[order], np.searchsorted(rows[order], np.arange(count), "right")
+    current = np.zeros(size // 8, np.uint8)
+
+    members = queries["members"].combine_chunks()
+    tests, name, value, number = (members.flatten().field(c).to_pylist() for c in ("test", "name", "value", "number"))
+    asked = list(zip(tests, name, value))
+    bounds = np.concatenate([[0], np.cumsum(members.value_lengths().to_numpy())]).tolist()
+    answers, eligible, done = {}, np.zeros(count, np.int64), 0
+    for query, (start, stop, turn) in enumerate(zip(bounds, bounds[1:], upto.tolist())):
+        if turn > done:
+            changed = turned[done:turn]
+            np.bitwise_xor.at(current, changed >> 3, np.left_shift(1, changed & 7).astype(np.uint8))
+            done = turn
+        met = current.view(np.uint64)
+        for i in range(start, stop):
+            if asked[i] not in answers:
+                if len(answers) * size // 8 > ANSWER_BYTES:
+                    answers.clear()
+                answers[asked[i]] = answer(*asked[i], number[i])
+            met = met & answers[asked[i]]
+        eligible[query] = np.bitwise_count(met).sum()
+    return queries.select(["sig", "constraint_count", "epoch"]).append_column("eligible", pa.array(eligible))
+
+
 def constraint_eligible_machines(task_constraints: DataFrame, machine_attributes: DataFrame,
                                  machine_events: DataFrame,
                                  materialize: Callable[[DataFrame], DataFrame] = lambda df: df) -> DataFrame:
@@ -119,83 +185,57 @@ def constraint_eligible_machines(task_constraints: DataFrame, machine_attributes
     of its members) between the same two changes have the same answer: each
     such (set, state epoch) is evaluated once, at one of its submission times.
     The epoch of a time is the number of change times up to it, a running
-    count over the merged timeline.  Positive constraints produce candidate
-    machines through equi-joins on the attribute name (and value, for
-    equality) against the attribute intervals valid at that time; a candidate
-    must meet all of them, be in service, and violate no negative constraint.
-    A set with only negative constraints counts the machines in service minus
-    those violating one.
+    count over the merged timeline.
+
+    Sets that differ share few answers, so every set has to be held against
+    every machine.  That is done for blocks of machines and slices of time:
+    each pair of a block and a slice is one group of bounded size, in which a
+    machine takes one bit (see :func:`eligible_in_block`), and the counts of
+    the blocks are added up.
 
     ``materialize`` is applied to the intermediate tables that several
-    branches read (constraint sets, attribute and service intervals); a job
-    can pass a checkpoint so they are computed once.
+    branches read (submissions, queries, machine state); a job can pass a
+    checkpoint so they are computed once.
 
     Returns (job_id, task_index, submitted_at, constraint_count, eligible_machines).
     """
     sub = ["job_id", "task_index", "time"]
     rows = task_constraints.select(*sub, "comparison_operator", "attribute_name", "attribute_value").distinct()
+    op, value = F.col("comparison_operator"), F.col("attribute_value")
     member = F.xxhash64("comparison_operator", "attribute_name", F.coalesce("attribute_value", F.lit("\u0000null")))
-    subs = rows.groupBy(*sub).agg(F.bit_xor(member).alias("sig"), F.count(F.lit(1)).alias("constraint_count"))
+    test = F.when(value.isNull() & (op == EQUAL), ABSENT).when(value.isNull() & (op == NOT_EQUAL), PRESENT).otherwise(op)
+
+    def hashed(value: Column) -> list[Column]:
+        number = F.coalesce(value.try_cast("double"), F.lit(float("nan")))
+        return [F.xxhash64("attribute_name").alias("name"), F.xxhash64(value).alias("value"), number.alias("number")]
+
+    subs = rows.groupBy(*sub).agg(F.bit_xor(member).alias("sig"), F.count(F.lit(1)).alias("constraint_count"),
+                                  F.collect_list(F.struct(test.alias("test"), *hashed(value))).alias("members"))
     epochs = state_epochs(subs.select("time"), machine_events, machine_attributes)
     subs = materialize(subs.join(epochs, "time"))
     # one evaluation per (constraint set, state epoch), at the set's first submission in the epoch
-    reps = subs.groupBy("sig", "constraint_count", "epoch").agg(F.min("time").alias("time"))
-    set_members = (rows.join(subs.select(*sub, "sig", "constraint_count"), sub)
-                   .select("sig", "constraint_count", "comparison_operator", "attribute_name", "attribute_value")
-                   .distinct())
-    members = reps.join(set_members, ["sig", "constraint_count"]).drop("epoch")
-    op, val = F.col("comparison_operator"), F.col("attribute_value")
-    positive = (((op == EQUAL) & val.isNotNull()) | op.isin(LESS_THAN, GREATER_THAN)
-                | ((op == NOT_EQUAL) & val.isNull()))
-    members = materialize(members.withColumn("positive", positive))
-    n_pos = members.groupBy("sig", "constraint_count", "time").agg(
-        F.count_if("positive").alias("n_pos"))
-
-    iv = materialize(attribute_intervals(machine_attributes))
-    at_time = (F.col("valid_from") <= F.col("time")) & (F.col("time") < F.col("valid_to"))
-    a_num, v_num = F.col("value").try_cast("double"), val.try_cast("double")
-    q = ["sig", "constraint_count", "time"]
-
-    # (1) equality and inequality with a value: an equi-join on (name, value)
-    # finds exactly the machines holding that value at the time
-    by_value = (members.filter(val.isNotNull() & op.isin(EQUAL, NOT_EQUAL))
-                .join(iv.withColumnRenamed("value", "attribute_value"), ["attribute_name", "attribute_value"])
-                .filter(at_time).select(*q, "comparison_operator", "machine_id"))
-    # (2) comparisons and NULL-valued constraints depend on the name only
-    by_name = (members.filter(op.isin(LESS_THAN, GREATER_THAN) | val.isNull())
-               .join(iv, "attribute_name").filter(at_time)
-               .select(*q, "comparison_operator", "machine_id",
-                       (((op == LESS_THAN) & (a_num < v_num)) | ((op == GREATER_THAN) & (a_num > v_num))
-                        | (op == NOT_EQUAL)).alias("met"),
-                       (op == EQUAL).alias("violated")))
-    pos_hits = (by_value.filter(op == EQUAL).select(*q, "machine_id")
-                .unionByName(by_name.filter("met").select(*q, "machine_id"))
-                .groupBy(*q, "machine_id").agg(F.count(F.lit(1)).alias("met")))
-    violators = (by_value.filter(op == NOT_EQUAL).select(*q, "machine_id")
-                 .unionByName(by_name.filter("violated").select(*q, "machine_id"))
-                 .distinct())
-
-    up = materialize(machine_up_intervals(machine_events))
-    in_service = (F.col("valid_from") <= F.col("time")) & (F.col("time") < F.col("valid_to"))
-
-    def alive(pairs: DataFrame) -> DataFrame:
-        return pairs.join(up, "machine_id").filter(in_service).select(*q, "machine_id").distinct()
-
-    with_pos = (pos_hits.join(n_pos, q).filter(F.col("met") == F.col("n_pos")).select(*q, "machine_id"))
-    eligible_pos = (alive(with_pos).join(violators, [*q, "machine_id"], "left_anti")
-                    .groupBy(*q).agg(F.count(F.lit(1)).alias("eligible")))
-    neg_only = n_pos.filter(F.col("n_pos") == 0)
-    up_counts = machines_up_at(up, neg_only.select("time"))
-    violating_up = alive(violators.join(neg_only.select(*q), q, "left_semi")).groupBy(*q).agg(
-        F.count(F.lit(1)).alias("bad"))
-    eligible_neg = (neg_only.join(up_counts, "time", "left").join(violating_up, q, "left")
-                    .select(*q, (F.coalesce("up_count", F.lit(0)) - F.coalesce("bad", F.lit(0))).alias("eligible")))
-    per_set = (n_pos.filter(F.col("n_pos") > 0).join(eligible_pos, q, "left")
-               .select(*q, F.coalesce("eligible", F.lit(0)).alias("eligible"))
-               .unionByName(eligible_neg))
-    per_epoch = (reps.join(per_set, ["sig", "constraint_count", "time"])
-                 .select("sig", "constraint_count", "epoch", "eligible"))
-    return (subs.join(per_epoch, ["sig", "constraint_count", "epoch"])
-            .select("job_id", "task_index", F.col("time").alias("submitted_at"),
-                    F.col("constraint_count").cast("int").alias("constraint_count"),
-                    F.col("eligible").cast("bigint").alias("eligible_machines")))
+    key = ["sig", "constraint_count", "epoch"]
+    queries = subs.groupBy(*key).agg(F.min("time").alias("time"), F.first("members").alias("members")).withColumn(
+        "slice", F.floor(F.col("time") / F.lit(float(SLICE_US))))
+    parts = queries.groupBy("slice").agg(F.ceil(F.count(F.lit(1)) / SLICE_QUERIES).alias("parts"))
+    queries = materialize(queries.join(parts, "slice").withColumn("part", F.pmod(F.hash("sig"), "parts")).drop("parts"))
+
+    attributes = attribute_intervals(machine_attributes).select(
+        "machine_id", *hashed(F.col("value")), "valid_from", "valid_to", F.lit(False).alias("in_service"))
+    service = machine_up_intervals(machine_events).select(
+        "machine_id", *[F.lit(0).cast(t).alias(c) for c, t in (("name", "bigint"), ("value", "bigint"), ("number", "double"))],
+        "valid_from", "valid_to", F.lit(True).alias("in_service"))
+    state = materialize(attributes.union(service).where("valid_from < valid_to"))
+    machines = state.where("in_service").agg(F.approx_count_distinct("machine_id")).first()[0]
+    blocks = 1 + machines // BLOCK_MACHINES
+    spans = (queries.groupBy(F.col("slice").alias("in_slice"), F.col("part").alias("in_part"))
+             .agg(F.min("time").alias("first"), F.max("time").alias("last")))
+    seen = (F.col("valid_from") <= F.col("last")) & ((F.col("valid_to") > F.col("first")) | (F.col("valid_to") == _FAR))
+    # one row per slice: small beside the state, which each slice needs as far as it lies in its time
+    state = state.join(F.broadcast(spans), seen).withColumn("in_block", F.pmod(F.hash("machine_id"), F.lit(blocks))).drop("first", "last")
+    asked = queries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    counted = asked.groupBy("slice", "part", "block").cogroup(state.groupBy("in_slice", "in_part", "in_block")).applyInArrow(
+        eligible_in_block, "sig bigint, constraint_count bigint, epoch bigint, eligible bigint")
+    eligible = counted.groupBy(*key).agg(F.sum("eligible").alias("eligible_machines"))
+    return subs.join(eligible, key).select("job_id", "task_index", F.col("time").alias("submitted_at"),
+                                           F.col("constraint_count").cast("int").alias("constraint_count"), "eligible_machines")
