@@ -220,10 +220,11 @@ def constraint_eligible_machines(task_constraints: DataFrame, machine_attributes
     parts = queries.groupBy("slice").agg(F.ceil(F.count(F.lit(1)) / SLICE_QUERIES).alias("parts"))
     queries = materialize(queries.join(parts, "slice").withColumn("part", F.pmod(F.hash("sig"), "parts")).drop("parts"))
 
-    attributes = attribute_intervals(machine_attributes).select(
+    # A machine without an id can be in service, but no attribute is known to be its own.
+    attributes = attribute_intervals(machine_attributes.dropna(subset=["machine_id", "attribute_name"])).select(
         "machine_id", *hashed(F.col("value")), "valid_from", "valid_to", F.lit(False).alias("in_service"))
     service = machine_up_intervals(machine_events).select(
-        "machine_id", *[F.lit(0).cast(t).alias(c) for c, t in (("name", "bigint"), ("value", "bigint"), ("number", "double"))],
+        F.coalesce("machine_id", F.lit(-_FAR)).alias("machine_id"), *[F.lit(0).cast(t).alias(c) for c, t in (("name", "bigint"), ("value", "bigint"), ("number", "double"))],
         "valid_from", "valid_to", F.lit(True).alias("in_service"))
     state = materialize(attributes.union(service).where("valid_from < valid_to"))
     machines = state.where("in_service").agg(F.approx_count_distinct("machine_id")).first()[0]
