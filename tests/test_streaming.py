@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from tests.tables import table
 from tracelens import jobs
 from tracelens.plans import failures, scheduling
 from tracelens.sources import load_table
+from tracelens.streaming import alerts
 from tracelens.streaming import queries as sq
 from tracelens.streaming.runner import read_complete, read_event_stream, run_append, run_complete
 
@@ -155,3 +157,9 @@ def test_stuck_tasks_whatever_the_order_of_arrival_and_after_restarts(spark, tmp
     assert jobs.stuck_task_alerts(spark, trace, output_dir=out).count() == len(got)
     log = spark.read.parquet(f"{out}/table")
     assert log.count() == log.distinct().count() > len(got)  # some were withdrawn, none was repeated
+
+
+def test_other_events_within_the_wait_of_many_tasks_at_once():
+    submissions = pd.DataFrame({"job_id": [1, 1, 2, 3], "task_index": 0, "time": [5, 18, 5, 9]})
+    reactions = pd.DataFrame({"job_id": [1, 2, 3], "task_index": 0, "period": [0, 1, 1], "first": [7, 15, 18], "last": [8, 15, 19]})
+    assert alerts.followed(submissions, reactions, 10).tolist() == [True, False, False, True]

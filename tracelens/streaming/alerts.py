@@ -1,8 +1,10 @@
 """Alerts for submitted tasks that nothing happens to, over the arriving event stream.
 
-Each task keeps its open submissions in the stream's state, with a timer at the
-earliest deadline.  Timers run on event time: they fire once an event at or
-past the deadline has arrived, from whatever task.
+Tasks are watched in groups, since a call for every single task would cost far
+more than its few events.  Each group keeps its tasks' open submissions in the
+stream's state, with a timer at the earliest deadline.  Timers run on event
+time: they fire once an event at or past the deadline has arrived, from
+whatever task.
 
 Events may come in any order and however late, and none is dropped.  An alert
 that a late event contradicts is withdrawn, so once the same events have
@@ -14,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,63 +26,77 @@ from tracelens.functions.codes import EVENT_2011
 from tracelens.streaming.queries import AFTER_TRACE, HOUR_US
 
 ALERT_LOG = "job_id bigint, task_index int, submitted_at bigint, alert_at bigint, raised boolean"
-#: Submissions waiting, submissions with an alert, and the first and last other event of each period.
-TASK_STATE = "waiting array<bigint>, raised array<bigint>, first array<bigint>, last array<bigint>"
+#: Groups that tasks are dealt to by a hash.  A stream keeps the number it was started with.
+TASK_GROUPS = 1024
 
+TASK, SUBMISSION, PERIOD = ["job_id", "task_index"], ["job_id", "task_index", "time"], ["job_id", "task_index", "period"]
+#: Stands for a missing id inside the groups, whose tables hold integers only.
+NO_ID = -(1 << 31)
 
-class Reactions:
-    """A task's events other than submissions: the first and last of each period as long as the wait.
+#: Per group: submissions waiting, submissions with an alert, and the first and last other event of each
+#: task and period, each as the 64-bit integers of a table's rows.
+GROUP_STATE = "waiting binary, raised binary, reactions binary"
+
+
+def _stored(table: pd.DataFrame) -> bytes:
+    return table.to_numpy(np.int64).tobytes()
 
-    That is enough to tell whether any lies within the wait after a moment.
-    """
 
-    def __init__(self, wait: int, first: list[int], last: list[int]):
-        self.wait = wait
-        self.periods = {a // wait: (a, b) for a, b in zip(first, last)}
+def _restored(stored: bytes, columns: list[str]) -> pd.DataFrame:
+    return pd.DataFrame(np.frombuffer(stored, np.int64).reshape(-1, len(columns)), columns=columns)
 
-    def add(self, times: pd.Series) -> None:
-        for number, own in times.groupby(times // self.wait):
-            first, last = self.periods.get(number, (own.min(), own.max()))
-            self.periods[int(number)] = (int(min(first, own.min())), int(max(last, own.max())))
 
-    def follow(self, moment: int) -> bool:
-        number = moment // self.wait
-        same, after = self.periods.get(number), self.periods.get(number + 1)
-        return bool(same and same[1] >= moment or after and after[0] < moment + self.wait)
+def followed(submissions: pd.DataFrame, reactions: pd.DataFrame, wait: int) -> np.ndarray:
+    """Whether each submission has another event of its task within ``wait``.
+
+    ``reactions`` holds the first and last such event of each task and period
+    as long as the wait, which is enough to tell.
+    """
+    asked = submissions.assign(period=submissions["time"] // wait)
+    same = asked.merge(reactions, "left", PERIOD)
+    after = asked.assign(period=asked["period"] + 1).merge(reactions, "left", PERIOD)
+    return ((same["last"] >= same["time"]) | (after["first"] < after["time"] + wait)).to_numpy(bool)
 
 
 def stuck_task_stream(task_events: DataFrame, wait: int = HOUR_US) -> DataFrame:
     """A log of alerts raised and withdrawn for submissions without any other event for ``wait`` microseconds."""
 
-    def watch(task: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        waiting, raised, first, last = state.get if state.exists else ([], [], [], [])
-        reactions, waiting, alerted = Reactions(wait, first, last), set(waiting), set(raised)
+    def watch(group: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        stored = state.get if state.exists else (b"", b"", b"")
+        waiting, raised = (_restored(s, SUBMISSION) for s in stored[:2])
+        reactions = _restored(stored[2], [*PERIOD, "first", "last"])
         for events in batches:
-            waiting.update(int(t) for t in events["time"][events["submitted"]] if t not in alerted)
-            reactions.add(events["time"][~events["submitted"]])
+            submitted = events["submitted"].to_numpy(bool)
+            waiting = pd.concat([waiting, events.loc[submitted, SUBMISSION]])
+            others = events.loc[~submitted, SUBMISSION]
+            others = others.assign(period=others["time"] // wait, first=others["time"], last=others["time"])
+            reactions = (pd.concat([reactions, others.drop(columns="time")]).groupby(PERIOD, as_index=False)
+                         .agg({"first": "min", "last": "max"}))
         latest = state.getCurrentWatermarkMs() - 1
-        waiting = {t for t in waiting if not reactions.follow(t)}
-        due = {t for t in waiting if t + wait <= latest}
-        withdrawn = {t for t in alerted if reactions.follow(t)}
-        waiting, alerted = waiting - due, (alerted | due) - withdrawn
-
-        periods = sorted(reactions.periods.values())
-        state.update((sorted(waiting), sorted(alerted), [a for a, _ in periods], [b for _, b in periods]))
-        if waiting:
-            state.setTimeoutTimestamp(min(waiting) + wait)
-        lines = [(*task, t, t + wait, t in due) for t in sorted(due | withdrawn)]
-        yield pd.DataFrame(lines, columns=["job_id", "task_index", "submitted_at", "alert_at", "raised"])
+        # An alert that stands is not raised again.
+        known = pd.concat([raised.assign(alerted=True), waiting.assign(alerted=False)]).drop_duplicates(SUBMISSION)
+        answered, alerted = followed(known, reactions, wait), known["alerted"].to_numpy(bool)
+        due = ~alerted & ~answered & (known["time"].to_numpy() + wait <= latest)
+        withdrawn = alerted & answered
+        waiting, raised = known[~alerted & ~answered & ~due], known[alerted & ~answered | due]
+
+        state.update((_stored(waiting[SUBMISSION]), _stored(raised[SUBMISSION]), _stored(reactions)))
+        if len(waiting):
+            state.setTimeoutTimestamp(int(waiting["time"].min()) + wait)
+        lines = known[due | withdrawn].rename(columns={"time": "submitted_at"})
+        yield lines[[*TASK, "submitted_at"]].assign(alert_at=lines["submitted_at"] + wait, raised=due[due | withdrawn])
 
     # The clock moves by events of its own, which go no further: the task's events carry no event time,
     # so none of them can be late.  One microsecond of the trace is a millisecond of the clock, its
     # smallest step, and a timer fires when the clock is past it, hence the one added.
     tick = F.explode(F.array(F.lit(None).cast("timestamp"), F.timestamp_millis(F.col("time") + 1)))
     events = (task_events.where((F.col("time") > 0) & (F.col("time") != AFTER_TRACE))
-              .select("job_id", "task_index", "time", (F.col("event_type") == EVENT_2011["SUBMIT"]).alias("submitted"),
+              .select(F.pmod(F.hash(*TASK), F.lit(TASK_GROUPS)).alias("task_group"), *[F.coalesce(c, F.lit(NO_ID)).alias(c) for c in TASK], "time", (F.col("event_type") == EVENT_2011["SUBMIT"]).alias("submitted"),
                       tick.alias("clock"))
-              .withWatermark("clock", "0 seconds").where(F.col("clock").isNull()))
-    return events.groupBy("job_id", "task_index").applyInPandasWithState(
-        watch, ALERT_LOG, TASK_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+              .withWatermark("clock", "0 seconds").where("clock is null and submitted is not null"))
+    log = events.groupBy("task_group").applyInPandasWithState(
+        watch, ALERT_LOG, GROUP_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    return log.withColumns({c: F.nullif(F.col(c), F.lit(NO_ID)) for c in TASK})
 
 
 def standing_alerts(log: DataFrame) -> DataFrame:
