@@ -98,3 +98,13 @@ def test_records_with_unreadable_values_are_set_aside_whole(spark, tmp_path):
                      '{"time":"1","collection_id":"8","start_after_collection_ids":["7","x"]}\n')
     read = read_table(spark, str(lines), "collection_events", "json", keep_unreadable=True)
     assert {r.collection_id: r.raw_record is None for r in read.collect()} == {5: True, 6: False, 8: False}
+
+
+def test_table_without_valid_rows_is_stored_with_both_sides(spark, tmp_path):
+    from tests.tables import table
+    from tracelens.sources import ingest
+
+    events = table(spark, "machine_events", ["time", "machine_id", "event_type"], [(None, 1, 0), (None, 2, 1)])
+    counts = ingest.store_tables({"machine_events": events}, str(tmp_path / "out")).collect()
+    assert [tuple(r) for r in counts] == [("machine_events", 2, 0, 2)]
+    assert ingest.valid_rows(spark, str(tmp_path / "out"), "machine_events").count() == 0

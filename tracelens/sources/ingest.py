@@ -1,11 +1,13 @@
 """Ingestion: typed tables out of raw trace exports, with a quarantine for bad rows.
 
-Each table is read once with its declared schema, every row is tagged valid
-or rejected (a NULL in a mandatory column, a value that cannot be read, or for
-instance events a type text without a code), and one partitioned write stores both sides:
+Each table is read with its declared schema, and every row is valid or
+rejected (a NULL in a mandatory column, a value that cannot be read, or for
+instance events a type text without a code).  Each side is stored by a write of its own:
 ``<out>/<table>/status=valid`` is the typed table and
-``<out>/<table>/status=rejected`` the quarantine.  The summary counts are
-read back from the written files, so the input is not scanned a second time.
+``<out>/<table>/status=rejected`` the quarantine.  One partitioned write would
+sort each input file by status, and a compressed file is sorted in one task
+however large it is; so rows pass straight through instead.  The summary
+counts are read back from the written files.
 The ingestion jobs write each run into a new version folder, so a rerun
 supersedes the earlier tables without deleting or appending to them.
 """
@@ -44,8 +46,9 @@ def _any_null(columns) -> Column:
 
 
 def _store(df: DataFrame, rejected: Column, path: str, mode: str) -> None:
-    (df.withColumn(STATUS, F.when(rejected, "rejected").otherwise("valid"))
-     .write.mode(mode).partitionBy(STATUS).parquet(path))
+    rejected = F.coalesce(rejected, F.lit(False))
+    for status, rows in (("valid", df.where(~rejected)), ("rejected", df.where(rejected))):
+        rows.write.mode(mode).parquet(f"{path}/{STATUS}={status}")
 
 
 def _summary(spark: SparkSession, table: str, path: str, columns: DataFrame) -> DataFrame:
