@@ -81,6 +81,25 @@ def test_near_copies_are_found_among_texts_of_one_template(spark):
     assert {r.doc_id: r.component_id for r in found} == {i: i % 300 for i in range(600)}
 
 
+def test_a_large_group_is_not_paired_with_every_text_that_resembles_it(spark, monkeypatch):
+    generator = random.Random(4)
+    base, rows, compared = made_up_words(generator, 150), [], []
+    for i in range(330):
+        edited = list(base)
+        for place in generator.sample(range(150), 1 if i < 300 else 4):
+            edited[place] = f"new{i}at{place}"
+        rows.append((i, " ".join(edited)))
+    confirm = neardup.near_pairs
+    monkeypatch.setattr(neardup, "near_pairs", lambda pairs, sets: compared.append(pairs.count()) or confirm(pairs, sets))
+    found = neardup.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    sets, root = [shingles(text) for _, text in rows], list(range(330))
+    for a, b in combinations(range(330), 2):
+        if root[a] != root[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+            root = [min(root[a], root[b]) if r in (root[a], root[b]) else r for r in root]
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(root))
+    assert sum(compared) < 10 * len(rows), compared
+
+
 @pytest.mark.parametrize("crowded", [20_000, 1])
 def test_repeated_passages_equal_brute_force(docs, monkeypatch, crowded):
     monkeypatch.setattr(phrases, "CROWDED_ANCHOR", crowded)

@@ -14,7 +14,8 @@
    their full shingle sets.
 4. Whatever links the chosen partners left unfound are found by an exact join:
    members of different components meet on the rarest shingles of their full
-   sets, of which near copies must share one.
+   sets, of which near copies must share one.  A component is met as a whole,
+   and only those of its texts that can be near copies are compared.
 5. Links become components; each document gets the smallest id it can reach.
 
 Defined results: null and empty texts and texts of white space have an empty
@@ -111,38 +112,79 @@ def outside_largest(long: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def remaining_candidates(long: DataFrame, outside: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs across components that include every near copy of a member in ``outside``.
+    """Pairs that link every member in ``outside`` to each other component it has a near copy in.
 
     Shingles are ordered by how many sets have them, those of one component only
     first.  Near copies have 3/7 of their summed sizes in common, so the first
     common shingle has at least that many places from its own to the end of
-    either set: it is within the first seventh of the smaller set and the first
-    quarter of the larger one.
+    either set: it is within the first quarter of both.
+
+    The texts of a component meet a member as a group, so that a large group of
+    near copies is not paired out (see :func:`group_candidates`).
     """
     apart = outside.select("id").distinct().withColumn("apart", F.lit(True))
     involved = long.join(outside.select("posted").distinct(), "posted", "left_semi").select("id").distinct()
-    shingles = (sets.withColumnRenamed("doc_id", "id").join(involved, "id", "left_semi")
-                .join(components, "id", "left").join(apart, "id", "left")
-                .select("id", F.xxhash64("shingles").alias("version"), F.size("shingles").alias("n"),
-                        F.coalesce("component", "id").alias("component"), F.coalesce("apart", F.lit(False)).alias("apart"),
-                        F.explode("shingles").alias("shingle")))
+    texts = (sets.withColumnRenamed("doc_id", "id").join(involved, "id")
+             .join(components, "id", "left").join(apart, "id", "left")
+             .select("id", F.size("shingles").alias("n"), F.coalesce("component", "id").alias("component"),
+                     F.coalesce("apart", F.lit(False)).alias("apart"), "shingles"))
+    shingles = texts.select("id", F.xxhash64("shingles").alias("version"), "n", "component", "apart",
+                            F.explode("shingles").alias("shingle"))
     across = (shingles.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                               F.count("*").alias("texts")).where("low < high").select("shingle", "texts"))
     own = Window.partitionBy("id", "version")
-    larger = (shingles.join(across, "shingle")
-              .withColumn("place", F.row_number().over(own.orderBy("texts", "shingle")) + F.col("n")
-                          - F.count("*").over(own))
-              .where("place <= floor(n / 4) + 1").withColumn("rest", F.col("n") - F.col("place") + 1)
-              .select("shingle", "id", "n", "component", "apart", "place", "rest").checkpoint())
-    smaller = larger.where("place <= floor(n / 7) + 1")
-    names = ["shingle", "id_2", "n_2", "component_2", "apart_2", "place_2", "rest_2"]
-
-    def meet(small: DataFrame, large: DataFrame) -> DataFrame:
-        return (small.join(large.toDF(*names), "shingle")
-                .where("component <> component_2 and (n < n_2 or n = n_2 and id < id_2)"
-                       " and 7 * least(rest, rest_2) >= 3 * (n + n_2)").select(*_ordered("id", "id_2")))
-
-    return meet(smaller.where("apart"), larger).union(meet(smaller.where("not apart"), larger.where("apart"))).distinct()
+    first = (shingles.join(across, "shingle")
+             .withColumn("place", F.row_number().over(own.orderBy("texts", "shingle")) + F.col("n")
+                         - F.count("*").over(own))
+             .where("place <= floor(n / 4) + 1").withColumn("rest", F.col("n") - F.col("place") + 1)
+             .select("shingle", "id", "n", "component", "apart", "rest").checkpoint())
+    groups = first.groupBy("shingle", F.col("component").alias("group"), F.col("n").alias("n_2")).agg(F.max("rest").alias("rest_2"))
+    met = (first.where("apart").join(groups, "shingle")
+           .where("component <> group and 7 * least(rest, rest_2) >= 3 * (n + n_2)").select("id", "group").distinct().checkpoint())
+    return group_candidates(met, texts)
+
+
+def group_candidates(met: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs that link each text of ``met`` (id, group) to the component ``group``, if it has a near copy there.
+
+    Texts are described by how they differ from the core of the group, the
+    shingles that most of its members have.  Near copies differ from each other
+    in at most 1/7 of their summed sizes.  If both together differ less from the
+    core, they are near copies: the member closest to the core decides that.
+    Otherwise they must have differences in common, and only members that have
+    enough of them from the rarest common one on are paired with the text.
+    """
+    members = texts.select(F.col("component").alias("group"), "id", "n", "shingles").join(
+        met.select("group").distinct(), "group", "left_semi")
+    sizes = members.groupBy("group").agg(F.count("*").alias("texts"), F.min("id").alias("only")).checkpoint()
+    several = sizes.where("texts > 1").select("group", "texts")
+    cores = (members.join(several, "group").select("group", "texts", F.explode("shingles").alias("shingle"))
+             .groupBy("group", "texts", "shingle").agg(F.count("*").alias("having")).where("2 * having > texts")
+             .groupBy("group").agg(F.collect_list("shingle").alias("core")))
+    cores = several.join(cores, "group", "left").select(
+        "group", F.coalesce("core", F.array().cast("array<bigint>")).alias("core")).checkpoint()
+
+    def differences(texts: DataFrame) -> DataFrame:
+        differing = F.concat(F.array_except("shingles", "core"), F.array_except("core", "shingles"))
+        return (texts.join(cores, "group").select("group", "id", F.xxhash64("shingles").alias("version"), "n", differing.alias("differing"))
+                .withColumn("excess", F.expr("7 * size(differing) - n")).drop("n").checkpoint())
+
+    held = differences(members)
+    closest = held.groupBy("group").agg(F.min(F.struct("excess", "id")).alias("closest"))
+    asked = differences(met.join(texts.select("id", "n", "shingles"), "id")).join(closest, "group")
+    common = held.select("group", F.explode("differing").alias("shingle")).groupBy("group", "shingle").agg(F.count("*").alias("texts"))
+
+    def ranked(texts: DataFrame) -> DataFrame:
+        order = Window.partitionBy("group", "id", "version").orderBy(F.desc("texts"), "shingle")
+        return (texts.withColumn("shingle", F.explode("differing")).drop("differing").join(common, ["group", "shingle"])
+                .withColumn("rest", F.row_number().over(order)))
+
+    theirs = ranked(held).select("group", "shingle", F.col("id").alias("id_2"), F.col("excess").alias("excess_2"), F.col("rest").alias("rest_2"))
+    sharing = (ranked(asked.where("excess + closest.excess > 0")).where("14 * rest >= excess + closest.excess")
+               .join(theirs, ["group", "shingle"]).where("14 * least(rest, rest_2) >= excess + excess_2"))
+    return (met.join(sizes.where("texts = 1"), "group").select(*_ordered("id", "only"))
+            .union(asked.where("excess + closest.excess <= 0").select(*_ordered("id", "closest.id")))
+            .union(sharing.select(*_ordered("id", "id_2"))).distinct())
 
 
 def matching(pairs: DataFrame, classes: DataFrame) -> DataFrame:
