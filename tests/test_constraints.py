@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import math
 import os
+import time
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from tests.compare import assert_same_rows
@@ -115,3 +118,24 @@ def test_blocks_and_slices_add_up(spark, data_root, monkeypatch):
     tc, ma, me = (load_table(spark, path, t) for t in ("task_constraints", "machine_attributes", "machine_events"))
     got = constraints.constraint_eligible_machines(tc, ma, me).collect()
     assert_same_rows(got, brute_force(tc.toPandas(), ma.toPandas(), me.toPandas()))
+
+
+def test_different_constraints_cost_little_more_than_one():
+    # made-up machines, each with a value of its own; every query asks for one of these values
+    machines, asked = 120_000, 3_000
+    ids, none = np.arange(machines), np.zeros(machines, np.int64)
+    state = pa.table({"machine_id": np.tile(ids, 2), "name": np.concatenate([none, none + 1]), "value": np.concatenate([none, ids]),
+                      "number": np.zeros(2 * machines), "valid_from": np.tile(none, 2),
+                      "valid_to": np.full(2 * machines, constraints._FAR), "in_service": np.repeat([True, False], machines)})
+
+    def seconds(values: int) -> float:
+        members = [[{"test": constraints.EQUAL, "name": 1, "value": i % values, "number": 0.0}] for i in range(asked)]
+        number = np.arange(asked)
+        queries = pa.table({"sig": number, "constraint_count": np.ones(asked, np.int64), "epoch": number, "time": number + 1,
+                            "members": pa.array(members)})
+        began = time.process_time()
+        assert constraints.eligible_in_block(queries, state)["eligible"].to_pylist() == [1] * asked
+        return time.process_time() - began
+
+    one, all_different = (min(seconds(values) for _ in range(3)) for values in (1, asked))
+    assert all_different < 8 * one

@@ -117,32 +117,35 @@ def eligible_in_block(queries: pa.Table, state: pa.Table) -> pa.Table:
     begin, end = np.searchsorted(cuts, machine + first), np.searchsorted(cuts, machine + after)
 
     def covered(rows: np.ndarray, begin: np.ndarray, end: np.ndarray, size: int) -> np.ndarray:
-        steps = np.bincount(begin[rows], minlength=size + 1) - np.bincount(end[rows], minlength=size + 1)
-        return np.cumsum(steps)[:size] > 0
+        # The rows asked about never overlap, so this lists each span once at most.
+        first, lengths = begin[rows], end[rows] - begin[rows]
+        inside = np.zeros(size, bool)
+        inside[np.arange(lengths.sum()) + np.repeat(first - np.cumsum(lengths) + lengths, lengths)] = True
+        return inside
 
     in_service = state["in_service"].to_numpy()
     served = covered(in_service, begin, end, len(cuts))
     place = np.concatenate([[0], np.cumsum(served)])
     begin, end, spans = place[begin], place[end], int(place[-1])
-    size = -(-spans // 64) * 64
+    size = -(-spans // 64) * 64  # bits beyond the last span count for nothing: no query falls in them
 
     def packed(bits: np.ndarray) -> np.ndarray:
-        return np.packbits(np.pad(bits, (0, size - spans)), bitorder="little").view(np.uint64)
+        return np.packbits(bits, bitorder="little").view(np.uint64)
 
     by_name = np.flatnonzero(~in_service)
-    by_name = by_name[np.argsort(state["name"].to_numpy()[by_name], kind="stable")]
+    by_name = by_name[np.lexsort((state["value"].to_numpy()[by_name], state["name"].to_numpy()[by_name]))]
     names, values, numbers = (state[c].to_numpy()[by_name] for c in ("name", "value", "number"))
 
     def answer(test: int, name: int, value: int, number: float) -> np.ndarray:
         own = slice(np.searchsorted(names, name), np.searchsorted(names, name, "right"))
         rows = by_name[own]
         if test in (EQUAL, NOT_EQUAL):
-            rows = rows[values[own] == value]
+            rows = rows[slice(*(np.searchsorted(values[own], value, side) for side in ("left", "right")))]
         elif test in (LESS_THAN, GREATER_THAN):
             rows = rows[numbers[own] < number if test == LESS_THAN else numbers[own] > number]
         elif test not in (ABSENT, PRESENT):  # an unknown operator rules nothing out
-            return packed(np.ones(spans, bool))
-        bits = covered(rows, begin, end, spans)
+            return packed(np.ones(size, bool))
+        bits = covered(rows, begin, end, size)
         return packed(~bits if test in (NOT_EQUAL, ABSENT) else bits)
 
     # The spans that begin or end before each query, for the bits of those it falls in.
